@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from restock.functions.core import (
+    broadcast_pairs,
     first_by,
     neg,
     neg_date,
@@ -15,6 +16,7 @@ from restock.functions.core import (
 )
 
 __all__ = [
+    "broadcast_pairs",
     "first_by",
     "neg",
     "neg_date",

@@ -21,6 +21,7 @@ from restock.operators import settings as st
 from restock.options import RunOptions
 from restock.sources.inbox import parse_inbox
 from restock.sources.price_list import load_price_list, usable_offers
+from restock.session import cut_lineage
 from restock.sources.tables import Tables
 
 
@@ -31,13 +32,20 @@ def _empty(df: DataFrame) -> DataFrame:
 class Context:
     """Stages of one run over ``tables`` with ``options``."""
 
-    def __init__(self, tables: Tables, options: RunOptions | None = None):
+    def __init__(self, tables: Tables, options: RunOptions | None = None, materialize: bool = False):
         self.tables = tables
         self.options = options or RunOptions()
+        self.materialize = materialize
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, options: RunOptions | None = None) -> "Context":
-        return cls(Tables(spark, folder), options)
+    def open(
+        cls, spark: SparkSession, folder: str, options: RunOptions | None = None, materialize: bool = False
+    ) -> "Context":
+        return cls(Tables(spark, folder), options, materialize)
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a stage that many later stages read, when the run materialises."""
+        return cut_lineage(df) if self.materialize else df
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +109,7 @@ class Context:
 
     @cached_property
     def maker_weights(self) -> DataFrame:
-        return grp.maker_weights(self.tables.maker_priorities, self.all_groups, self.tables.skus)
+        return self._cut(grp.maker_weights(self.tables.maker_priorities, self.all_groups, self.tables.skus))
 
     # Demand --------------------------------------------------------------
     @cached_property
@@ -112,7 +120,7 @@ class Context:
 
     @cached_property
     def inherited(self) -> DataFrame:
-        return dem.demand_inherit(self.selected, self.groups)
+        return self._cut(dem.demand_inherit(self.selected, self.groups))
 
     @cached_property
     def group_demand(self) -> DataFrame:
@@ -138,7 +146,7 @@ class Context:
 
     @cached_property
     def matrix_skus(self) -> DataFrame:
-        return mat.matrix_skus(self.matrix_items, self.matrix_winner, self.tables.skus)
+        return self._cut(mat.matrix_skus(self.matrix_items, self.matrix_winner, self.tables.skus))
 
     # Programmes ----------------------------------------------------------
     @cached_property
@@ -173,12 +181,14 @@ class Context:
 
     @cached_property
     def mandatory(self) -> DataFrame:
-        return mat.mandatory_sets(self.matrix_skus, self.programme_a_products, self.programme_b_products)
+        return self._cut(mat.mandatory_sets(self.matrix_skus, self.programme_a_products, self.programme_b_products))
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        return prog.recommended_price_guard(
-            self.programme_a_suppliers, self.programme_b_suppliers, self.offers, self.runs, self.tables.skus
+        return self._cut(
+            prog.recommended_price_guard(
+                self.programme_a_suppliers, self.programme_b_suppliers, self.offers, self.runs, self.tables.skus
+            )
         )
 
     # Offers --------------------------------------------------------------
@@ -188,7 +198,7 @@ class Context:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return off.offer_pool(self.offers, self.runs, self.universe, self.matrix_skus)
+        return self._cut(off.offer_pool(self.offers, self.runs, self.universe, self.matrix_skus))
 
     # Uplift --------------------------------------------------------------
     @cached_property

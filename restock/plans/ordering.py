@@ -37,6 +37,7 @@ class OrderRun:
         self.ctx = ctx
         self.options = ctx.options
         self._checkpoint = checkpoint
+        ctx.materialize = ctx.materialize or checkpoint
 
     def _cut(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self._checkpoint else df
@@ -45,7 +46,7 @@ class OrderRun:
     @cached_property
     def flags(self) -> DataFrame:
         c = self.ctx
-        return gate.set_flags(c.mandatory, c.matrix_skus, c.programme_a_products, c.programme_b_products)
+        return self._cut(gate.set_flags(c.mandatory, c.matrix_skus, c.programme_a_products, c.programme_b_products))
 
     @cached_property
     def gate(self) -> DataFrame:
@@ -105,7 +106,7 @@ class OrderRun:
         groups = self._groups(self.demand).select(*KEY, "group_demand_id")
         out = picks.join(rows, ["branch_id", "drug_id", "form_id"], "left").join(groups, KEY, "left")
         out = out.withColumn("demand_id", F.coalesce("demand_id", "group_demand_id"))
-        return out.select(
+        return self._cut(out.select(
             F.concat(F.lit("T"), F.col("lot_id").cast("string")).alias("line_key"),
             F.lit("transfer").alias("kind"),
             "demand_id", "branch_id", "sku_id", "drug_id", "form_id", "head_drug_id", "head_form_id",
@@ -117,7 +118,7 @@ class OrderRun:
             F.lit(None).cast("decimal(15,2)").alias("maker_price"),
             "donor_id", "lot_id",
             F.lit(None).cast("int").alias("tier"),
-        )
+        ))
 
     def _empty_lines(self) -> DataFrame:
         schema = (
@@ -156,7 +157,7 @@ class OrderRun:
     @cached_property
     def purchases(self) -> DataFrame:
         """Chosen purchases after the wrong-maker prune."""
-        return pur.prune_wrong_maker(self.chosen, self.ctx.mandatory)
+        return self._cut(pur.prune_wrong_maker(self.chosen, self.ctx.mandatory))
 
     @cached_property
     def purchase_lines(self) -> DataFrame:

@@ -6,16 +6,22 @@ returns a lazy DataFrame with the documented columns; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.operators import category_plans as cp
 from restock.operators import offers as off
+from restock.operators import priorities as pr
 from restock.operators import purchasing as pur
 from restock.operators import transfers as tr
 from restock.options import MODE_LOWEST_PRICE, MODE_SAME_SUPPLIER, RunOptions
 from restock.plans.context import Context
 from restock.plans.ordering import OrderRun
 from restock.sources import inbox as ib
+from restock.sources.tables import Tables
+from restock.streaming import jobs as sj
 
 
 def _ctx(spark: SparkSession, folder: str) -> Context:
@@ -353,3 +359,115 @@ def shortfall_by_reason(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.greatest(F.coalesce("group_need", F.lit(0)), F.lit(0))).cast("bigint").alias("missing_qty"),
     )
+
+
+# Manufacturer priorities ---------------------------------------------------------
+# The product screen's default search: every source, names containing "ka".
+SEARCH_NAME = "ka"
+# The change-history screen's default filter: 5 to 10 January 2024, both kinds, text "ro".
+LOG_FROM = dt.date(2024, 1, 5)
+LOG_TO = dt.date(2024, 1, 10)
+LOG_TEXT = "ro"
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return ib.parse_inbox(Tables(spark, folder).inbox)
+
+
+def product_search(spark: SparkSession, folder: str) -> DataFrame:
+    """First page of products whose names contain "ka", from every source, with the total."""
+    t = Tables(spark, folder)
+    return pr.product_search(t.skus, t.offers, t.lots, source=pr.SOURCE_ALL, name=SEARCH_NAME, maker="", page=0)
+
+
+def product_makers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return pr.product_makers(t.skus, t.maker_priorities, t.parties)
+
+
+def product_priority_status(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.product_priority_status(Tables(spark, folder).maker_priorities)
+
+
+def priority_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Maker priorities after the priority edits of the inbox, in message order."""
+    t = Tables(spark, folder)
+    out = pr.priority_set(t.maker_priorities, ib.priority_edits(_parsed(spark, folder)))
+    return out.select(*pr.ROW_KEY, "priority")
+
+
+def maker_use_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Use flags after the use-flag edits of the inbox, and whether each changed."""
+    t = Tables(spark, folder)
+    return pr.maker_use_set(t.maker_priorities, ib.maker_use_edits(_parsed(spark, folder)))
+
+
+def priority_edit(spark: SparkSession, folder: str) -> DataFrame:
+    """Maker priorities after every priority and use-flag edit of the inbox."""
+    t = Tables(spark, folder)
+    parsed = _parsed(spark, folder)
+    priorities, _ = pr.apply_priority_edits(t.maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
+    return priorities.select(*pr.ROW_KEY, "priority", "in_use")
+
+
+def priority_log_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Change-log rows of 5 to 10 January 2024, both kinds, naming "ro" in a product or maker."""
+    t = Tables(spark, folder)
+    parsed = _parsed(spark, folder)
+    _, log = pr.apply_priority_edits(t.maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
+    return pr.priority_log_search(log, t.skus, LOG_FROM, LOG_TO, (pr.KIND_USE, pr.KIND_PRIORITY), LOG_TEXT)
+
+
+def substitutes_disabled(spark: SparkSession, folder: str) -> DataFrame:
+    changes = ib.substitute_changes(_parsed(spark, folder))
+    return pr.substitutes_disabled(changes).select("msg_id", "member_id", "owner_id", "drug_id", "form_id", "default_id")
+
+
+def orphan_makers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    disabled = pr.substitutes_disabled(ib.substitute_changes(_parsed(spark, folder)))
+    return pr.orphan_makers(disabled, t.substitutes, t.skus)
+
+
+def priority_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.priority_cleanup(Tables(spark, folder).maker_priorities, orphan_makers(spark, folder)).select(
+        *pr.ROW_KEY, "priority", "in_use"
+    )
+
+
+# Category plans -------------------------------------------------------------------
+def plan_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cp.plan_upsert(cp.category_plans(t.matrices), ib.plan_edits(_parsed(spark, folder)))
+
+
+def plan_clear_staff(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return cp.plan_clear_staff(cp.staff_plans(t.matrices), ib.plan_edits(_parsed(spark, folder)))
+
+
+def plan_edit(spark: SparkSession, folder: str) -> DataFrame:
+    """Category plans after the plan-edit job (the job also writes staff plans and a quarantine)."""
+    return plan_upsert(spark, folder)
+
+
+# Streaming jobs -------------------------------------------------------------------
+def stream_plan_edits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = sj.job_folder(spark, "plan-edits")
+    plans, _ = sj.stream_plan_edits(spark, f"{t.folder}/inbox.parquet", t.matrices, out)
+    return plans
+
+
+def stream_priority_edits(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = sj.job_folder(spark, "priority-edits")
+    priorities, _ = sj.stream_priority_edits(spark, f"{t.folder}/inbox.parquet", t.maker_priorities, out)
+    return priorities.select(*pr.ROW_KEY, "priority", "in_use")
+
+
+def stream_priority_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = sj.job_folder(spark, "priority-cleanup")
+    left = sj.stream_priority_cleanup(spark, f"{t.folder}/inbox.parquet", t.maker_priorities, t.substitutes, t.skus, out)
+    return left.select(*pr.ROW_KEY, "priority", "in_use")

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from restock.functions import text_number
 
+INBOX_COLUMNS = "msg_id bigint, kind string, sent_at timestamp_ntz, user_name string, body string"
+
 KINDS = ("manual_order", "plan_edit", "priority", "maker_use", "substitute_update")
 
 _SUBSTITUTE_FIELDS = (
@@ -180,7 +182,7 @@ def plan_edits(parsed: DataFrame) -> DataFrame:
         _num("matrix_id").alias("matrix_id"),
         _num("branch_id").alias("branch_id"),
         _num("category_id").alias("category_id"),
-        F.trim(j["category_type"]).alias("category_type"),
+        j["category_type"].alias("category_type"),
         F.round(text_number(j["amount"], "decimal(38,10)"), 2).cast("decimal(15,2)").alias("amount"),
         _num("pieces", "int").alias("pieces"),
         (text_number(j["clear_amount"], "int") == 1).alias("clear_amount"),
