@@ -169,8 +169,22 @@ def supplier_assortment_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Ordering pipeline -------------------------------------------------------------
+# Runs already planned in this process, by session, folder and options.  A run
+# checkpoints its stages once; every report of the same run reads them.
+_RUNS: dict[tuple[int, str, RunOptions], OrderRun] = {}
+
+
 def _run(spark: SparkSession, folder: str, options: RunOptions | None = None) -> OrderRun:
-    return OrderRun(Context.open(spark, folder, options))
+    opts = options or RunOptions()
+    key = (id(spark._jsparkSession), folder.rstrip("/"), opts)
+    if key not in _RUNS:
+        _RUNS[key] = OrderRun(Context.open(spark, folder, opts))
+    return _RUNS[key]
+
+
+def forget_runs() -> None:
+    """Drop the planned runs, so the next report plans and checkpoints afresh."""
+    _RUNS.clear()
 
 
 def _slice_options() -> RunOptions:
