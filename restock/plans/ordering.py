@@ -266,7 +266,7 @@ class OrderRun:
     def write(self, out_dir: str) -> None:
         """Write lines, demand status, branch status and snapshots under ``out_dir``."""
         base = out_dir.rstrip("/")
-        self.lines.write.mode("overwrite").partitionBy("branch_id").parquet(f"{base}/order_lines")
-        self.demand_status.write.mode("overwrite").partitionBy("branch_id").parquet(f"{base}/demand_status")
-        self.branch_status.write.mode("overwrite").parquet(f"{base}/branch_status")
-        self.snapshots.write.mode("overwrite").partitionBy("branch_id").parquet(f"{base}/snapshots")
+        self.lines.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/order_lines")
+        self.demand_status.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/demand_status")
+        self.branch_status.write.mode("errorifexists").parquet(f"{base}/branch_status")
+        self.snapshots.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/snapshots")

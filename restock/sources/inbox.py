@@ -244,5 +244,5 @@ def write_inbox_split(parsed: DataFrame, out_dir: str) -> None:
         ("maker_use", maker_use_edits(parsed)),
         ("substitute_update", substitute_changes(parsed)),
     ):
-        frame.write.mode("overwrite").parquet(f"{base}/{name}")
-    quarantine(parsed).write.mode("overwrite").parquet(f"{base}/quarantine")
+        frame.write.mode("errorifexists").parquet(f"{base}/{name}")
+    quarantine(parsed).write.mode("errorifexists").parquet(f"{base}/quarantine")

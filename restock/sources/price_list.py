@@ -66,13 +66,13 @@ def write_price_list(price_list: DataFrame, out_dir: str) -> None:
         price_list.where(F.col("usable"))
         .drop("unusable_reason")
         .repartition("price_list_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("price_list_id")
         .parquet(f"{base}/price_list")
     )
     (
         price_list.where(~F.col("usable"))
         .withColumnRenamed("unusable_reason", "reason")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(f"{base}/quarantine")
     )

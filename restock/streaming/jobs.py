@@ -1,10 +1,12 @@
 """Streaming jobs: plan edits, maker-priority edits, priority cleanup and manual orders.
 
-Every job's result after a batch is a pure function of the stored tables and
-the messages seen so far, written as the batch's snapshot.  That makes each
-batch idempotent (a re-run overwrites the same snapshot) and the final result
-independent of how messages were split into batches or in which order files
-arrived.
+The plan and priority jobs' result after a batch is a pure function of the
+stored tables and the messages seen so far, written as the batch's snapshot.
+That makes each batch idempotent (a re-run writes an identical snapshot beside
+the first) and the final result independent of how messages were split into
+batches or in which order files arrived.  The manual-order job keeps the lines
+earlier batches added, so the first request to arrive for an order and demand
+row wins.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def snapshot_path(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch={batch_id:012d}"
+    """A new folder for one attempt at the snapshot of ``batch_id``.
+
+    A batch that runs again after a failure writes a new attempt beside the
+    old one instead of replacing it; readers take any complete attempt of the
+    newest batch, and all complete attempts of one batch hold the same rows.
+    """
+    return f"{base.rstrip('/')}/batch={batch_id:012d}.{uuid.uuid4().hex}"
 
 
 def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> str | None:
@@ -35,13 +42,14 @@ def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -
         name = st.getPath().getName()
         if not (st.isDirectory() and name.startswith("batch=")):
             continue
-        batch = int(name.split("=", 1)[1])
+        batch = int(name.split("=", 1)[1].split(".", 1)[0])
         if before is not None and batch >= before:
             continue
         if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             continue
-        if best is None or batch > best[0]:
-            best = (batch, st.getPath().toString())
+        candidate = (batch, st.getPath().toString())
+        if best is None or candidate > best:
+            best = candidate
     return best[1] if best else None
 
 
@@ -54,9 +62,9 @@ def read_latest(spark: SparkSession, base: str, empty_schema: str, before: int |
 
 
 def write_snapshot(df: DataFrame, base: str, batch_id: int) -> str:
-    """Write (or rewrite, when a batch re-runs) the snapshot of ``batch_id``."""
+    """Write the snapshot of ``batch_id`` into a new folder and return its path."""
     path = snapshot_path(base, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
