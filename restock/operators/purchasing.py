@@ -61,17 +61,23 @@ def order_keys() -> list[Column]:
         neg_date(F.col("expiry")),
         neg(F.col("offer_stock")),
         F.col("offer_id"),
+        F.col("demand_id"),
     ]
 
 
 def offer_rank(cands: DataFrame) -> DataFrame:
-    """Rank of every candidate within its group (branch, head product), from 1."""
+    """Rank of every candidate within its group (branch, head product), from 1.
+
+    A product listed twice in one run offers the same offer twice; the lower
+    demand id ranks first.
+    """
     w = Window.partitionBy(*KEY).orderBy(
         F.col("exact_fit").desc(),
         F.col("weighted_price").asc(),
         F.col("expiry").desc(),
         F.col("offer_stock").desc(),
         F.col("offer_id").asc(),
+        F.col("demand_id").asc(),
     )
     return cands.withColumn("rank", F.row_number().over(w))
 
