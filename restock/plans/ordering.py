@@ -81,7 +81,7 @@ class OrderRun:
     def ranked_lots(self) -> DataFrame:
         c = self.ctx
         groups = self._groups(self.demand)
-        open_groups = groups.where(F.col("group_need").isNotNull() & (F.col("group_need") != 0))
+        open_groups = groups.where(~F.col("complete"))
         open_groups = open_groups.select(*KEY, "group_demand_id", "group_need", "stock", "in_transit", "need_before", "idle_days")
         lots = self.donor_lots.select("branch_id", "donor_id", "lot_id", "sku_id", "drug_id", "form_id", "lot_qty", "lot_cap", "expiry")
         return tr.rank_lots(
