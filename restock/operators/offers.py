@@ -86,11 +86,16 @@ def offer_blocks(offers: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def lowest_price_per_product(offers: DataFrame) -> DataFrame:
-    """Lowest usable price per price list and product, with supplier and offer counts."""
+    """Lowest usable price per price list and product, with supplier and offer counts.
+
+    ``offers`` holds one row per offer id (the loaded price list), so counting
+    rows counts distinct offers and only the supplier count needs a distinct
+    aggregate.
+    """
     return offers.groupBy("price_list_id", "drug_id", "form_id").agg(
         F.min("price").alias("min_price"),
         F.countDistinct("supplier_id").alias("suppliers"),
-        F.countDistinct("offer_id").alias("offers"),
+        F.count("offer_id").alias("offers"),
     )
 
 
