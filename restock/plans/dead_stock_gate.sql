@@ -48,7 +48,7 @@ head_rows AS (
 ),
 inherited AS (
     SELECT w.demand_id, w.branch_id, w.owner_id, w.drug_id, w.form_id, w.hd AS head_drug_id, w.hf AS head_form_id,
-           (w.drug_id = w.hd AND w.form_id = w.hf) AS is_head,
+           (w.drug_id = w.hd AND w.form_id = w.hf) AS is_head, w.efficiency,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.need ELSE h.need END AS need,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.cover_cap ELSE h.cover_cap END AS cover_cap,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.stock ELSE h.stock END AS stock,

@@ -48,7 +48,7 @@ head_rows AS (
 ),
 inherited AS (
     SELECT w.demand_id, w.branch_id, w.owner_id, w.drug_id, w.form_id, w.hd AS head_drug_id, w.hf AS head_form_id,
-           (w.drug_id = w.hd AND w.form_id = w.hf) AS is_head,
+           (w.drug_id = w.hd AND w.form_id = w.hf) AS is_head, w.efficiency,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.need ELSE h.need END AS need,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.cover_cap ELSE h.cover_cap END AS cover_cap,
            CASE WHEN w.drug_id = w.hd AND w.form_id = w.hf THEN w.stock ELSE h.stock END AS stock,
@@ -276,7 +276,8 @@ open_groups AS (
 ),
 lot_cands AS (
     SELECT g.branch_id, g.head_drug_id, g.head_form_id, g.demand_id AS head_demand_id, g.group_need,
-           g.stock, g.in_transit, g.need_before, g.idle_days, l.lot_id, l.donor_id, l.sku_id, l.lot_qty, l.lot_cap, l.expiry
+           g.stock, g.in_transit, g.need_before, g.idle_days, l.lot_id, l.donor_id, l.sku_id, l.drug_id AS lot_drug_id,
+           l.form_id AS lot_form_id, l.lot_qty, l.lot_cap, l.expiry
     FROM open_groups g
     JOIN donor_lots l ON l.branch_id = g.branch_id AND l.lot_cap > 0
     JOIN skus k ON k.sku_id = l.sku_id AND k.active IS TRUE
