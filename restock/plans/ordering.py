@@ -84,10 +84,11 @@ class OrderRun:
         open_groups = groups.where(~F.col("complete"))
         open_groups = open_groups.select(*KEY, "group_demand_id", "group_need", "stock", "in_transit", "need_before", "idle_days")
         lots = self.donor_lots.select("branch_id", "donor_id", "lot_id", "sku_id", "drug_id", "form_id", "lot_qty", "lot_cap", "expiry")
-        return tr.rank_lots(
+        # Single-lot and multi-lot picks both read the ranking; it is materialised once.
+        return self._cut(tr.rank_lots(
             open_groups, lots, c.branch_owners, c.groups, self.flags, c.profile, c.matrix_skus, c.shelf_limits,
             c.active_skus, self.options,
-        )
+        ))
 
     @cached_property
     def single_lots(self) -> DataFrame:
