@@ -34,7 +34,7 @@ def candidates(
     )
     cand = open_rows.join(
         pool.select(
-            "branch_id", "drug_id", "form_id", "offer_id", "sku_id", "maker_id", "supplier_id", "supplier_name", "price",
+            "branch_id", "drug_id", "form_id", "offer_id", "sku_id", "maker_id", "supplier_id", "price",
             "maker_price", "offer_stock", "min_qty", "pack", "expiry", "discounted", "matrix_id", "target_stock",
             "order_floor", "excluded",
         ),
@@ -50,7 +50,9 @@ def candidates(
     supplier_w = F.col("supplier_weight") if options.use_supplier_weights else F.lit(1)
     weighted = F.col("price") * F.coalesce(supplier_w, F.lit(1)) * F.coalesce(F.col("maker_weight"), F.lit(1))
     fit = (F.col("group_need") >= F.col("min_qty")) & (F.col("need") % F.col("pack") == 0)
-    return cand.withColumn("weighted_price", weighted).withColumn("exact_fit", F.coalesce(fit, F.lit(False)))
+    out = cand.withColumn("weighted_price", weighted).withColumn("exact_fit", F.coalesce(fit, F.lit(False)))
+    # Later stages read neither the join keys of blocks and weights nor the filters' inputs.
+    return out.drop("owner_id", "maker_id", "discounted", "exclude_discounted", "supplier_weight", "maker_weight", "blocked")
 
 
 def order_keys() -> list[Column]:
