@@ -106,10 +106,11 @@ def size_offers(
     (transfers).  ``H`` is the cover cap less that quantity.  Matrix SKUs need
     an allowed supplier and a stock gap that is a whole number of packs.
     """
-    c = cands.withColumn("n", F.col("group_need")).join(
+    # Sizing arithmetic runs in 64 bits so that a huge need plus a pack cannot overflow.
+    c = cands.withColumn("n", F.col("group_need").cast("bigint")).join(
         ordered, ["branch_id", "drug_id", "form_id"], "left"
     ).join(limits.select("branch_id", F.col("shelf_months").alias("limit_months")), "branch_id", "left")
-    c = c.withColumn("H", F.col("cover_cap") - F.coalesce(F.col("ordered"), F.lit(0)))
+    c = c.withColumn("H", F.col("cover_cap").cast("bigint") - F.coalesce(F.col("ordered"), F.lit(0)))
     a = _arith()
     n, m, r, H = F.col("n"), F.col("min_qty"), F.col("pack"), F.col("H")
     for k, v in a.items():

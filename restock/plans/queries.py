@@ -485,3 +485,22 @@ def stream_priority_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     out = sj.job_folder(spark, "priority-cleanup")
     left = sj.stream_priority_cleanup(spark, f"{t.folder}/inbox.parquet", t.maker_priorities, t.substitutes, t.skus, out)
     return left.select(*pr.ROW_KEY, "priority", "in_use")
+
+
+# Run reports ----------------------------------------------------------------------
+def demand_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every selected demand row after a new order: need left, completion, cut flag and reason codes."""
+    return _run(spark, folder).demand_status
+
+
+def branch_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every branch with a current run after a new order: profile, budget and setup warnings."""
+    return _run(spark, folder).branch_status
+
+
+def priority_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change-log row the maker-priority job writes: one per changed value, with old and new value."""
+    t = Tables(spark, folder)
+    parsed = _parsed(spark, folder)
+    _, log = pr.apply_priority_edits(t.maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
+    return log

@@ -128,3 +128,15 @@ def test_priority_log_search_matches_replay(spark, folder):
         for r in queries.priority_log_search(spark, path).collect()
     )
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_change_log_matches_replay(spark, folder):
+    path = str(data_dir() / folder)
+    _, _, log = replay(path)
+    want = sorted((m, o, d, f, k, kind, old, new) for m, o, d, f, k, kind, old, new, _ in log)
+    got = sorted(
+        (r.msg_id, r.owner_id, r.drug_id, r.form_id, r.maker_id, r.kind, r.old_value, r.new_value)
+        for r in queries.priority_change_log(spark, path).collect()
+    )
+    assert got == want
