@@ -506,8 +506,7 @@ rec_b AS (
     JOIN tol t ON t.branch_id = x.branch_id AND t.tolerance IS NOT NULL
     JOIN parties p ON p.kind = 'supplier' AND p.disabled IS NOT TRUE AND trim(p.tax_code) = trim(x.tax_code)
     JOIN branches b ON b.branch_id = x.branch_id AND b.region_code = p.region_code
-    WHERE NOT EXISTS (SELECT 1 FROM b_opt o WHERE o.branch_id = x.branch_id AND o.campaign_id = x.campaign_id
-                      AND o.item_id = x.item_id)
+    WHERE NOT EXISTS (SELECT 1 FROM b_opt o WHERE o.branch_id = x.branch_id AND o.item_id = x.item_id)
 ),
 recs AS (SELECT * FROM rec_a UNION ALL SELECT * FROM rec_b),
 priced AS (
