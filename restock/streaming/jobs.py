@@ -1,12 +1,10 @@
 """Streaming jobs: plan edits, maker-priority edits, priority cleanup and manual orders.
 
-The plan and priority jobs' result after a batch is a pure function of the
-stored tables and the messages seen so far, written as the batch's snapshot.
-That makes each batch idempotent (a re-run writes an identical snapshot beside
-the first) and the final result independent of how messages were split into
-batches or in which order files arrived.  The manual-order job keeps the lines
-earlier batches added, so the first request to arrive for an order and demand
-row wins.
+Every job's result after a batch is a pure function of the stored tables and
+the messages seen so far, written as the batch's snapshot.  That makes each
+batch idempotent (a re-run writes an identical snapshot beside the first) and
+the final result independent of how messages were split into batches or in
+which order files arrived.
 """
 
 from __future__ import annotations
@@ -143,26 +141,27 @@ def stream_priority_cleanup(
 def stream_manual_orders(
     spark: SparkSession, source: str, snapshots: DataFrame, order_lines: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Serve manual-order messages as they arrive; return every line added.
+    """Serve manual-order messages as they arrive; return every line the requests add.
 
-    Each batch picks offers from the stored snapshots, writes its rejections,
-    and adds lines for (order, demand row) pairs not bought yet, counting the
-    lines earlier batches added.  Lines already added stay, so a message that
-    arrives twice adds nothing the second time.
+    The state is every valid request seen so far.  Each batch picks offers
+    from the stored snapshots for all of them and writes the added lines, the
+    rejections and the rows whose reasons are cleared as that batch's
+    snapshots; of several requests for one order and demand row, the lowest
+    message id adds the line, whatever the arrival order.
     """
-    bought = order_lines.select("order_id", "demand_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         parsed = ib.parse_inbox(batch)
         write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
-        prev = read_latest(s, f"{out_dir}/lines", LINE_STATE_SCHEMA, before=batch_id)
-        requests = ib.manual_orders(parsed).join(prev.select("msg_id").distinct(), "msg_id", "left_anti")
+        valid = parsed.where(F.col("valid")).select(*[c for c in batch.columns])
+        seen = _append_messages(s, f"{out_dir}/messages", valid, batch_id, ib.INBOX_COLUMNS)
+        requests = ib.manual_orders(ib.parse_inbox(seen))
         picks = mo.manual_order_pick(requests, snapshots)
+        added, cleared = mo.manual_order_apply(picks, requests, order_lines)
         write_snapshot(mo.manual_order_rejections(requests, snapshots), f"{out_dir}/rejections", batch_id)
-        added, cleared = mo.manual_order_apply(picks, requests, bought.unionByName(prev.select("order_id", "demand_id")))
         write_snapshot(cleared, f"{out_dir}/cleared", batch_id)
-        write_snapshot(prev.unionByName(added.select(*prev.columns)), f"{out_dir}/lines", batch_id)
+        write_snapshot(added, f"{out_dir}/lines", batch_id)
 
     run_available(inbox_stream(spark, source, ("manual_order",)), handle, f"{out_dir}/_checkpoint")
     return read_latest(spark, f"{out_dir}/lines", LINE_STATE_SCHEMA)

@@ -91,3 +91,43 @@ def test_stream_priority_cleanup_equals_batch_after_restart(spark):
     batch = sj.cleanup_over_history(t.maker_priorities, changes, t.substitutes, t.skus)
     assert spark_rows(streamed) == spark_rows(batch)
     assert streamed.count() < t.maker_priorities.count()
+
+
+def _snapshots(spark, t):
+    """Offers of each requested demand row's product in its run's price list, cheapest first, as stored snapshots."""
+    from pyspark.sql import functions as F
+
+    from restock.sources.price_list import load_price_list, usable_offers
+
+    listed = ib.manual_orders(ib.parse_inbox(t.inbox)).select(F.explode("demand_ids").alias("demand_id")).distinct()
+    demand = (
+        t.demand.join(listed, "demand_id", "left_semi")
+        .dropDuplicates(["demand_id"])
+        .join(t.demand_runs.select("run_id", "price_list_id"), "run_id")
+    )
+    offers = usable_offers(load_price_list(t.offers))
+    rows = demand.select("demand_id", "price_list_id", "drug_id", "form_id").join(
+        offers, ["price_list_id", "drug_id", "form_id"]
+    )
+    elem = F.struct("price", "offer_id", "sku_id", "drug_id", "form_id", "supplier_id", "offer_stock", "min_qty", "pack")
+    return rows.groupBy("demand_id").agg(F.array_sort(F.collect_list(elem)).alias("offers")).withColumn(
+        "recommended",
+        F.array().cast("array<struct<drug_id:bigint,form_id:bigint,supplier_id:bigint>>"),
+    )
+
+
+def test_stream_manual_orders_equals_batch_after_restart(spark):
+    from restock.operators import manual as mo
+
+    folder = str(data_dir() / "sf0.01")
+    source = tempfile.mkdtemp(prefix="inbox-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="manual-", dir="/tmp")
+    t = Tables(spark, folder)
+    snaps = _snapshots(spark, t)
+    none = spark.createDataFrame([], "order_id bigint, demand_id bigint")
+    paths = _split_inbox(folder, source, 3)
+    streamed = _run_in_two_sessions(lambda: sj.stream_manual_orders(spark, source, snaps, none, out), paths)
+    requests = ib.manual_orders(ib.parse_inbox(t.inbox))
+    batch, _ = mo.manual_order_apply(mo.manual_order_pick(requests, snaps), requests, none)
+    assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
+    assert batch.count() > 0
