@@ -20,7 +20,7 @@ from restock.operators import programmes as prog
 from restock.operators import settings as st
 from restock.options import RunOptions
 from restock.sources.inbox import parse_inbox
-from restock.sources.price_list import load_price_list, usable_offers
+from restock.sources.price_list import load_price_list, load_price_lists, usable_offers
 from restock.session import cut_lineage
 from restock.sources.tables import Tables
 
@@ -60,6 +60,11 @@ class Context:
     def offers(self) -> DataFrame:
         return usable_offers(self.price_list)
 
+    @cached_property
+    def run_offers(self) -> DataFrame:
+        """Usable rows of the price lists the current runs name; the pool and the recommendations read them."""
+        return self._cut(usable_offers(load_price_lists(self.tables.offers, self.runs)))
+
     @cached_property
     def inbox(self) -> DataFrame:
         return parse_inbox(self.tables.inbox)
@@ -187,7 +192,7 @@ class Context:
     def recommendations(self) -> DataFrame:
         return self._cut(
             prog.recommended_price_guard(
-                self.programme_a_suppliers, self.programme_b_suppliers, self.offers, self.runs, self.tables.skus
+                self.programme_a_suppliers, self.programme_b_suppliers, self.run_offers, self.runs, self.tables.skus
             )
         )
 
@@ -198,7 +203,7 @@ class Context:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return self._cut(off.offer_pool(self.offers, self.runs, self.universe, self.matrix_skus))
+        return self._cut(off.offer_pool(self.run_offers, self.runs, self.universe, self.matrix_skus))
 
     # Uplift --------------------------------------------------------------
     @cached_property

@@ -55,6 +55,24 @@ def load_price_list(offers: DataFrame) -> DataFrame:
     return out.withColumn("unusable_reason", reason).withColumn("usable", reason.isNull())
 
 
+def load_price_lists(offers: DataFrame, price_list_ids: DataFrame) -> DataFrame:
+    """``load_price_list`` restricted to offers whose latest row belongs to one of ``price_list_ids``.
+
+    A run reads only the lists its branches name, while ``offers`` keeps every
+    day's lists.  One narrow pass over all rows (offer id, load time, list id)
+    finds each offer's latest list; the wide rows are then read only for the
+    wanted lists (the filter reaches the scan, and prunes partitions when the
+    table is partitioned by list) and checked against that latest load time,
+    so the result equals filtering the full load.
+    """
+    lists = price_list_ids.select("price_list_id").distinct()
+    latest = offers.groupBy("offer_id").agg(F.max(F.struct("loaded_at", "price_list_id")).alias("__l"))
+    latest = latest.select("offer_id", F.col("__l.loaded_at").alias("loaded_at"), F.col("__l.price_list_id").alias("price_list_id"))
+    wanted = latest.join(lists, "price_list_id", "left_semi").select("offer_id", "loaded_at")
+    current = load_price_list(offers.join(lists, "price_list_id", "left_semi"))
+    return current.join(wanted, ["offer_id", "loaded_at"], "left_semi")
+
+
 def usable_offers(price_list: DataFrame) -> DataFrame:
     return price_list.where(F.col("usable"))
 

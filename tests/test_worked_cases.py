@@ -138,3 +138,34 @@ def test_cleanup_removes_only_makers_that_leave(spark):
     )
     left = pr.priority_cleanup(prio, pr.orphan_makers(disabled, subs, skus))
     assert sorted(r.maker_id for r in left.collect()) == [1, 2]
+
+
+def test_run_price_lists_equal_filtered_full_load(spark):
+    # Made-up rows: offer 2's late correction moves it from list 10 to list 11, offer 3 repeats exactly.
+    from restock.sources.price_list import load_price_list, load_price_lists
+
+    offers = spark.createDataFrame(
+        [
+            (1, 10, dt.datetime(2024, 1, 1), Decimal("1.00")),
+            (1, 10, dt.datetime(2024, 1, 2), Decimal("2.00")),
+            (2, 10, dt.datetime(2024, 1, 1), Decimal("3.00")),
+            (2, 11, dt.datetime(2024, 1, 3), Decimal("4.00")),
+            (3, 10, dt.datetime(2024, 1, 1), Decimal("5.00")),
+            (3, 10, dt.datetime(2024, 1, 1), Decimal("5.00")),
+            (4, 12, dt.datetime(2024, 1, 1), Decimal("6.00")),
+        ],
+        "offer_id long, price_list_id long, loaded_at timestamp_ntz, price decimal(15,2)",
+    )
+    for c in ("sku_id", "drug_id", "form_id", "maker_id", "supplier_id", "offer_stock", "min_qty", "pack"):
+        offers = offers.withColumn(c, F.lit(1).cast("long" if c.endswith("_id") else "int"))
+    offers = (
+        offers.withColumn("supplier_name", F.lit(" s "))
+        .withColumn("maker_price", F.col("price"))
+        .withColumn("expiry", F.lit(dt.date(2025, 1, 1)))
+        .withColumn("discounted", F.lit(False))
+    )
+    lists = spark.createDataFrame([(10,), (11,)], "price_list_id long")
+    got = {(r.offer_id, r.price_list_id, r.price) for r in load_price_lists(offers, lists).collect()}
+    full = load_price_list(offers).where("price_list_id in (10, 11)")
+    assert got == {(r.offer_id, r.price_list_id, r.price) for r in full.collect()}
+    assert got == {(1, 10, Decimal("2.00")), (2, 11, Decimal("4.00")), (3, 10, Decimal("5.00"))}
