@@ -29,7 +29,8 @@ def demand_select(
     ``cover_days`` of sales, rounded half up.  Exact repeated rows count once;
     a product repeated under another id is kept.
     """
-    rows = demand.dropDuplicates(["demand_id"]).join(runs.select("run_id", "branch_id", "price_list_id"), "run_id")
+    # Narrow to the current runs first: repeated rows are exact copies of one run's row.
+    rows = demand.join(runs.select("run_id", "branch_id", "price_list_id"), "run_id").dropDuplicates(["demand_id"])
     rows = rows.join(owners.select("branch_id", "customer_id", "owner_id"), "branch_id", "left")
     need = F.coalesce(F.when(F.col("sales_need") != 0, F.col("sales_need")), F.col("matrix_need"))
     grouped = groups.select("owner_id", "drug_id", "form_id").distinct().withColumn("in_group", F.lit(True))

@@ -83,8 +83,10 @@ def donor_lots(links: DataFrame, demand: DataFrame, lots: DataFrame, skus: DataF
         F.col("branch_id").alias("donor_id"), "lot_id", "sku_id", F.col("qty").alias("lot_qty"), "expiry"
     )
     rows = links.join(held, "donor_id").join(skus.select("sku_id", "drug_id", "form_id"), "sku_id")
+    # Only donors' fresh runs matter; repeated rows are exact copies, so the lowest id needs no de-duplication.
+    fresh = links.select(F.col("donor_run_id").alias("run_id")).where(F.col("run_id").isNotNull()).distinct()
     excess = first_by(
-        demand.dropDuplicates(["demand_id"]).where(F.col("excess") > 0),
+        demand.where(F.col("excess") > 0).join(fresh, "run_id", "left_semi"),
         ["run_id", "drug_id", "form_id"],
         [F.col("demand_id")],
         ["excess"],
