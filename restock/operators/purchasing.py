@@ -19,6 +19,8 @@ def candidates(
     maker_weights: DataFrame,
     parties: DataFrame,
     options: RunOptions,
+    ordered: DataFrame | None = None,
+    recommendations: DataFrame | None = None,
 ) -> DataFrame:
     """Unblocked offers of each incomplete demand row's own product from the branch's suppliers.
 
@@ -26,23 +28,38 @@ def candidates(
     ``complete``.  A branch without a profile gets none, and mark-downs are
     dropped where the profile excludes them.  Adds the ordering keys: exact
     fit, then weighted price, expiry descending, stock descending, offer id.
+
+    Everything known per demand row (the profile's switches and shelf-life
+    limit ``limit_months``, the quantity ``ordered`` on transfer lines, the
+    recommended suppliers ``rec_suppliers``) is joined to the demand rows
+    before they meet the pool.  The product-keyed joins then share one
+    partitioning with the pool join, and the much wider candidate rows are
+    never shuffled by branch alone, which a busy branch would skew.
     """
     open_rows = rows.where(~F.col("complete")).select(
         "demand_id", "branch_id", "owner_id", "drug_id", "form_id", "head_drug_id", "head_form_id", "need",
         "group_need", "cover_cap", "stock", "in_transit", "efficiency", F.col("supplier_id").alias("earlier_supplier_id"),
         "uplifted",
     )
+    product = ["branch_id", "drug_id", "form_id"]
+    prof = profile.where(F.col("profile_id").isNotNull()).select(
+        "branch_id", "exclude_discounted",
+        F.coalesce("shelf_months", F.lit(options.default_shelf_months)).cast("int").alias("limit_months"),
+    )
+    open_rows = open_rows.join(prof, "branch_id")
+    if ordered is not None:
+        open_rows = open_rows.join(ordered.select(*product, "ordered"), product, "left")
+    if recommendations is not None:
+        open_rows = open_rows.join(recommended_sets(recommendations), product, "left")
     cand = open_rows.join(
         pool.select(
             "branch_id", "drug_id", "form_id", "offer_id", "sku_id", "maker_id", "supplier_id", "price",
             "maker_price", "offer_stock", "min_qty", "pack", "expiry", "discounted", "matrix_id", "target_stock",
             "order_floor", "excluded",
         ),
-        ["branch_id", "drug_id", "form_id"],
+        product,
     )
     cand = cand.join(weights.select("branch_id", "supplier_id", F.col("weight").alias("supplier_weight")), ["branch_id", "supplier_id"])
-    prof = profile.where(F.col("profile_id").isNotNull()).select("branch_id", "exclude_discounted", "shelf_months")
-    cand = cand.join(prof, "branch_id")
     cand = cand.where(~(is_true("exclude_discounted") & is_true("discounted")))
     if options.use_blocks:
         cand = mark_blocked(cand, parties).where(~F.col("blocked"))
@@ -55,6 +72,25 @@ def candidates(
     return out.drop("owner_id", "maker_id", "discounted", "exclude_discounted", "supplier_weight", "maker_weight", "blocked")
 
 
+def recommended_sets(recommendations: DataFrame) -> DataFrame:
+    """The recommended suppliers of each branch and product as one array.
+
+    An array holds at most the suppliers a branch buys from, so it stays
+    small however much demand there is; partial sets combine before the
+    shuffle.
+    """
+    return recommendations.groupBy("branch_id", "drug_id", "form_id").agg(
+        F.collect_set("supplier_id").alias("rec_suppliers")
+    )
+
+
+def matrix_supplier_sets(matrix_suppliers: DataFrame) -> DataFrame:
+    """Per branch and matrix: whether any supplier is allowed, and the listed ones as an array."""
+    return matrix_suppliers.groupBy("branch_id", "matrix_id").agg(
+        F.bool_or("any_supplier").alias("open"), F.collect_set("supplier_id").alias("listed_suppliers")
+    )
+
+
 def order_keys() -> list[Column]:
     """Ascending keys of the offer order within a group."""
     return [
@@ -93,24 +129,18 @@ def _arith() -> dict[str, Column]:
     }
 
 
-def size_offers(
-    cands: DataFrame,
-    ordered: DataFrame,
-    limits: DataFrame,
-    matrix_suppliers: DataFrame,
-    options: RunOptions,
-) -> DataFrame:
+def size_offers(cands: DataFrame, matrix_suppliers: DataFrame, options: RunOptions) -> DataFrame:
     """Eligible candidates with their order quantity ``qty`` (null when no rule fits).
 
-    ``ordered`` holds ``branch_id, drug_id, form_id, ordered`` already on lines
-    (transfers).  ``H`` is the cover cap less that quantity.  Matrix SKUs need
-    an allowed supplier and a stock gap that is a whole number of packs.
+    ``cands`` carry ``ordered``, the quantity of the product already on lines
+    (transfers; none when absent).  ``H`` is the cover cap less that
+    quantity.  Matrix SKUs need an allowed supplier and a stock gap that is a
+    whole number of packs.
     """
     # Sizing arithmetic runs in 64 bits so that a huge need plus a pack cannot overflow.
-    c = cands.withColumn("n", F.col("group_need").cast("bigint")).join(
-        ordered, ["branch_id", "drug_id", "form_id"], "left"
-    ).join(limits.select("branch_id", F.col("shelf_months").alias("limit_months")), "branch_id", "left")
-    c = c.withColumn("H", F.col("cover_cap").cast("bigint") - F.coalesce(F.col("ordered"), F.lit(0)))
+    c = cands.withColumn("n", F.col("group_need").cast("bigint"))
+    already = F.coalesce(F.col("ordered"), F.lit(0)) if "ordered" in cands.columns else F.lit(0)
+    c = c.withColumn("H", F.col("cover_cap").cast("bigint") - already)
     a = _arith()
     n, m, r, H = F.col("n"), F.col("min_qty"), F.col("pack"), F.col("H")
     for k, v in a.items():
@@ -121,10 +151,9 @@ def size_offers(
         base = base & (months_left(F.col("expiry"), options.as_of_date) >= F.col("limit_months"))
     if options.mode == MODE_SAME_SUPPLIER:
         base = base & (F.col("earlier_supplier_id").isNull() | (F.col("earlier_supplier_id") == F.col("supplier_id")))
-    allowed = matrix_suppliers.select("branch_id", "matrix_id", "supplier_id", "any_supplier")
-    listed = allowed.where(~F.col("any_supplier")).select("branch_id", "matrix_id", "supplier_id", F.lit(True).alias("listed"))
-    anyone = allowed.where(F.col("any_supplier")).select("branch_id", "matrix_id", F.lit(True).alias("open"))
-    c = c.join(listed, ["branch_id", "matrix_id", "supplier_id"], "left").join(anyone, ["branch_id", "matrix_id"], "left")
+    c = c.join(matrix_supplier_sets(matrix_suppliers), ["branch_id", "matrix_id"], "left").withColumn(
+        "listed", F.array_contains("listed_suppliers", F.col("supplier_id"))
+    )
     is_matrix = F.col("matrix_id").isNotNull()
     gap = F.col("target_stock") - F.col("stock") - F.col("in_transit")
     gap0 = F.coalesce(F.col("target_stock"), F.lit(0)) - F.coalesce(F.col("stock"), F.lit(0)) - F.coalesce(F.col("in_transit"), F.lit(0))
@@ -145,10 +174,10 @@ def size_offers(
         .when((n < m) & (m % r == 0) & (m <= H), m)
         .when((n < m) & (lift <= H), lift)
     )
-    return c.withColumn("qty", qty.cast("int")).drop("up", "down", "lift", "listed", "open")
+    return c.withColumn("qty", qty.cast("int")).drop("up", "down", "lift", "listed", "open", "listed_suppliers")
 
 
-def choose_supplier(sized: DataFrame, recommendations: DataFrame) -> DataFrame:
+def choose_supplier(sized: DataFrame, recommendations: DataFrame | None = None) -> DataFrame:
     """At most one purchase per group, through four tiers.
 
     Tier 1: recommended supplier with enough stock; 2: other supplier with
@@ -156,11 +185,13 @@ def choose_supplier(sized: DataFrame, recommendations: DataFrame) -> DataFrame:
     (``part``) when that reaches the minimum.  The lowest tier wins, then the
     offer order.  A shortfall is not topped up from a second supplier.  The
     choice is a ``min`` aggregate per group, combined partially before the
-    shuffle.
+    shuffle.  Without ``recommendations``, ``sized`` carries them as
+    ``rec_suppliers`` (see ``candidates``).
     """
-    rec = recommendations.select("branch_id", "drug_id", "form_id", "supplier_id").distinct().withColumn("recommended", F.lit(True))
-    s = sized.where(F.col("qty").isNotNull() & (F.col("qty") > 0)).join(rec, ["branch_id", "drug_id", "form_id", "supplier_id"], "left")
-    s = s.withColumn("recommended", is_true("recommended"))
+    s = sized.where(F.col("qty").isNotNull() & (F.col("qty") > 0))
+    if recommendations is not None:
+        s = s.drop("rec_suppliers").join(recommended_sets(recommendations), ["branch_id", "drug_id", "form_id"], "left")
+    s = s.withColumn("recommended", is_true(F.array_contains("rec_suppliers", F.col("supplier_id")))).drop("rec_suppliers")
     part = F.col("offer_stock") - F.col("offer_stock") % F.col("pack")
     enough = F.col("qty") <= F.col("offer_stock")
     partial = (F.col("qty") > F.col("offer_stock")) & (part >= F.col("min_qty"))

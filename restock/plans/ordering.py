@@ -138,8 +138,10 @@ class OrderRun:
     @cached_property
     def candidates(self) -> DataFrame:
         c = self.ctx
+        ordered = self.transfer_lines.groupBy("branch_id", "drug_id", "form_id").agg(F.sum("qty").alias("ordered"))
         return pur.candidates(
-            self.after_transfers, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, self.options
+            self.after_transfers, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, self.options,
+            ordered=ordered, recommendations=c.recommendations,
         )
 
     @cached_property
@@ -148,12 +150,11 @@ class OrderRun:
 
     @cached_property
     def sized(self) -> DataFrame:
-        ordered = self.transfer_lines.groupBy("branch_id", "drug_id", "form_id").agg(F.sum("qty").alias("ordered"))
-        return pur.size_offers(self.candidates, ordered, self.ctx.shelf_limits, self.ctx.matrix_suppliers, self.options)
+        return pur.size_offers(self.candidates, self.ctx.matrix_suppliers, self.options)
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return pur.choose_supplier(self.sized, self.ctx.recommendations)
+        return pur.choose_supplier(self.sized)
 
     @cached_property
     def purchases(self) -> DataFrame:
