@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import Any, Iterator, Tuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -164,49 +165,61 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("changed_by", T.StringType()),
     ]
 )
+_RECORD_COLUMNS = ["rec", "msg_id", "maker_id", "old_value", "new_value", "changed_at", "changed_by"]
 
+# Input phases of the fold: stored priorities come before the edits.
+PHASE_STORED = 0
+PHASE_EDIT = 1
 
-def _fold_priorities(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one product's priority edits in message order.
 
-    Rows with ``msg_id`` 0 are the stored priorities; the others are edits.
-    Emits the final value of every maker ('row') and one 'log' record per
-    changed value.
+def _records(key: Tuple[Any, ...], recs: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(recs, columns=_RECORD_COLUMNS)
+    out["owner_id"], out["drug_id"], out["form_id"] = (int(k) for k in key)
+    for c in ("msg_id", "old_value", "new_value"):
+        out[c] = out[c].astype("Int64")
+    return out[[f.name for f in _FOLD_SCHEMA.fields]]
+
+
+def _fold_priorities(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply one product's priority edits in message order, one Arrow batch at a time.
+
+    The rows arrive sorted: the stored priorities (``PHASE_STORED``) first,
+    then the edits by ``msg_id``.  Only the product's makers are held in
+    memory, never its edits, so a product with very many edits streams
+    through its task.  Yields one 'log' record per changed value as it goes
+    and, at the end, the final value of every maker ('row').
     """
-    owner, drug, form = (int(pdf[c].iloc[0]) for c in PRODUCT)
-    stored = pdf[pdf["rec"] == "row"]
-    state: dict[int, int | None] = {
-        int(m): (None if pd.isna(p) else int(p)) for m, p in zip(stored["maker_id"], stored["value"])
-    }
-    out = []
-    edits = pdf[pdf["rec"] == "edit"].sort_values("msg_id")
-    for e in edits.itertuples(index=False):
-        maker = int(e.maker_id)
-        if maker not in state:
-            continue
-        value = None if pd.isna(e.value) else int(e.value)
-        if state[maker] == value:
-            continue
-        stamp = (e.sent_at, e.user_name)
-        if value is not None and value > 0:
-            for other, held in state.items():
-                if other != maker and held == value:
-                    state[other] = None
-                    out.append(("log", e.msg_id, other, value, None, *stamp))
-        out.append(("log", e.msg_id, maker, state[maker], value, *stamp))
-        state[maker] = value
+    state: dict[int, int | None] = {}
     last_stamp: dict[int, tuple] = {}
-    for r in out:
-        last_stamp[r[2]] = (r[5], r[6])
-    rows = [("row", None, m, None, v, *last_stamp.get(m, (None, None))) for m, v in state.items()]
-    recs = pd.DataFrame(
-        rows + out, columns=["rec", "msg_id", "maker_id", "old_value", "new_value", "changed_at", "changed_by"]
-    )
-    recs["owner_id"], recs["drug_id"], recs["form_id"] = owner, drug, form
-    recs["msg_id"] = recs["msg_id"].astype("Int64")
-    recs["old_value"] = recs["old_value"].astype("Int64")
-    recs["new_value"] = recs["new_value"].astype("Int64")
-    return recs[[f.name for f in _FOLD_SCHEMA.fields]]
+    seen = (PHASE_STORED, None)
+    for batch in batches:
+        out = []
+        for e in batch.itertuples(index=False):
+            pos = (int(e.phase), int(e.msg_id))
+            if seen[1] is not None and pos < seen:
+                raise RuntimeError(f"priority edits of product {tuple(int(k) for k in key)} arrived out of message order")
+            seen = pos
+            maker = int(e.maker_id)
+            value = None if pd.isna(e.value) else int(e.value)
+            if e.phase == PHASE_STORED:
+                state[maker] = value
+                continue
+            if maker not in state or state[maker] == value:
+                continue
+            stamp = (e.sent_at, e.user_name)
+            if value is not None and value > 0:
+                for other, held in state.items():
+                    if other != maker and held == value:
+                        state[other] = None
+                        out.append(("log", e.msg_id, other, value, None, *stamp))
+                        last_stamp[other] = stamp
+            out.append(("log", e.msg_id, maker, state[maker], value, *stamp))
+            last_stamp[maker] = stamp
+            state[maker] = value
+        if out:
+            yield _records(key, out)
+    if state:
+        yield _records(key, [("row", None, m, None, v, *last_stamp.get(m, (None, None))) for m, v in state.items()])
 
 
 def priority_fold(maker_priorities: DataFrame, priority_edits: DataFrame) -> DataFrame:
@@ -214,19 +227,23 @@ def priority_fold(maker_priorities: DataFrame, priority_edits: DataFrame) -> Dat
 
     The edits of one product depend on each other (a new number displaces the
     maker holding it, and an unchanged value displaces nobody), so each
-    product's edits are folded in message order within one Arrow batch.  Only
-    products with edits take this path; the rest keep their stored rows.
+    product's edits are folded in message order.  The rows are hash
+    partitioned by product and sorted within partitions, which also satisfies
+    the grouping's own distribution and order, so the fold reads each product
+    as a sorted stream of batches.  Only products with edits take this path;
+    the rest keep their stored rows.
     """
     edited = priority_edits.select(*PRODUCT).distinct()
     rows = maker_priorities.join(edited, PRODUCT, "left_semi").select(
-        F.lit("row").alias("rec"), F.lit(0).cast("bigint").alias("msg_id"), *ROW_KEY,
+        F.lit(PHASE_STORED).alias("phase"), F.lit(0).cast("bigint").alias("msg_id"), *ROW_KEY,
         F.col("priority").alias("value"), F.lit(None).cast("timestamp_ntz").alias("sent_at"),
         F.lit(None).cast("string").alias("user_name"),
     )
     edits = priority_edits.select(
-        F.lit("edit").alias("rec"), "msg_id", *ROW_KEY, F.col("priority").alias("value"), "sent_at", "user_name"
+        F.lit(PHASE_EDIT).alias("phase"), "msg_id", *ROW_KEY, F.col("priority").alias("value"), "sent_at", "user_name"
     )
-    return rows.unionByName(edits).groupBy(*PRODUCT).applyInPandas(_fold_priorities, _FOLD_SCHEMA)
+    ordered = rows.unionByName(edits).repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, "phase", "msg_id")
+    return ordered.groupBy(*PRODUCT).applyInPandas(_fold_priorities, _FOLD_SCHEMA)
 
 
 def priority_set(maker_priorities: DataFrame, priority_edits: DataFrame) -> DataFrame:

@@ -140,3 +140,51 @@ def test_change_log_matches_replay(spark, folder):
         for r in queries.priority_change_log(spark, path).collect()
     )
     assert got == want
+
+
+def test_fold_streams_a_hot_product_in_small_batches(spark):
+    """One product takes most edits; its rows reach the fold in batches of 7, from shuffled input."""
+    import random
+
+    from restock.operators.priorities import priority_fold
+
+    rng = random.Random(7)
+    stored = [(1, 1, 1, m, p) for m, p in ((10, 1), (11, 1), (12, None), (13, 2))] + [(1, 2, 1, 20, 1), (1, 2, 1, 21, 2)]
+    edits = []
+    for msg_id in rng.sample(range(1, 5000), 600):
+        product, makers = ((1, 1, 1), (10, 11, 12, 13, 14)) if rng.random() < 0.9 else ((1, 2, 1), (20, 21))
+        value = rng.choice([None, 0, 1, 2, 3])
+        edits.append((msg_id, *product, rng.choice(makers), value, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=msg_id), "u"))
+    rng.shuffle(edits)
+
+    state = {r[:4]: r[4] for r in stored}
+    want_log = []
+    for msg_id, o, d, f, m, value, _, _ in sorted(edits):
+        key = (o, d, f, m)
+        if key not in state or state[key] == value:
+            continue
+        if value is not None and value > 0:
+            for other in [k for k in state if k[:3] == key[:3] and k != key and state[k] == value]:
+                want_log.append((msg_id, *other, value, None))
+                state[other] = None
+        want_log.append((msg_id, *key, state[key], value))
+        state[key] = value
+
+    rows = spark.createDataFrame(stored, "owner_id long, drug_id long, form_id long, maker_id long, priority int")
+    inbox = spark.createDataFrame(
+        edits,
+        "msg_id long, owner_id long, drug_id long, form_id long, maker_id long, priority int, "
+        "sent_at timestamp_ntz, user_name string",
+    ).repartition(5)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = priority_fold(rows, inbox).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    got_rows = {(r.owner_id, r.drug_id, r.form_id, r.maker_id): r.new_value for r in out if r.rec == "row"}
+    got_log = sorted(
+        (r.msg_id, r.owner_id, r.drug_id, r.form_id, r.maker_id, r.old_value, r.new_value) for r in out if r.rec == "log"
+    )
+    assert got_rows == state
+    assert got_log == sorted(want_log)
