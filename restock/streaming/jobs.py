@@ -19,7 +19,7 @@ from restock.operators import manual as mo
 from restock.operators import priorities as pr
 from restock.session import work_dir
 from restock.sources import inbox as ib
-from restock.streaming.snapshots import inbox_stream, read_latest, run_available, write_snapshot
+from restock.streaming.snapshots import batch_of, inbox_stream, latest_snapshot, read_latest, run_available, write_snapshot
 
 PLAN_STATE_SCHEMA = (
     "msg_id bigint, matrix_id bigint, branch_id bigint, category_id bigint, category_type string, "
@@ -102,6 +102,11 @@ def stream_priority_edits(
         write_snapshot(log, f"{out_dir}/change_log", batch_id)
 
     run_available(inbox_stream(spark, source, ("priority", "maker_use")), handle, f"{out_dir}/_checkpoint")
+    # The last batch's snapshots already hold the result over every message seen.
+    prio_path = latest_snapshot(spark, f"{out_dir}/priorities")
+    log_path = latest_snapshot(spark, f"{out_dir}/change_log")
+    if prio_path is not None and log_path is not None and batch_of(prio_path) == batch_of(log_path):
+        return spark.read.parquet(prio_path), spark.read.parquet(log_path)
     seen = read_latest(spark, f"{out_dir}/messages", ib.INBOX_COLUMNS)
     parsed = ib.parse_inbox(seen)
     return pr.apply_priority_edits(maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
@@ -133,6 +138,10 @@ def stream_priority_cleanup(
         write_snapshot(cleanup_over_history(maker_priorities, changes, substitutes, skus), f"{out_dir}/priorities", batch_id)
 
     run_available(inbox_stream(spark, source, ("substitute_update",)), handle, f"{out_dir}/_checkpoint")
+    # The last batch's snapshot already holds the result over every change seen.
+    left_path = latest_snapshot(spark, f"{out_dir}/priorities")
+    if left_path is not None:
+        return spark.read.parquet(left_path)
     seen = read_latest(spark, f"{out_dir}/messages", ib.INBOX_COLUMNS)
     return cleanup_over_history(maker_priorities, ib.substitute_changes(ib.parse_inbox(seen)), substitutes, skus)
 

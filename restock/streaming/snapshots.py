@@ -32,6 +32,11 @@ def snapshot_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}.{uuid.uuid4().hex}"
 
 
+def batch_of(path: str) -> int:
+    """The batch id of a snapshot folder written by ``write_snapshot``."""
+    return int(path.rstrip("/").rsplit("/", 1)[1].split("=", 1)[1].split(".", 1)[0])
+
+
 def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> str | None:
     """The newest complete snapshot under ``base`` with a batch id below ``before``."""
     fs, p = _fs(spark, base)
