@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from restock.functions import broadcast_pairs, first_by, is_true, not_true
+from restock.session import cut_lineage
 
 PRODUCT = ["owner_id", "drug_id", "form_id"]
 ROW_KEY = [*PRODUCT, "maker_id"]
@@ -246,9 +247,14 @@ def priority_fold(maker_priorities: DataFrame, priority_edits: DataFrame) -> Dat
     return ordered.groupBy(*PRODUCT).applyInPandas(_fold_priorities, _FOLD_SCHEMA)
 
 
-def priority_set(maker_priorities: DataFrame, priority_edits: DataFrame) -> DataFrame:
-    """Every priority row with its priority after the ordered edits, and its last stamp."""
-    folded = priority_fold(maker_priorities, priority_edits).where(F.col("rec") == "row")
+def priority_set(maker_priorities: DataFrame, priority_edits: DataFrame, folded: DataFrame | None = None) -> DataFrame:
+    """Every priority row with its priority after the ordered edits, and its last stamp.
+
+    ``folded`` is ``priority_fold``'s result when the caller already has it.
+    """
+    if folded is None:
+        folded = priority_fold(maker_priorities, priority_edits)
+    folded = folded.where(F.col("rec") == "row")
     final = folded.select(
         *ROW_KEY, F.col("new_value").alias("f_priority"), F.col("changed_at").alias("f_at"),
         F.col("changed_by").alias("f_by"), F.lit(True).alias("folded"),
@@ -263,9 +269,11 @@ def priority_set(maker_priorities: DataFrame, priority_edits: DataFrame) -> Data
     )
 
 
-def priority_log(maker_priorities: DataFrame, priority_edits: DataFrame) -> DataFrame:
+def priority_log(maker_priorities: DataFrame, priority_edits: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """Change-log rows of priority edits that changed a value."""
-    logs = priority_fold(maker_priorities, priority_edits).where(F.col("rec") == "log")
+    if folded is None:
+        folded = priority_fold(maker_priorities, priority_edits)
+    logs = folded.where(F.col("rec") == "log")
     return logs.select("msg_id", *ROW_KEY, F.lit(KIND_PRIORITY).alias("kind"), "old_value", "new_value", "changed_at", "changed_by")
 
 
@@ -276,16 +284,18 @@ def apply_priority_edits(
 
     Priority edits and use-flag edits change different columns, so each keeps
     its own order.  A changed row is stamped with the time and user of the
-    last message that changed it.
+    last message that changed it.  The fold runs once and is checkpointed:
+    the priorities, their stamps and the log all read it.
     """
-    prio = priority_set(maker_priorities, priority_edits)
+    folded = cut_lineage(priority_fold(maker_priorities, priority_edits))
+    prio = priority_set(maker_priorities, priority_edits, folded)
     use_changes = maker_use_changes(maker_priorities, use_edits).where(F.col("in_use") != F.col("old_use"))
     use_stamp = first_by(
         use_changes, ROW_KEY, [F.lit(0) - F.col("msg_id")], ["msg_id", "sent_at", "user_name"]
     ).select(*ROW_KEY, F.col("msg_id").alias("u_msg"), F.col("sent_at").alias("u_at"), F.col("user_name").alias("u_by"))
     use = maker_use_set(maker_priorities, use_edits).select(*ROW_KEY, F.col("in_use").alias("new_use"))
     p_stamp = (
-        priority_log(maker_priorities, priority_edits)
+        priority_log(maker_priorities, priority_edits, folded)
         .groupBy(*ROW_KEY)
         .agg(F.max(F.struct("msg_id", "changed_at", "changed_by")).alias("p"))
     )
@@ -302,7 +312,7 @@ def apply_priority_edits(
     priorities = out.select(
         *ROW_KEY, "priority", F.col("new_use").alias("in_use"), stamp_at.alias("changed_at"), stamp_by.alias("changed_by")
     )
-    log = priority_log(maker_priorities, priority_edits).unionByName(maker_use_log(maker_priorities, use_edits))
+    log = priority_log(maker_priorities, priority_edits, folded).unionByName(maker_use_log(maker_priorities, use_edits))
     return priorities, log
 
 
