@@ -177,6 +177,15 @@ def size_offers(cands: DataFrame, matrix_suppliers: DataFrame, options: RunOptio
     return c.withColumn("qty", qty.cast("int")).drop("up", "down", "lift", "listed", "open", "listed_suppliers")
 
 
+# What a chosen purchase carries besides its group key.  The pick aggregates a
+# struct of these per group, so keeping it narrow keeps the aggregate's sort
+# and shuffle small.
+PURCHASE_COLUMNS = (
+    "demand_id", "drug_id", "form_id", "sku_id", "offer_id", "supplier_id", "qty", "sized_qty", "price",
+    "maker_price", "offer_stock", "pack", "min_qty", "tier", "recommended", "uplifted",
+)
+
+
 def choose_supplier(sized: DataFrame, recommendations: DataFrame | None = None) -> DataFrame:
     """At most one purchase per group, through four tiers.
 
@@ -199,7 +208,7 @@ def choose_supplier(sized: DataFrame, recommendations: DataFrame | None = None)
     tier = F.when(rec_c & enough, 1).when(~rec_c & enough, 2).when(rec_c & partial, 3).when(~rec_c & partial, 4)
     s = s.withColumn("tier", tier).where(F.col("tier").isNotNull())
     s = s.withColumn("sized_qty", F.col("qty")).withColumn("qty", F.when(F.col("tier") <= 2, F.col("qty")).otherwise(part).cast("int"))
-    cols = [c for c in s.columns if c not in KEY]
+    cols = [c for c in PURCHASE_COLUMNS if c in s.columns]
     return first_by(s, KEY, [F.col("tier"), *order_keys()], cols)
 
 
