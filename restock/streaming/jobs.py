@@ -85,9 +85,13 @@ def stream_priority_edits(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply priority and use-flag messages as they arrive; return the final (priorities, change log).
 
-    The state is every valid edit seen so far.  Each batch re-derives the
-    priorities and the log from the stored table and that state in message
-    order, so arrival order and duplicates do not change the result.
+    The state is every valid edit seen so far.  Products are independent, so
+    each batch re-derives, in message order, only the products its own
+    messages touch, from the stored rows and every edit of those products
+    seen so far; the other products keep the previous batch's priorities and
+    log rows.  Arrival order and duplicates therefore do not change the
+    result, and a batch's fold grows with the products it touches rather
+    than with the whole history.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,8 +100,22 @@ def stream_priority_edits(
         write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
         valid = parsed.where(F.col("valid")).select(*[c for c in batch.columns])
         seen = _append_messages(s, f"{out_dir}/messages", valid, batch_id, ib.INBOX_COLUMNS)
+        mine = ib.parse_inbox(valid)
+        touched = (
+            ib.priority_edits(mine).select(*pr.PRODUCT).unionByName(ib.maker_use_edits(mine).select(*pr.PRODUCT)).distinct()
+        )
+        touched = s.read.parquet(write_snapshot(touched, f"{out_dir}/touched", batch_id))
         again = ib.parse_inbox(seen)
-        priorities, log = pr.apply_priority_edits(maker_priorities, ib.priority_edits(again), ib.maker_use_edits(again))
+        fresh, fresh_log = pr.apply_priority_edits(
+            maker_priorities.join(touched, pr.PRODUCT, "left_semi"),
+            ib.priority_edits(again).join(touched, pr.PRODUCT, "left_semi"),
+            ib.maker_use_edits(again).join(touched, pr.PRODUCT, "left_semi"),
+        )
+        before = latest_snapshot(s, f"{out_dir}/priorities", before=batch_id)
+        kept = (s.read.parquet(before) if before else maker_priorities).select(*fresh.columns)
+        kept_log = read_latest(s, f"{out_dir}/change_log", pr.LOG_SCHEMA, before=batch_id)
+        priorities = kept.join(touched, pr.PRODUCT, "left_anti").unionByName(fresh)
+        log = kept_log.join(touched, pr.PRODUCT, "left_anti").unionByName(fresh_log.select(*kept_log.columns))
         write_snapshot(priorities, f"{out_dir}/priorities", batch_id)
         write_snapshot(log, f"{out_dir}/change_log", batch_id)
 

@@ -69,13 +69,15 @@ def test_stream_priority_edits_equals_batch_after_restart(spark):
     out = tempfile.mkdtemp(prefix="prio-", dir="/tmp")
     t = Tables(spark, folder)
     paths = _split_inbox(folder, source, 3)
-    streamed, _ = _run_in_two_sessions(
+    streamed, streamed_log = _run_in_two_sessions(
         lambda: sj.stream_priority_edits(spark, source, t.maker_priorities, out), paths
     )
     parsed = ib.parse_inbox(t.inbox)
-    batch, _ = pr.apply_priority_edits(t.maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
-    cols = [*pr.ROW_KEY, "priority", "in_use"]
+    batch, batch_log = pr.apply_priority_edits(t.maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
+    cols = [*pr.ROW_KEY, "priority", "in_use", "changed_at", "changed_by"]
     assert spark_rows(streamed.select(*cols)) == spark_rows(batch.select(*cols))
+    log_cols = ["msg_id", *pr.ROW_KEY, "kind", "old_value", "new_value", "changed_at", "changed_by"]
+    assert spark_rows(streamed_log.select(*log_cols)) == spark_rows(batch_log.select(*log_cols))
 
 
 def test_stream_priority_cleanup_equals_batch_after_restart(spark):
