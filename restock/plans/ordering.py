@@ -268,7 +268,8 @@ class OrderRun:
     def write(self, out_dir: str) -> None:
         """Write lines, demand status, branch status and snapshots under ``out_dir``."""
         base = out_dir.rstrip("/")
-        self.lines.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/order_lines")
-        self.demand_status.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/demand_status")
+        # Rebalancing by branch before a write partitioned by branch keeps each
+        # branch in few files, and splits a busy branch across several tasks.
+        for df, name in ((self.lines, "order_lines"), (self.demand_status, "demand_status"), (self.snapshots, "snapshots")):
+            df.hint("rebalance", "branch_id").write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/{name}")
         self.branch_status.write.mode("errorifexists").parquet(f"{base}/branch_status")
-        self.snapshots.write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/snapshots")

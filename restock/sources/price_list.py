@@ -78,12 +78,18 @@ def usable_offers(price_list: DataFrame) -> DataFrame:
 
 
 def write_price_list(price_list: DataFrame, out_dir: str) -> None:
-    """Write usable rows partitioned by price list, and unusable rows to a quarantine."""
+    """Write usable rows partitioned by price list, and unusable rows to a quarantine.
+
+    The rows are rebalanced by list before the write: adaptive execution
+    gathers each list's rows into few files and splits a list too large for
+    one task (a big supplier's list) across several, instead of one task
+    writing it all.
+    """
     base = out_dir.rstrip("/")
     (
         price_list.where(F.col("usable"))
         .drop("unusable_reason")
-        .repartition("price_list_id")
+        .hint("rebalance", "price_list_id")
         .write.mode("errorifexists")
         .partitionBy("price_list_id")
         .parquet(f"{base}/price_list")
