@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions import first_by, not_true
+from restock.functions import broadcast_pairs, first_by, not_true
 from restock.operators.groups import product_heads
 
 
@@ -77,11 +77,13 @@ def mark_blocked(rows: DataFrame, parties: DataFrame) -> DataFrame:
 def offer_blocks(offers: DataFrame, parties: DataFrame) -> DataFrame:
     """Block status of every usable offer for every owner.
 
-    The owner side is the companies table, which does not grow with branches or
-    offers, so it is broadcast; each offer is paired with each owner.
+    Each offer is paired with each owner.  The owner side is the companies
+    table, which does not grow with branches or offers; it is counted and
+    broadcast when within the pairing limit, so the pairing is a map-side
+    join over the offers' partitions.
     """
     owners = parties.where(F.col("kind") == "owner").select(F.col("party_id").alias("owner_id"))
-    pairs = offers.select("offer_id", "sku_id", "maker_id", "supplier_id").crossJoin(F.broadcast(owners))
+    pairs = broadcast_pairs(offers.select("offer_id", "sku_id", "maker_id", "supplier_id"), owners)
     return mark_blocked(pairs, parties).select("owner_id", "offer_id", "blocked")
 
 
