@@ -68,3 +68,36 @@ def test_result_does_not_depend_on_partitioning(spark, folder):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         queries.forget_runs()
     assert before == after
+
+
+def test_recommendations_on_demand_rows_or_at_the_pick_choose_alike(spark, folder):
+    """Joining recommended suppliers to demand rows before the pool gives the pick made with them at the end.
+
+    The tables hold no programme recommendations, so the test recommends the
+    supplier of the dearest sized offer of each branch and product, which the
+    ordinary order would not pick first.
+    """
+    from restock.operators import purchasing as pur
+    from restock.plans.context import Context
+    from restock.plans.ordering import OrderRun
+    from restock.options import RunOptions
+
+    opts = RunOptions()
+    run = OrderRun(Context.open(spark, folder, opts))
+    c = run.ctx
+    product = ["branch_id", "drug_id", "form_id"]
+    recs = (
+        run.sized.where(F.col("qty") > 0)
+        .groupBy(*product)
+        .agg(F.max(F.struct("price", "supplier_id")).alias("top"))
+        .select(*product, F.col("top.supplier_id").alias("supplier_id"))
+    )
+    ordered = run.transfer_lines.groupBy(*product).agg(F.sum("qty").alias("ordered"))
+    args = (run.after_transfers, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, opts)
+    early = pur.choose_supplier(
+        pur.size_offers(pur.candidates(*args, ordered=ordered, recommendations=recs), c.matrix_suppliers, opts)
+    )
+    late = pur.choose_supplier(pur.size_offers(pur.candidates(*args, ordered=ordered), c.matrix_suppliers, opts), recs)
+    cols = [*KEY, "demand_id", "offer_id", "supplier_id", "tier", "qty", "recommended"]
+    assert early.where("recommended").count() > 0
+    assert spark_rows(early.select(*cols)) == spark_rows(late.select(*cols))
