@@ -23,6 +23,7 @@ from restock.llm.storage import new_folder, stored
 
 BLOCK_BYTES = 16 << 20
 ENTRIES = "share int, block long, topic int, keys binary, first binary, second binary"
+TOTALS = -1
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -87,7 +88,7 @@ class Blocks:
         def both(docs: pa.Table, replies: pa.Table) -> pa.Table:
             return run(docs, Answers(replies))
 
-        return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
+        return self.table.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(both, schema)
 
     def asked(
         self,
@@ -101,6 +102,7 @@ class Blocks:
         ``ask`` gets some whole documents of a block, their ids and the block's
         earlier answers; it gives topics with keys and two values for each.
         ``only_differing`` leaves out keys whose combined values are equal.
+        Rows with block -1 are for ``totals``.
         """
         shares = self.count
 
@@ -126,6 +128,8 @@ class Blocks:
                 some = entries.filter(pa.compute.equal(entries.column("topic"), topic)).to_pylist()
                 parts = [[np.frombuffer(r[c], k) for r in some] for c, k in (("keys", np.uint64), ("first", np.int64), ("second", np.int64))]
                 keys, first, second = grouped(*map(np.concatenate, parts), combine)
+                sums = np.array([np.count_nonzero(first > 0)]), np.array([first.sum()])
+                rows.append((0, TOTALS, topic, b"", sums[0].tobytes(), sums[1].tobytes()))
                 if only_differing:
                     keep = first != second
                     keys, first, second = keys[keep], first[keep], second[keep]
@@ -140,6 +144,14 @@ class Blocks:
         return stored(asks.groupBy("share").applyInArrow(merged, ENTRIES), "answers").drop("share")
 
 
+def totals(answers: DataFrame, topic: int) -> tuple[int, int]:
+    """Of all distinct keys of a topic: how many have a first value above 0, and the sum of first values."""
+    counts = 0, 0
+    for row in answers.where((F.col("block") == TOTALS) & (F.col("topic") == topic)).select("first", "second").toLocalIterator():
+        counts = tuple(c + int(np.frombuffer(v, np.int64)[0]) for c, v in zip(counts, row))
+    return counts
+
+
 def entry_table(rows: list[tuple]) -> pa.Table:
     kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
     columns = list(zip(*rows)) or [()] * len(kinds)
