@@ -145,6 +145,18 @@ def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
 GOOD = 0.7
 
 
+def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents that score at least ``GOOD``, with all their columns; texts don't leave their partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [model.probabilities(part) for part in tx.passes(batch.column("text"), 1 << 19)]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= GOOD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def trained(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
     """A model fitted on three quarters of the labelled documents."""
     return train(*labelled_texts(docs, read_labels(spark, folder).where(fold(4) != 2), "quality", TRAINING_DOCUMENTS))
