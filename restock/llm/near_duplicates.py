@@ -8,11 +8,12 @@ one subset: the hash of a set's elements in such a subset is a signature, and
 only sets that share a signature are compared.
 
 A group of sets that share a signature may be very large.  Its members are
-therefore never paired with each other.  Each round compares a group's members
-with one pivot.  Members that stay apart are grouped again by the elements in
-which they differ from the pivot: two sets that link agree on nearly all of
-these, so they meet again, while unrelated sets part.  Rounds end when no
-group holds two components, which loses no link between different texts.
+therefore not paired with each other but compared with one pivot, the set most
+central to the group.  That joins nearly all sets that belong together.  What
+is left to find are links between components: two sets that link agree on most
+elements in which they differ from their pivot, so only sets of different
+components that share a rare one of these are compared.  No link between
+different components is lost.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from restock.llm.storage import documents, stored
 
 # Sets whose sizes lie within this ratio use the same cut of the domain.
 BAND_RATIO = 1.5
-# With at most this many differing elements, pairs of parts are enumerated; beyond, single parts are selective enough.
-ENUMERATED = 3
+# With at most FEW differing elements, pairs of parts are enumerated; also with up to SOME, if single parts would hold
+# under SELECTIVE elements.  Beyond SOME, a third of all parts are free of differences, and parts without elements are
+# left out: that all free parts of a linked pair are empty is less likely than one in a million.
+FEW, SOME, SELECTIVE = 3, 20, 5
 
 
 def differing(percent: int, total: int) -> int:
@@ -44,14 +47,16 @@ class Bands:
     """Size bands and, for each, how many parts its domain is cut into."""
 
     def __init__(self, percent: int, largest: int):
-        self.low, self.parts, self.enumerated = [1], [], []
+        self.low, self.parts, self.enumerated, self.sparse = [1], [], [], []
         while self.low[-1] <= 2 * largest + 2:
             high = max(self.low[-1], int(self.low[-1] * BAND_RATIO))
             k = differing(percent, 2 * high)
-            self.enumerated.append(k <= ENUMERATED)
-            self.parts.append(k + 2 if k <= ENUMERATED else k + 1)
+            pairs = k <= FEW or (k <= SOME and self.low[-1] < SELECTIVE * (k + 1))
+            self.enumerated.append(pairs)
+            self.sparse.append(k > SOME)
+            self.parts.append(k + 2 if pairs else k + 1)
             self.low.append(high + 1)
-        self.low, self.parts, self.enumerated = map(np.array, (self.low, self.parts, self.enumerated))
+        self.low, self.parts, self.enumerated, self.sparse = map(np.array, (self.low, self.parts, self.enumerated, self.sparse))
 
 
 def signatures(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +88,9 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
         salt = tx.mixed(np.repeat(band[which], parts).astype(np.uint64) * np.uint64(1 << 32) + number.astype(np.uint64))
         sums = tx.mixed(sums ^ salt)
         few = bands.enumerated[band[which]]
-        single = np.repeat(~few, parts)
+        held = np.zeros(len(sums), bool)
+        held[part[begins]] = True
+        single = np.repeat(~few, parts) & (held | ~np.repeat(bands.sparse[band[which]], parts))
         found.append(sums[single])
         owners.append(np.repeat(which, parts)[single])
         for n in np.unique(parts[few]):
@@ -148,58 +155,51 @@ def element_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each ``pivot, node``: whether the two link, and the first elements in which they differ.
+    """For each ``pivot, node``: whether they link, in how many elements they differ, and the first of these.
 
-    Elements that the pivot lacks come first, as few others have them.  Two
-    sets that link with each other but not with the pivot share one of the
-    first k + 1, where k bounds the elements in which two linked sets of the
-    node's size can differ.
+    Two sets that link with each other but not with the pivot share one of the
+    first k + 1 such elements, where k (``bound``) is the most in which two
+    linked sets of the node's size can differ.  Elements of the node alone come
+    first, as few other sets have them.
     """
-    own = pairs.join(sets.select(F.col("content").alias("c1"), F.col("elements").alias("own")), F.col("node.content") == F.col("c1"))
-    both = own.join(sets.select(F.col("content").alias("c2"), F.col("elements").alias("other")), F.col("pivot.content") == F.col("c2"))
-    both = both.withColumn("common", F.size(F.array_intersect("own", "other")))
-    size = F.size("own").cast("bigint")
+    for role in ("node", "pivot"):
+        side = sets.select(F.col("content").alias(f"{role}_content"), F.col("elements").alias(f"{role}_set"))
+        pairs = pairs.join(side, F.col(f"{role}.content") == F.col(f"{role}_content")).drop(f"{role}_content")
+    size, common = F.size("node_set").cast("bigint"), F.size(F.array_intersect("node_set", "pivot_set"))
     bound = F.floor((100 - percent) * (size + F.floor(size * 100 / percent)) / (100 + percent)).cast("int")
-    apart = F.concat(F.sort_array(F.array_except("own", "other")), F.sort_array(F.array_except("other", "own")))
-    return both.select(
+    gained, lost = F.array_except("node_set", "pivot_set"), F.array_except("pivot_set", "node_set")
+    return pairs.select(
         "pivot",
         "node",
-        (100 * F.col("common") >= percent * (size + F.size("other") - F.col("common"))).alias("linked"),
-        F.slice(apart, F.lit(1), bound + 1).alias("apart"),
+        (100 * common >= percent * (size + F.size("pivot_set") - common)).alias("linked"),
+        (size + F.size("pivot_set") - 2 * common).alias("distance"),
+        bound.alias("bound"),
+        F.slice(F.concat(F.sort_array(gained), F.sort_array(lost)), F.lit(1), bound + 1).alias("apart"),
     )
 
 
-def _mixed_groups(members: DataFrame, roots: DataFrame, key: str) -> DataFrame:
-    """Groups whose members belong to more than one component, with their first member as pivot."""
-    root = F.coalesce("root", "node")
-    return (
-        members.join(roots, "node", "left")
-        .groupBy(key)
-        .agg(F.min(root).alias("low"), F.max(root).alias("high"), F.min("node").alias("first"))
-        .where("low != high")
-        .select(key, "first")
-    )
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
 
 
 def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, root``: components of the sets that link, given groups (``mark, node``) in which every link has a common one."""
-    roots = members.select("node", F.col("node").alias("root")).limit(0)
-    while True:
-        groups = _mixed_groups(members, roots, "mark")
-        pairs = members.join(groups, "mark").where("node != first").select(F.col("first").alias("pivot"), "node").distinct()
-        compared = stored(_compared(pairs, sets, percent), "compared")
-        if compared.isEmpty():
-            return roots
-        links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        roots = stored(connected_components(links.union(roots.select("node", "root"))), "roots")
-        open_pivots = _mixed_groups(compared.select("pivot", "node"), roots, "pivot").select("pivot")
-        members = stored(
-            compared.join(open_pivots, "pivot", "left_semi")
-            .select("node", F.explode("apart").alias("element"), "pivot")
-            .select(F.xxhash64("pivot", "element").alias("mark"), "node")
-            .distinct(),
-            "members",
-        )
+    pivots = members.groupBy("mark").agg(F.min("node").alias("pivot"))
+    pairs = members.join(pivots, "mark").where("node != pivot").select("pivot", "node").distinct()
+    compared = stored(_compared(pairs, sets, percent), "compared")
+    roots = stored(connected_components(_links(compared)), "roots")
+    placed = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("pivot").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = placed.join(mixed, "pivot", "left_semi").select(
+        F.explode("apart").alias("element"), "pivot", "node", "root", "distance", "bound"
+    ).select(F.xxhash64("pivot", "element").alias("mark"), "node", "root", "distance", "bound")
+    shared = apart.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = stored(apart.join(shared, "mark", "left_semi"), "apart")
+    near = F.abs(F.col("x.distance") - F.col("y.distance")) <= F.least("x.bound", "y.bound")
+    pairs = apart.alias("x").join(apart.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.root") < F.col("y.root")) & near)
+    pairs = pairs.select(F.col("x.node").alias("pivot"), F.col("y.node").alias("node")).distinct()
+    more = stored(_links(_compared(pairs, sets, percent)), "links")
+    return roots if more.isEmpty() else stored(connected_components(more.union(roots.select("node", "root"))), "roots")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -9,6 +9,7 @@ the least room that still holds it.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -27,8 +28,9 @@ END_ID = 2
 # Pieces that one task packs together; enough that the last, part-filled windows hardly count.
 GROUP_PIECES = 50_000
 # Distinct words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
-_CLOSING = (b".", b",")
+CACHED_WORDS = 600_000
+# A full stop or comma that ends a word; the tokenizer parts it from a letter or digit before it.
+_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
 
 
 class WordIds:
@@ -42,39 +44,33 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.closing = {m: array("I", self.tokenizer.encode(m.decode(), add_special_tokens=False).ids) for m in _CLOSING}
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.letters: dict[bytes, array] = {}
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, new: list[bytes]) -> None:
         """Find the ids of new words.
 
-        Most are lower-case letters with at most one closing mark; the
-        tokenizer splits these there, so the model is asked for the letters
-        once.  All others go through the whole tokenizer.
+        Most are lower-case letters only, which the tokenizer hands to its
+        model as they are, so the model is asked directly.  All others go
+        through the whole tokenizer.
         """
-        parts: list[list[int]] = []
-        odd = []
-        for place, word in enumerate(new, len(self.places)):
-            self.places[word] = place
-            letters, mark = (word[:-1], word[-1:]) if word[-1:] in _CLOSING else (word, b"")
-            if letters.isalpha() and letters.islower():
-                ids = self.letters.get(letters)
-                if ids is None:
-                    ids = self.letters[letters] = array("I", [t.id for t in self.model.tokenize(letters.decode())])
-                parts.append(ids + self.closing[mark] if mark else ids)
-            else:
-                odd.append((len(parts), word.decode()))
-                parts.append(None)
-        found = self.tokenizer.encode_batch_fast([word for _, word in odd], add_special_tokens=False)
-        for (place, _), line in zip(odd, found):
-            parts[place] = array("I", line.ids)
-        self.ids = np.concatenate([self.ids, *(np.frombuffer(p, np.uint32) for p in parts if p)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(p) for p in parts], dtype=np.int64)])
+        plain = [w for w in new if w.isalpha() and w.islower()]
+        odd = [w for w in new if not (w.isalpha() and w.islower())]
+        ids, lengths, model = array("I"), [], self.model
+        for word in plain:
+            found = [t.id for t in model.tokenize(word.decode())]
+            ids.extend(found)
+            lengths.append(len(found))
+        for i in range(0, len(odd), 5000):
+            for line in self.tokenizer.encode_batch_fast([w.decode() for w in odd[i : i + 5000]], add_special_tokens=False):
+                ids.extend(line.ids)
+                lengths.append(len(line.ids))
+        self.places.update(zip(chain(plain, odd), range(len(self.places), len(self.places) + len(new))))
+        self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)]) if ids else self.ids
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
 
     @staticmethod
     def folded(text: bytes) -> bytes:
@@ -85,7 +81,7 @@ class WordIds:
         """Ids of all texts in a row, and where each text's ids begin (one more entry than texts)."""
         if len(self.places) > CACHED_WORDS:
             self.forget()
-        split = [self.folded(t).split() for t in texts]
+        split = [_CLOSING.sub(rb" \1", self.folded(t)).split() for t in texts]
         counts = np.cumsum([0, *map(len, split)])
         found = list(chain.from_iterable(split))
         new = set(found).difference(self.places)
