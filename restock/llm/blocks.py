@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from restock.llm import text as tx
 from restock.llm.storage import new_folder, stored
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ENTRIES = "share int, block long, topic int, keys binary, first binary, second binary"
 TOTALS = -1
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
