@@ -1,7 +1,6 @@
 """Column expressions shared by the operators."""
 
 from restock.functions.core import (
-    broadcast_pairs,
     first_by,
     neg,
     neg_date,
@@ -16,7 +15,6 @@ from restock.functions.core import (
 )
 
 __all__ = [
-    "broadcast_pairs",
     "first_by",
     "neg",
     "neg_date",

@@ -83,21 +83,3 @@ def first_by(
     )
     out = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
     return out.select(*keys, *[F.col("__best.__row")[c].alias(c) for c in cols])
-
-
-# Most rows a side may have to be broadcast when every row of another input is
-# paired with each of its rows.
-PAIR_BROADCAST_LIMIT = 10_000
-
-
-def broadcast_pairs(rows: DataFrame, small: DataFrame, limit: int = PAIR_BROADCAST_LIMIT) -> DataFrame:
-    """Pair every row of ``rows`` with every row of ``small`` (for example, every owner).
-
-    ``small`` is counted first and broadcast only when it has at most ``limit``
-    rows, so the pairing stays a map-side join over ``rows``' partitions.
-    Beyond the limit Spark plans a partitioned cartesian join instead of
-    shipping an unbounded table to every executor.
-    """
-    if small.count() <= limit:
-        return rows.crossJoin(F.broadcast(small))
-    return rows.crossJoin(small)

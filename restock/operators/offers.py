@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions import broadcast_pairs, first_by, not_true
+from restock.functions import first_by, not_true
 from restock.operators.groups import product_heads
 
 
@@ -83,7 +83,7 @@ def offer_blocks(offers: DataFrame, parties: DataFrame) -> DataFrame:
     join over the offers' partitions.
     """
     owners = parties.where(F.col("kind") == "owner").select(F.col("party_id").alias("owner_id"))
-    pairs = broadcast_pairs(offers.select("offer_id", "sku_id", "maker_id", "supplier_id"), owners)
+    pairs = offers.select("offer_id", "sku_id", "maker_id", "supplier_id").crossJoin(owners)
     return mark_blocked(pairs, parties).select("owner_id", "offer_id", "blocked")
 
 

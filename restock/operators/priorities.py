@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from restock.functions import broadcast_pairs, first_by, is_true, not_true
+from restock.functions import first_by, is_true, not_true
 from restock.session import cut_lineage
 
 PRODUCT = ["owner_id", "drug_id", "form_id"]
@@ -57,7 +57,7 @@ def product_makers(skus: DataFrame, maker_priorities: DataFrame, parties: DataFr
     makers = skus.select("drug_id", "form_id", "maker_id").distinct()
     counts = makers.groupBy("drug_id", "form_id").agg(F.count(F.lit(1)).cast("int").alias("max_priority"))
     owners = parties.where(F.col("kind") == "owner").select(F.col("party_id").alias("owner_id")).distinct()
-    rows = broadcast_pairs(makers.join(counts, ["drug_id", "form_id"]), owners)
+    rows = makers.join(counts, ["drug_id", "form_id"]).crossJoin(owners)
     stored = maker_priorities.select(*ROW_KEY, "in_use", "priority", "changed_at", "changed_by")
     return rows.join(stored, ROW_KEY, "left").select(
         *ROW_KEY, "in_use", "priority", "changed_at", "changed_by", "max_priority"

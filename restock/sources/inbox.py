@@ -139,7 +139,9 @@ def parse_inbox(inbox: DataFrame) -> DataFrame:
     parsed = msgs.withColumn(
         "j", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     )
-    well_formed = F.col("j").isNotNull() & F.col("j")["_corrupt"].isNull() & F.col("body").rlike(r"^\s*\{")
+    # The JSON reader stops after the first value; as the only element of an array, trailing text is an error.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
+    well_formed = F.col("j").isNotNull() & F.col("j")["_corrupt"].isNull() & F.col("body").rlike(r"^\s*\{(?s:.*)\}\s*$") & alone
     reason = (
         F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed_json"))
         .when(~F.col("kind").isin(*KINDS) | F.col("kind").isNull(), F.lit("unknown_kind"))
@@ -167,7 +169,7 @@ def manual_orders(parsed: DataFrame) -> DataFrame:
         "sent_at",
         "user_name",
         _num("order_id").alias("order_id"),
-        _num("qty", "int").alias("qty"),
+        _num("qty").alias("qty"),
         F.transform(F.col("j")["lines"], lambda x: text_number(x["demand_id"])).alias("demand_ids"),
     )
 
