@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,8 @@ KINDS = (
         r"^\+(?:1|33|34|39|44|49)|^\(?[2-9]", r"phone|call|tel|mobile|fax|ruf|appel|llam", r"\([0-9]{3}\) |^\+[0-9]+[ -]",
     ),
 )
+# Characters without which a pattern can't match; looking for them first spares most texts the pattern.
+NEEDED = {("email", True): ("@",), ("email", False): ("at)", "at]"), ("ip", False): (":",), ("phone", True): ("+",)}
 SPAN = "array<struct<start:int,order:int,end:int,strict:boolean,pattern:string>>"
 _FOUND = "array<struct<start:int,text:string,before:string>>"
 
@@ -116,12 +119,19 @@ def _judged(spans: Column, order: int, strict: bool) -> Column:
     return F.transform(spans, judge)
 
 
+def _matches(kind: Kind, strict: bool, pattern: str) -> Column:
+    """All matches of a pattern in ``text``."""
+    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    signs = [F.col("text").contains(sign) for sign in NEEDED.get((kind.name, strict), ("",))]
+    return F.when(reduce(Column.__or__, signs), found).otherwise(F.array().cast("array<string>"))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: every strict match and every looser one that overlaps none of them."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text"))
     sources = [(i, strict, p) for i, k in enumerate(KINDS) for strict, p in ((True, k.strict), (False, k.loose)) if p]
-    found = found.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"m{i}{strict}") for i, strict, p in sources])
+    found = found.select("*", *[_matches(KINDS[i], strict, p).alias(f"m{i}{strict}") for i, strict, p in sources])
     spans = []
     for i, strict, pattern in sources:
         matches = F.col(f"m{i}{strict}")
