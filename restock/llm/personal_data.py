@@ -49,18 +49,19 @@ KINDS = (
     ),
     Kind(
         "ip",
-        r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
         r"^(?:[1-9]|1?[0-9][0-9]|2[01][0-9]|22[0-3])\.|^[23]", r"\bip\b|address|host|server|login|adresse|dirección", r"^[0-9]{1,3}\.|^[0-9A-Fa-f]{4}:",
     ),
     Kind(
-        "card", r"[0-9](?:[ -]?[0-9])++", None,
+        # Whole runs of digits with 12 to 19 of them; shorter and longer runs can't be cards.
+        "card", r"(?=[0-9])(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", None,
         r"^(?:4|5[1-5]|2[2-7]|3[47]|6)", r"card|visa|credit|payment|karte|carte|tarjeta", r"^[0-9]{13,19}$|^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
     ),
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        r"(?<![0-9+(])(?<![0-9+][ (.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"(?=[0-9(])(?<![0-9+(])(?<![0-9+][ (.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
         r"^\+(?:1|33|34|39|44|49)|^\(?[2-9]", r"phone|call|tel|mobile|fax|ruf|appel|llam", r"\([0-9]{3}\) |^\+[0-9]+[ -]",
     ),
 )
