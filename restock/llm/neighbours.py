@@ -5,8 +5,9 @@ equal size with few edges between them.  A small classifier learns which part
 a vector belongs to.  Every vector is stored in its most probable part; a query
 is compared with all vectors of the several parts that are most probable for
 it: as many as it takes to cover nearly all neighbours within the sample, which
-is few for clustered vectors and most for vectors without structure.  Parts are stored in blocks of bounded size, so one part, or one vector
-that occurs very often, never fills a task.
+is few for clustered vectors and most for vectors without structure.  Parts are
+stored in blocks of bounded size, so one part, or one vector that occurs very
+often, never fills a task.
 """
 
 from __future__ import annotations
@@ -47,10 +48,11 @@ def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """For each vector the places of its nearest others, found by comparing with all, some rows at a time."""
     squares = (vectors**2).sum(1)
     found = []
-    for i in range(0, len(vectors), 1000):
-        apart = squares - 2 * vectors[i : i + 1000] @ vectors.T
+    for i in range(0, len(vectors), 250):
+        apart = squares - 2 * vectors[i : i + 250] @ vectors.T
         apart[np.arange(len(apart)), np.arange(i, i + len(apart))] = np.inf
-        found.append(np.argpartition(apart, count - 1, 1)[:, :count])
+        # A copy, as a slice would keep the places of all vectors in memory.
+        found.append(np.argpartition(apart, count - 1, 1)[:, :count].copy())
     return np.concatenate(found)
 
 
