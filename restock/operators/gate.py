@@ -19,7 +19,8 @@ def set_flags(mandatory: DataFrame, skus_of_matrices: DataFrame, programme_a: Da
     )
 
 
-def _met(target: Column) -> Column:
+def target_met(target: Column) -> Column:
+    """Whether a row's stock reaches a set's target and its need before uplift is below it."""
     return (F.col("stock") + F.col("in_transit") >= target) & (F.col("need_before") < target)
 
 
@@ -37,9 +38,9 @@ def passes() -> Column:
     in_a = F.coalesce(F.col("in_a"), F.lit(False))
     in_b = F.coalesce(F.col("in_b"), F.lit(False))
     free = ~in_m & ~in_a & ~in_b & F.coalesce(idle_days < F.col("max_idle_days"), F.lit(False))
-    a_ok = in_a & F.coalesce(~(_met(F.coalesce(F.col("t_a"), F.lit(0))) & idle), F.lit(True))
-    b_ok = in_b & ~F.coalesce(_met(F.col("t_b")), F.lit(False))
-    m_ok = in_m & ~F.coalesce(_met(F.col("t_matrix")), F.lit(False))
+    a_ok = in_a & F.coalesce(~(target_met(F.coalesce(F.col("t_a"), F.lit(0))) & idle), F.lit(True))
+    b_ok = in_b & ~F.coalesce(target_met(F.col("t_b")), F.lit(False))
+    m_ok = in_m & ~F.coalesce(target_met(F.col("t_matrix")), F.lit(False))
     return F.coalesce(free | a_ok | b_ok | m_ok, F.lit(False))
 
 

@@ -20,7 +20,7 @@ from restock.operators import explain as exp
 from restock.operators import gate
 from restock.operators import purchasing as pur
 from restock.operators import transfers as tr
-from restock.operators.demand import KEY, product_targets
+from restock.operators.demand import KEY
 from restock.plans.context import Context
 from restock.session import cut_lineage
 
@@ -178,7 +178,8 @@ class OrderRun:
 
     @cached_property
     def after_purchases(self) -> DataFrame:
-        netted = pur.net_demand(self.after_transfers, self.purchase_lines, member_too=False)
+        rows = self.after_transfers.withColumn("need_to_buy", F.col("group_need"))
+        netted = pur.net_demand(rows, self.purchase_lines, member_too=False)
         return self._cut(netted)
 
     # Trim and budget -----------------------------------------------------
@@ -221,21 +222,25 @@ class OrderRun:
             .select(*KEY)
             .distinct()
         )
-        sets = product_targets(c.mandatory, c.tables.skus).withColumnRenamed("target", "set_target").withColumn(
-            "in_set", F.lit(True)
-        )
+        sets = exp.mandatory_groups(final, self.flags, c.tables.skus)
         base = exp.reasons(heads, self.group_offers, self.lines, excluded, sets, c.shelf_limits, c.profile, self.options)
         return exp.budget_shadow(final, base, self.lines, c.budget)
 
     @cached_property
     def demand_status(self) -> DataFrame:
-        """Demand rows after the run with need left, completion and reason codes (head rows)."""
+        """Demand rows after the run with need left, completion and, on head rows, reason codes.
+
+        ``missing_qty`` is what the group's kept purchases leave unmet, so a purchase cut by the budget counts as missing.
+        """
         final = self.after_purchases
         cut = self.lines.groupBy("demand_id").agg(F.bool_or(F.col("cut_qty") > 0).alias("cut"))
+        bought = self.lines.where(F.col("kind") == "purchase").groupBy(*KEY).agg(F.sum("qty").alias("bought"))
         out = final.join(self.reasons.select("demand_id", "reasons"), "demand_id", "left").join(cut, "demand_id", "left")
+        out = out.join(bought, KEY, "left")
+        missing = F.coalesce("need_to_buy", F.lit(0)) - F.coalesce("bought", F.lit(0))
         return out.select(
             "demand_id", "branch_id", "drug_id", "form_id", "head_drug_id", "head_form_id", "need", "need_orig",
-            "group_need", "group_need_orig", "complete", F.coalesce("cut", F.lit(False)).alias("cut"),
+            "group_need", "group_need_orig", F.greatest(missing, F.lit(0)).alias("missing_qty"), "complete", F.coalesce("cut", F.lit(False)).alias("cut"),
             F.coalesce("reasons", F.array().cast("array<int>")).alias("reasons"),
             exp.render_codes(F.coalesce("reasons", F.array().cast("array<int>"))).alias("reason_text"),
             "efficiency",
@@ -244,10 +249,8 @@ class OrderRun:
     @cached_property
     def snapshots(self) -> DataFrame:
         c = self.ctx
-        explained = self.demand_status.where(F.size("reasons") > 0)
         return exp.offer_snapshot(
-            explained, self.group_offers, c.recommendations, c.profile, c.matrix_suppliers, c.tables.skus,
-            c.branch_owners, c.groups,
+            self.demand_status, self.group_offers, c.recommendations, c.profile, c.matrix_suppliers, c.branch_owners, c.groups
         )
 
     @cached_property

@@ -315,6 +315,14 @@ def auto_order(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).lines
 
 
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The new order's transfers and purchases in the columns that orders and reorders are compared by."""
+    return _run(spark, folder).lines.select(
+        "line_key", "kind", "demand_id", "branch_id", "sku_id", "offer_id", "lot_id", "qty", "cut_qty",
+        F.when(F.col("kind") == "purchase", F.col("price")).alias("price"), "excludable",
+    )
+
+
 def reorder_same_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, RunOptions(mode=MODE_SAME_SUPPLIER)).lines
 
@@ -362,16 +370,26 @@ def offer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).snapshots
 
 
+def offer_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored offers of explained demand, one row each; ``price_order`` counts from the cheapest."""
+    offers = _run(spark, folder).snapshots.select("demand_id", F.posexplode("offers").alias("place", "o"))
+    return offers.select(
+        "demand_id", "o.offer_id", (F.col("place") + 1).alias("price_order"), "o.offer_demand_id", "o.sku_id",
+        "o.supplier_id", "o.price", "o.offer_stock", "o.min_qty", "o.pack",
+    )
+
+
 def branch_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).warnings
 
 
 def shortfall_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Unmet head rows and missing quantity per branch and reason code."""
-    d = _reasons(spark, folder).select("branch_id", "group_need", F.explode("reasons").alias("reason"))
+    unmet = _reasons(spark, folder).where(F.col("missing_qty") > 0)
+    d = unmet.select("branch_id", "missing_qty", F.explode("reasons").alias("reason"))
     return d.groupBy("branch_id", "reason").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.greatest(F.coalesce("group_need", F.lit(0)), F.lit(0))).cast("bigint").alias("missing_qty"),
+        F.sum("missing_qty").cast("bigint").alias("missing_qty"),
     )
 
 
