@@ -201,9 +201,16 @@ class Context:
     def universe(self) -> DataFrame:
         return off.sku_universe(self.selected, self.groups, self.tables.skus)
 
+    @cached_property
+    def whole_pool(self) -> DataFrame:
+        """Every offer of each branch's price list, also from suppliers that it doesn't use."""
+        return off.offer_pool(self.run_offers, self.runs, self.universe, self.matrix_skus)
+
     @cached_property
     def pool(self) -> DataFrame:
-        return self._cut(off.offer_pool(self.run_offers, self.runs, self.universe, self.matrix_skus))
+        """Offers that a branch can buy: those of its own suppliers."""
+        suppliers = self.supplier_weights.select("branch_id", "supplier_id")
+        return self._cut(self.whole_pool.join(suppliers, ["branch_id", "supplier_id"], "left_semi"))
 
     # Uplift --------------------------------------------------------------
     @cached_property

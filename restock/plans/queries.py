@@ -146,7 +146,7 @@ def sku_universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return _ctx(spark, folder).pool.select(
+    return _ctx(spark, folder).whole_pool.select(
         "branch_id", "offer_id", "sku_id", "supplier_id", "matrix_id", "target_stock", "order_floor", "excluded"
     )
 
