@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,25 @@ TOTALS = -1
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values by byte place, compressed: the places that are alike in most values take hardly any room."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, each as its distance from the one before."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 class Answers:
     """Combined values for a block's keys, by topic."""
 
@@ -35,12 +55,15 @@ class Answers:
         columns = [table.column(c).to_pylist() for c in ("keys", "first", "second")]
         self.found: dict[int, Entries] = {}
         for topic in np.unique(topics):
-            rows = np.flatnonzero(topics == topic)
-            keys, first, second = (
-                np.frombuffer(b"".join(column[i] for i in rows), kind) for column, kind in zip(columns, (np.uint64, np.int64, np.int64))
-            )
-            order = np.argsort(keys)
-            self.found[int(topic)] = keys[order], first[order], second[order]
+            lists = [(unpacked_keys(columns[0][i]), unpacked(columns[1][i], np.int64), unpacked(columns[2][i], np.int64)) for i in np.flatnonzero(topics == topic)]
+            # Each list holds the keys of one range.
+            lists.sort(key=lambda entries: entries[0][0])
+            self.found[int(topic)] = tuple(map(np.concatenate, zip(*lists)))
+
+    def complete(self, topic: int, keys: np.ndarray) -> None:
+        """Put back the keys of an answer that came without: all that the block asked for, in any order and number."""
+        if topic in self.found:
+            self.found[topic] = np.unique(keys), *self.found[topic][1:]
 
     def look_up(self, topic: int, keys: np.ndarray) -> Entries:
         """Whether each key has an answer, and its two values (0 without one)."""
@@ -96,12 +119,16 @@ class Blocks:
         combine: tuple[np.ufunc, np.ufunc],
         only_differing: bool,
         answers: DataFrame | None = None,
+        with_keys: bool = True,
     ) -> DataFrame:
         """Combine what ``ask`` finds in all documents: ``block, topic, keys, first, second`` with each block's own keys.
 
         ``ask`` gets some whole documents of a block, their ids and the block's
         earlier answers; it gives topics with keys and two values for each.
         ``only_differing`` leaves out keys whose combined values are equal.
+        Without ``with_keys``, only the first key of each list is stored, and
+        whoever reads the answers finds the others in the block's texts again
+        (``Answers.complete``).
         Rows with block -1 are for ``totals``.
         """
         shares = self.count
@@ -119,14 +146,14 @@ class Blocks:
                 cuts = np.searchsorted(share, np.arange(shares + 1))
                 for s in np.flatnonzero(np.diff(cuts)):
                     own = slice(cuts[s], cuts[s + 1])
-                    rows.append((int(s), block, topic, keys[own].tobytes(), first[own].tobytes(), second[own].tobytes()))
+                    rows.append((int(s), block, topic, packed_keys(keys[own]), packed(first[own]), packed(second[own])))
             return entry_table(rows)
 
         def merged(entries: pa.Table) -> pa.Table:
             rows = []
             for topic in sorted(set(entries.column("topic").to_pylist())):
                 some = entries.filter(pa.compute.equal(entries.column("topic"), topic)).to_pylist()
-                parts = [[np.frombuffer(r[c], k) for r in some] for c, k in (("keys", np.uint64), ("first", np.int64), ("second", np.int64))]
+                parts = [[unpacked_keys(r["keys"]) for r in some], *([unpacked(r[c], np.int64) for r in some] for c in ("first", "second"))]
                 keys, first, second = grouped(*map(np.concatenate, parts), combine)
                 sums = np.array([np.count_nonzero(first > 0)]), np.array([first.sum()])
                 rows.append((0, TOTALS, topic, b"", sums[0].tobytes(), sums[1].tobytes()))
@@ -137,7 +164,8 @@ class Blocks:
                     place = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
                     place = place[keys[place] == own] if len(keys) else place[:0]
                     if len(place):
-                        rows.append((row["share"], row["block"], topic, keys[place].tobytes(), first[place].tobytes(), second[place].tobytes()))
+                        listed = keys[place if with_keys else place[:1]]
+                        rows.append((row["share"], row["block"], topic, packed_keys(listed), packed(first[place]), packed(second[place])))
             return entry_table(rows)
 
         asks = self.each(summed, ENTRIES, answers)

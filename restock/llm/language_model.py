@@ -1,10 +1,10 @@
 """Scoring texts with a weighted backoff automaton.
 
-The automaton's root holds the smoothed frequency of every word.  Each common
-word is a state with an arc to every common word; all other words take the
-state's failure arc back to the root, whose weight makes the state's
-probabilities add up to one.  Reading a text from left to right carries the
-state along and adds up log-probabilities.
+The automaton's root holds the smoothed frequency of every word.  Each word is
+a state with an arc to every word that follows it in a training document; all
+other words take the state's failure arc back to the root, whose weight makes
+the state's probabilities add up to one.  Reading a text from left to right
+carries the state along and adds up log-probabilities.
 
 Counts are taken over all training documents.  Each block of documents gets
 the part of the automaton that its own texts can reach.
@@ -24,11 +24,9 @@ from restock.llm import text as tx
 from restock.llm.blocks import SUMS, Answers, Blocks, block_passes, totals
 from restock.llm.storage import documents
 
-WORDS, PAIRS, FOLLOWED, OCCURRING = range(4)
+WORDS, PAIRS = range(2)
 # The token that ends every text; it also stands for the state before the first word.
 END = np.uint64(1)
-# Least share of all training tokens that makes a word common: there are at most 10,000 such words.
-COMMON = 1e-4
 # Observations that the root's frequencies count for in each state.
 PRIOR = 1000.0
 FOLDS, HELD_OUT = 5, 1
@@ -50,49 +48,32 @@ def pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return tx.mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _ask_words(part: tx.Pass, ids: np.ndarray, answers: Answers) -> Iterator:
-    words, _, offsets = tokens(part)
+def _ask(part: tx.Pass, ids: np.ndarray, answers: Answers) -> Iterator:
+    """How often training documents hold each word and each pair of adjacent words."""
+    words, before, offsets = tokens(part)
     learned = np.repeat(~held_out(ids), np.diff(offsets)).astype(np.int64)
-    yield WORDS, (words, learned, np.ones_like(learned))
+    for topic, keys in ((WORDS, words), (PAIRS, pairs(before, words))):
+        yield topic, (keys, learned, np.zeros_like(learned))
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """The root's totals: training tokens, distinct words, and both again for common words only."""
+    """The root's totals: training tokens and distinct words."""
 
     tokens: int
     distinct: int
-    common_tokens: int = 0
-    common_distinct: int = 0
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words with the given counts, where one more word stands for all unknown ones."""
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def common(self, counts: np.ndarray) -> np.ndarray:
-        return counts >= max(1.0, COMMON * self.tokens)
-
-    def ask_states(self, part: tx.Pass, ids: np.ndarray, answers: Answers) -> Iterator:
-        """Pairs of common words, how often a common word is followed by another, and how often it occurs."""
-        words, before, offsets = tokens(part)
-        learned = np.repeat(~held_out(ids), np.diff(offsets)).astype(np.int64)
-        common = self.common(answers.look_up(WORDS, words)[1])
-        both = common & self.common(answers.look_up(WORDS, before)[1])
-        yield PAIRS, (pairs(before[both], words[both]), learned[both], np.ones(both.sum(), np.int64))
-        yield FOLLOWED, (before[both], learned[both], np.ones(both.sum(), np.int64))
-        yield OCCURRING, (words[common], learned[common], np.ones(common.sum(), np.int64))
-
     def weights(self, words: np.ndarray, before: np.ndarray, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's count, its log10 probability at the root, and along the automaton."""
         counts, history = answers.look_up(WORDS, words)[1], answers.look_up(WORDS, before)[1]
         root = self.root(counts)
-        state, common = self.common(history), self.common(counts)
+        # Without a pair count this is the failure arc: the root's probability times PRIOR / (history + PRIOR).
         arc = (answers.look_up(PAIRS, pairs(before, words))[1] + PRIOR * root) / (history + PRIOR)
-        share = (self.common_tokens + 0.5 * self.common_distinct) / (self.tokens + 0.5 * (self.distinct + 1))
-        left = 1 - (answers.look_up(FOLLOWED, before)[1] + PRIOR * share) / (history + PRIOR)
-        # A state that common words always follow still leaves a trace of its prior to the rest.
-        failure = np.maximum(left, 1e-9) / (1 - share)
-        return counts, np.log10(root), np.log10(np.where(state, np.where(common, arc, failure * root), root))
+        return counts, np.log10(root), np.log10(arc)
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -104,19 +85,19 @@ def scored(docs: DataFrame) -> DataFrame:
     often as they occur; other columns are ignored.
     """
     blocks = Blocks(docs)
-    words = blocks.asked(_ask_words, SUMS, False)
-    distinct, count = totals(words, WORDS)
-    root = Automaton(count, distinct)
-    states = blocks.asked(root.ask_states, SUMS, False, words)
-    common_distinct, common_count = totals(states, OCCURRING)
-    automaton = Automaton(count, distinct, common_count, common_distinct)
+    found = blocks.asked(_ask, SUMS, False, with_keys=False)
+    distinct, count = totals(found, WORDS)
+    automaton = Automaton(count, distinct)
 
     def read(table: pa.Table, answers: Answers) -> pa.Table:
         rows: list[list] = [[] for _ in range(7)]
-        for part, ids in block_passes(table):
-            found, before, offsets = tokens(part)
-            counts, base, score = automaton.weights(found, before, answers)
-            sums = [np.add.reduceat(x, offsets[:-1]) for x in (np.ones(len(found), np.int64), (counts > 0).astype(np.int64), base, score)]
+        parts = [(ids, *tokens(part)) for part, ids in block_passes(table)]
+        if parts:
+            answers.complete(WORDS, np.concatenate([words for _, words, _, _ in parts]))
+            answers.complete(PAIRS, np.concatenate([pairs(before, words) for _, words, before, _ in parts]))
+        for ids, words, before, offsets in parts:
+            counts, base, score = automaton.weights(words, before, answers)
+            sums = [np.add.reduceat(x, offsets[:-1]) for x in (np.ones(len(words), np.int64), (counts > 0).astype(np.int64), base, score)]
             for column, values in zip(rows, (ids, held_out(ids), sums[0], sums[1], np.full(len(ids), count), sums[2], sums[3])):
                 column.extend(values.tolist())
         kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
@@ -124,7 +105,7 @@ def scored(docs: DataFrame) -> DataFrame:
         return pa.table([pa.array(c, k) for c, k in zip(rows, kinds)], names)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.each(read, schema, words.union(states))
+    return blocks.each(read, schema, found)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,23 @@ def test_text_scores(spark, docs):
         assert (row.doc_id, row.n_tokens) == (i, n) and row.base_score == pytest.approx(score) and row.score < 0
 
 
+def test_text_scores_follow_every_pair_of_words(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{min(int(rng.paretovariate(0.6)), 20_000)}" for _ in range(400))) for i in range(100)]
+    texts = {i: [None, *t.split(), None] for i, t in rows}
+    learned = [words for i, words in texts.items() if not language_model.held_out(np.array([i]))[0]]
+    counts = Counter(w for words in learned for w in words[1:])
+    follows = Counter(p for words in learned for p in zip(words, words[1:]))
+    total, prior = sum(counts.values()), language_model.PRIOR
+
+    def chance(before, word):
+        root = (counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))
+        return (follows[before, word] + prior * root) / (counts[before] + prior)
+
+    got = {r.doc_id: r.score for r in language_model.scored(frame(spark, rows)).collect()}
+    assert got == {i: pytest.approx(sum(math.log10(chance(*p)) for p in zip(words, words[1:]))) for i, words in texts.items()}
+
+
 def test_personal_data(spark):
     text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 256.1.1.1; 4111 1111-1111 1111; 4111111111111112; +1 (555) 123-4567 +12-3"  # made up for the test
     rows = [(1, text), (2, None), (3, "9" * 50_000), (4, "1 2 3 " * 10_000)]
