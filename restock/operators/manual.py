@@ -28,27 +28,23 @@ ADDED_LINE_COLUMNS = (
 
 
 def request_offers(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every stored offer of every request's listed demand rows, once per request and offer.
+    """Every stored offer of every request's listed demand rows.
 
     ``requests`` holds ``msg_id, order_id, qty, demand_ids``; ``snapshots``
     holds ``demand_id, offers, recommended`` as the automatic order stores
-    them.  An offer listed under several rows of one request counts once,
-    under the first listed row.  ``recommended`` is true when the request's
-    snapshots recommend the offer's supplier for its product.
+    them.  ``demand_id`` is the offer's own row, which the request needn't
+    list: members of a group keep each other's offers.  An offer stored for
+    several listed rows is repeated.  ``recommended`` is true when the
+    request's snapshots recommend the offer's supplier for its product.
     """
-    listed = requests.select("msg_id", "order_id", "qty", F.posexplode("demand_ids").alias("pos", "demand_id"))
+    listed = requests.select("msg_id", "order_id", "qty", F.explode("demand_ids").alias("demand_id"))
     snap = listed.join(snapshots.select("demand_id", "offers", "recommended"), "demand_id")
-    offers = snap.select("msg_id", "order_id", "qty", "pos", "demand_id", F.explode("offers").alias("o")).select(
-        "msg_id", "order_id", "qty", "pos", "demand_id",
+    offers = snap.select("msg_id", "order_id", "qty", F.explode("offers").alias("o")).select(
+        "msg_id", "order_id", "qty", F.col("o.offer_demand_id").alias("demand_id"),
         F.col("o.offer_id").alias("offer_id"), F.col("o.sku_id").alias("sku_id"), F.col("o.drug_id").alias("drug_id"),
         F.col("o.form_id").alias("form_id"), F.col("o.supplier_id").alias("supplier_id"), F.col("o.price").alias("price"),
         F.col("o.offer_stock").alias("offer_stock"), F.col("o.min_qty").alias("min_qty"), F.col("o.pack").alias("pack"),
     )
-    offers = first_by(
-        offers, ["msg_id", "offer_id"], [F.col("pos")],
-        ["order_id", "qty", "pos", "demand_id", "sku_id", "drug_id", "form_id", "supplier_id", "price", "offer_stock",
-         "min_qty", "pack"],
-    )
     rec = (
         snap.select("msg_id", F.explode("recommended").alias("r"))
         .select("msg_id", F.col("r.drug_id").alias("drug_id"), F.col("r.form_id").alias("form_id"),
@@ -72,14 +68,16 @@ def _fits() -> dict[str, F.Column]:
 def manual_order_pick(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One offer per request that meets ``offer_stock >= qty >= min_qty`` and ``qty % pack = 0``.
 
-    Recommended suppliers come first, then the lowest price, then the lowest
-    offer id.  Requests with no such offer have no row.
+    Recommended suppliers come first, then the lowest price (unknown prices
+    last), then the lowest offer id.  Requests with no such offer have no row.
     """
     o = request_offers(requests, snapshots)
     fits = _fits()
-    ok = o.where(fits["stock_ok"] & fits["min_ok"] & fits["pack_ok"])
+    named = F.col("offer_id").isNotNull() & F.col("demand_id").isNotNull()
+    ok = o.where(fits["stock_ok"] & fits["min_ok"] & fits["pack_ok"] & named)
     return first_by(
-        ok, ["msg_id"], [F.when(F.col("recommended"), 0).otherwise(1), F.col("price"), F.col("offer_id")],
+        ok, ["msg_id"],
+        [F.when(F.col("recommended"), 0).otherwise(1), F.col("price").isNull(), F.col("price"), F.col("offer_id"), F.col("demand_id")],
         ["order_id", "demand_id", "offer_id", "sku_id", "supplier_id", "qty", "price", "recommended"],
     )
 
@@ -98,7 +96,7 @@ def manual_order_rejections(requests: DataFrame, snapshots: DataFrame) -> DataFr
         F.bool_or(fits["pack_ok"]).alias("any_pack"),
         F.max("offer_stock").alias("max_stock"),
         F.min("min_qty").alias("min_min"),
-        F.min("pack").alias("min_pack"),
+        F.min(F.when(F.col("pack") > 0, F.col("pack"))).alias("min_pack"),
     )
     picked = manual_order_pick(requests, snapshots).select("msg_id")
     failed = requests.select("msg_id").join(picked, "msg_id", "left_anti").join(facts, "msg_id", "left")

@@ -17,6 +17,8 @@ TABLE_NAMES = (
     "lots",
     "matrices",
     "inbox",
+    "snapshots",
+    "placed_lines",
 )
 
 

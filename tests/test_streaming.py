@@ -111,7 +111,7 @@ def _snapshots(spark, t):
     rows = demand.select("demand_id", "price_list_id", "drug_id", "form_id").join(
         offers, ["price_list_id", "drug_id", "form_id"]
     )
-    elem = F.struct("price", "offer_id", "sku_id", "drug_id", "form_id", "supplier_id", "offer_stock", "min_qty", "pack")
+    elem = F.struct("price", "offer_id", F.col("demand_id").alias("offer_demand_id"), "sku_id", "drug_id", "form_id", "supplier_id", "offer_stock", "min_qty", "pack")
     return rows.groupBy("demand_id").agg(F.array_sort(F.collect_list(elem)).alias("offers")).withColumn(
         "recommended",
         F.array().cast("array<struct<drug_id:bigint,form_id:bigint,supplier_id:bigint>>"),
