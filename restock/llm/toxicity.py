@@ -11,6 +11,7 @@ the number of windows beyond each threshold into a probability.
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,12 +35,21 @@ GAINS = (2, 3, 4)
 # Packed size of a window that the toxic dictionary holds whole.
 WHOLE = 15
 CACHED_WINDOWS = 1_000_000
+SYMBOLS = string.punctuation.encode()
 _caches: dict[int, dict[bytes, int]] = {}
 
 
 def windows(text: bytes) -> list[bytes]:
-    """The words of a text in lower case, without closing punctuation."""
-    return [w.strip(b".,!?") for w in text.lower().split()]
+    """The words of a text in lower case, without the symbols around them.
+
+    Where one or two letters would be left, only punctuation goes: the symbols
+    may stand for the rest of a word.
+    """
+    found = []
+    for word in text.lower().split():
+        bare = word.strip(SYMBOLS)
+        found.append(bare if len(bare) > 2 else word.strip(b".,!?"))
+    return found
 
 
 @dataclass

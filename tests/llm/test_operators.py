@@ -146,6 +146,18 @@ def test_classifiers_tell_held_out_texts_apart(spark, docs, module):
     assert all(0 <= r.score <= 1 for r in module.scored(docs, model).collect())
 
 
+def test_toxic_words_count_with_symbols_around_them(spark):
+    rng = random.Random(6)
+    marked = [f"{sentence(rng, 30)} nasty vile {sentence(rng, 30)} nasty" for _ in range(100)]
+    plain = [sentence(rng, 60) for _ in range(110)]
+    model = toxicity.train([t.encode() for t in marked + plain[:100]], np.array([1.0] * 100 + [0.0] * 100))
+    # Symbols are put around words for the test.
+    hidden = [f"{sentence(rng, 30)} nasty### **vile$$ {sentence(rng, 30)} (nasty)~" for _ in range(10)]
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.scored(frame(spark, list(enumerate(hidden + plain[100:]))), model).collect()}
+    assert got == {i: i < 10 for i in range(20)}
+    assert toxicity.windows(b"F***! $$$ a.") == [b"f***", b"$$$", b"a"]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert mixing.queued(none, mixing.rotating_weights(none)).count() == 0
