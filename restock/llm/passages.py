@@ -1,12 +1,10 @@
-"""Passages that an earlier document has too, found by radix passes over suffixes.
+"""Passages that an earlier document has too, found by hashes of anchors.
 
 Any window of 50 bytes holds one 20-byte string that ranks lowest among those
-in it.  Suffixes are looked at only where such a string, an anchor, begins:
-windows around an anchor that no other document has can't repeat.  Passes go
-from the most significant digit down, and each looks only at what the one
-before left equal: first the anchor, then all text that the anchor's windows
-cover, and last each single window, where the surrounding texts differ.  No
-pass reads beyond the window's length.
+in it, its anchor.  Windows around an anchor that no other document has can't
+repeat.  Three passes compare hashes, and each looks only at what the one
+before left open: first the anchor, then all text that the anchor's windows
+cover, and last each single window, where the surrounding texts differ.
 """
 
 from __future__ import annotations
