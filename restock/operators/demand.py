@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions import first_by, not_true, round_half_up_int
+from restock.functions import first_by, is_true, not_true, round_half_up_int
 from restock.operators.groups import product_heads
 from restock.options import RunOptions
 
@@ -25,24 +25,29 @@ def demand_select(
     ``runs`` holds each branch's current run.  ``need`` is the sales need,
     or the matrix need when that is null or 0.  A row is served when its need
     is positive or its product belongs to an enabled group of the branch's
-    owner, unless the branch has delisted the product.  ``cover_cap`` is
+    owner (where ``branches`` pools substitutes), unless the branch has
+    delisted the product; a reorder keeps delisted products.  ``cover_cap`` is
     ``cover_days`` of sales, rounded half up.  Exact repeated rows count once;
-    a product repeated under another id is kept.
+    a product repeated under another id is kept.  The earlier supplier stays
+    only where a reorder has to keep it.
     """
     # Narrow to the current runs first: repeated rows are exact copies of one run's row.
-    rows = demand.join(runs.select("run_id", "branch_id", "price_list_id"), "run_id").dropDuplicates(["demand_id"])
-    rows = rows.join(owners.select("branch_id", "customer_id", "owner_id"), "branch_id", "left")
+    rows = demand.join(runs.select("run_id", "branch_id", "price_list_id"), "run_id").dropDuplicates(["branch_id", "demand_id"])
+    rows = rows.join(owners.select("branch_id", "customer_id", "owner_id"), "branch_id", "left").join(
+        branches.select("branch_id", "use_substitutes", "keep_supplier"), "branch_id", "left"
+    )
     need = F.coalesce(F.when(F.col("sales_need") != 0, F.col("sales_need")), F.col("matrix_need"))
     grouped = groups.select("owner_id", "drug_id", "form_id").distinct().withColumn("in_group", F.lit(True))
     rows = rows.withColumn("need", need).join(grouped, ["owner_id", "drug_id", "form_id"], "left")
+    rows = rows.withColumn("in_group", is_true("in_group") & is_true("use_substitutes"))
     delisted = (
         branches.select("branch_id", F.explode("delisted").alias("d"))
         .where(not_true("d.disabled"))
         .select("branch_id", F.col("d.drug_id").alias("drug_id"), F.col("d.form_id").alias("form_id"))
     )
-    kept = rows.where((F.col("need") > 0) | F.coalesce(F.col("in_group"), F.lit(False))).join(
-        delisted, ["branch_id", "drug_id", "form_id"], "left_anti"
-    )
+    kept = rows.where((F.col("need") > 0) | F.col("in_group"))
+    if not options.is_reorder:
+        kept = kept.join(delisted, ["branch_id", "drug_id", "form_id"], "left_anti")
     cover = round_half_up_int(F.col("daily_sales") * options.cover_days)
     return kept.select(
         "demand_id",
@@ -60,8 +65,8 @@ def demand_select(
         "idle_days",
         "excess",
         "efficiency",
-        "supplier_id",
-        F.coalesce(F.col("in_group"), F.lit(False)).alias("in_group"),
+        F.when(F.col("keep_supplier"), F.col("supplier_id")).alias("supplier_id"),
+        "in_group",
     )
 
 
@@ -74,18 +79,18 @@ def demand_inherit(selected: DataFrame, groups: DataFrame) -> DataFrame:
     """
     heads = product_heads(groups)
     rows = selected.join(heads, ["owner_id", "drug_id", "form_id"], "left")
-    rows = rows.withColumn("head_drug_id", F.coalesce("head_drug_id", "drug_id")).withColumn(
-        "head_form_id", F.coalesce("head_form_id", "form_id")
+    rows = rows.withColumn("head_drug_id", F.coalesce(F.when(F.col("in_group"), F.col("head_drug_id")), "drug_id")).withColumn(
+        "head_form_id", F.coalesce(F.when(F.col("in_group"), F.col("head_form_id")), "form_id")
     )
     figures = ["need", "cover_cap", "stock", "in_transit", "idle_days"]
-    head_rows = first_by(selected, ["run_id", "drug_id", "form_id"], [F.col("demand_id")], figures)
+    head_rows = first_by(selected, ["branch_id", "drug_id", "form_id"], [F.col("demand_id")], figures)
     head_rows = head_rows.select(
-        "run_id",
+        "branch_id",
         F.col("drug_id").alias("head_drug_id"),
         F.col("form_id").alias("head_form_id"),
         *[F.col(f).alias(f"h_{f}") for f in figures],
     )
-    rows = rows.join(head_rows, ["run_id", "head_drug_id", "head_form_id"], "left")
+    rows = rows.join(head_rows, ["branch_id", "head_drug_id", "head_form_id"], "left")
     is_head = (F.col("drug_id") == F.col("head_drug_id")) & (F.col("form_id") == F.col("head_form_id"))
     out = rows.withColumn("is_head", is_head)
     for f in figures:

@@ -19,6 +19,12 @@ def set_flags(mandatory: DataFrame, skus_of_matrices: DataFrame, programme_a: Da
     )
 
 
+def sku_rules(skus_of_matrices: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per (branch, SKU) with any rule: its matrix settings and its mandatory sets."""
+    m = skus_of_matrices.select("branch_id", "sku_id", "matrix_id", "target_stock", "order_floor", "excluded")
+    return m.join(flags, ["branch_id", "sku_id"], "full_outer")
+
+
 def target_met(target: Column) -> Column:
     """Whether a row's stock reaches a set's target and its need before uplift is below it."""
     return (F.col("stock") + F.col("in_transit") >= target) & (F.col("need_before") < target)

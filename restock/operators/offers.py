@@ -38,6 +38,36 @@ def offer_pool(offers: DataFrame, runs: DataFrame, universe: DataFrame, skus_of_
     return pool.withColumn("excluded", F.coalesce("excluded", F.lit(False)))
 
 
+def branch_offers(
+    inherited: DataFrame,
+    offers: DataFrame,
+    active_skus: DataFrame,
+    weights: DataFrame,
+    branches: DataFrame,
+    sku_rules: DataFrame,
+    maker_weights: DataFrame,
+    parties: DataFrame,
+) -> DataFrame:
+    """What each branch can buy: offers of its demanded products from its own suppliers, with all that a pick needs to know.
+
+    Demanded products meet the price list on list and product together, so a
+    list that many branches share spreads over its products.  Each offer gets
+    its group, whether the owner blocks it, the weights of supplier and maker,
+    and its SKU's matrix settings and mandatory sets.
+    """
+    wanted = inherited.select(
+        "branch_id", "owner_id", "price_list_id", "drug_id", "form_id", "head_drug_id", "head_form_id"
+    ).distinct()
+    pool = wanted.join(offers, ["price_list_id", "drug_id", "form_id"]).join(active_skus.select("sku_id"), "sku_id", "left_semi")
+    pool = pool.join(weights.select("branch_id", "supplier_id", F.col("weight").alias("supplier_weight")), ["branch_id", "supplier_id"])
+    pool = mark_blocked(pool, parties).join(branches.select("branch_id", "use_blocks"), "branch_id")
+    pool = pool.withColumn("blocked", F.col("blocked") & F.col("use_blocks")).join(
+        maker_weights.select("owner_id", "sku_id", F.col("weight").alias("maker_weight")), ["owner_id", "sku_id"], "left"
+    )
+    pool = pool.join(sku_rules, ["branch_id", "sku_id"], "left").withColumn("excluded", F.coalesce("excluded", F.lit(False)))
+    return pool.drop("owner_id", "price_list_id", "maker_id", "supplier_name", "loaded_at", "unusable_reason", "usable", "use_blocks")
+
+
 def block_rules(parties: DataFrame) -> DataFrame:
     """Owners' block rules: ``owner_id, rule_id, sku_id, maker_id, disabled, exceptions``."""
     return parties.where(F.col("kind") == "owner").select(
@@ -77,10 +107,8 @@ def mark_blocked(rows: DataFrame, parties: DataFrame) -> DataFrame:
 def offer_blocks(offers: DataFrame, parties: DataFrame) -> DataFrame:
     """Block status of every usable offer for every owner.
 
-    Each offer is paired with each owner.  The owner side is the companies
-    table, which does not grow with branches or offers; it is counted and
-    broadcast when within the pairing limit, so the pairing is a map-side
-    join over the offers' partitions.
+    Each offer is paired with each owner.  Owners come from the companies
+    table, which does not grow with branches or offers.
     """
     owners = parties.where(F.col("kind") == "owner").select(F.col("party_id").alias("owner_id"))
     pairs = offers.select("offer_id", "sku_id", "maker_id", "supplier_id").crossJoin(owners)

@@ -7,69 +7,52 @@ from pyspark.sql import functions as F
 
 from restock.functions import first_by, is_true, months_left, neg, neg_date
 from restock.operators.demand import KEY
-from restock.operators.offers import mark_blocked
-from restock.options import MODE_SAME_SUPPLIER, RunOptions
+from restock.operators.gate import passes
+from restock.options import RunOptions
 
 
 def candidates(
     rows: DataFrame,
     pool: DataFrame,
-    weights: DataFrame,
     profile: DataFrame,
-    maker_weights: DataFrame,
-    parties: DataFrame,
-    options: RunOptions,
+    limits: DataFrame,
     ordered: DataFrame | None = None,
     recommendations: DataFrame | None = None,
 ) -> DataFrame:
     """Unblocked offers of each incomplete demand row's own product from the branch's suppliers.
 
     ``rows`` are demand rows with ``need`` (the member's), ``group_need`` and
-    ``complete``.  A branch without a profile gets none, and mark-downs are
-    dropped where the profile excludes them.  Adds the ordering keys: exact
-    fit, then weighted price, expiry descending, stock descending, offer id.
-
-    Everything known per demand row (the profile's switches and shelf-life
-    limit ``limit_months``, the quantity ``ordered`` on transfer lines, the
-    recommended suppliers ``rec_suppliers``) is joined to the demand rows
-    before they meet the pool.  The product-keyed joins then share one
-    partitioning with the pool join, and the much wider candidate rows are
-    never shuffled by branch alone, which a busy branch would skew.
+    ``complete``; ``pool`` is the result of ``branch_offers``.  A branch without
+    a profile gets none, and mark-downs are dropped where the profile excludes
+    them.  Adds the ordering keys: exact fit, then weighted price, expiry
+    descending, stock descending, offer id.
+
+    Everything known per demand row (the profile's switches, the shelf-life
+    limit, the quantity ``ordered`` on transfer lines, the recommended
+    suppliers ``rec_suppliers``) is joined to the demand rows before they meet
+    the pool.  The product-keyed joins then share one partitioning with the
+    pool join, and the much wider candidate rows are never shuffled by branch
+    alone, which a busy branch would skew.
     """
     open_rows = rows.where(~F.col("complete")).select(
-        "demand_id", "branch_id", "owner_id", "drug_id", "form_id", "head_drug_id", "head_form_id", "need",
-        "group_need", "cover_cap", "stock", "in_transit", "efficiency", F.col("supplier_id").alias("earlier_supplier_id"),
-        "uplifted",
+        "demand_id", "branch_id", "drug_id", "form_id", "need", "group_need", "need_before", "idle_days", "cover_cap",
+        "stock", "in_transit", "efficiency", F.col("supplier_id").alias("earlier_supplier_id"), "uplifted",
     )
     product = ["branch_id", "drug_id", "form_id"]
-    prof = profile.where(F.col("profile_id").isNotNull()).select(
-        "branch_id", "exclude_discounted",
-        F.coalesce("shelf_months", F.lit(options.default_shelf_months)).cast("int").alias("limit_months"),
+    prof = profile.where(F.col("profile_id").isNotNull()).select("branch_id", "exclude_discounted", "max_idle_days").join(
+        limits.select("branch_id", F.col("shelf_months").alias("limit_months")), "branch_id"
     )
     open_rows = open_rows.join(prof, "branch_id")
     if ordered is not None:
         open_rows = open_rows.join(ordered.select(*product, "ordered"), product, "left")
     if recommendations is not None:
         open_rows = open_rows.join(recommended_sets(recommendations), product, "left")
-    cand = open_rows.join(
-        pool.select(
-            "branch_id", "drug_id", "form_id", "offer_id", "sku_id", "maker_id", "supplier_id", "price",
-            "maker_price", "offer_stock", "min_qty", "pack", "expiry", "discounted", "matrix_id", "target_stock",
-            "order_floor", "excluded",
-        ),
-        product,
-    )
-    cand = cand.join(weights.select("branch_id", "supplier_id", F.col("weight").alias("supplier_weight")), ["branch_id", "supplier_id"])
+    cand = open_rows.join(pool.where(~F.col("blocked")), product)
     cand = cand.where(~(is_true("exclude_discounted") & is_true("discounted")))
-    if options.use_blocks:
-        cand = mark_blocked(cand, parties).where(~F.col("blocked"))
-    cand = cand.join(maker_weights.select("owner_id", "sku_id", F.col("weight").alias("maker_weight")), ["owner_id", "sku_id"], "left")
-    supplier_w = F.col("supplier_weight") if options.use_supplier_weights else F.lit(1)
-    weighted = F.col("price") * F.coalesce(supplier_w, F.lit(1)) * F.coalesce(F.col("maker_weight"), F.lit(1))
+    weighted = F.col("price") * F.coalesce("supplier_weight", F.lit(1)) * F.coalesce("maker_weight", F.lit(1))
     fit = (F.col("group_need") >= F.col("min_qty")) & (F.col("need") % F.col("pack") == 0)
     out = cand.withColumn("weighted_price", weighted).withColumn("exact_fit", F.coalesce(fit, F.lit(False)))
-    # Later stages read neither the join keys of blocks and weights nor the filters' inputs.
-    return out.drop("owner_id", "maker_id", "discounted", "exclude_discounted", "supplier_weight", "maker_weight", "blocked")
+    return out.drop("discounted", "exclude_discounted", "supplier_weight", "maker_weight", "blocked")
 
 
 def recommended_sets(recommendations: DataFrame) -> DataFrame:
@@ -134,8 +117,10 @@ def size_offers(cands: DataFrame, matrix_suppliers: DataFrame, options: RunOptio
 
     ``cands`` carry ``ordered``, the quantity of the product already on lines
     (transfers; none when absent).  ``H`` is the cover cap less that
-    quantity.  Matrix SKUs need an allowed supplier and a stock gap that is a
-    whole number of packs.
+    quantity.  An offer of idle stock that no unmet mandatory target asks for
+    is never bought (see the dead-stock gate).  Matrix SKUs need an allowed
+    supplier and a stock gap that is a whole number of packs.  A row that keeps
+    its earlier supplier takes only that supplier's offers.
     """
     # Sizing arithmetic runs in 64 bits so that a huge need plus a pack cannot overflow.
     c = cands.withColumn("n", F.col("group_need").cast("bigint"))
@@ -146,11 +131,11 @@ def size_offers(cands: DataFrame, matrix_suppliers: DataFrame, options: RunOptio
     for k, v in a.items():
         c = c.withColumn(k, v)
     up, down, lift = F.col("up"), F.col("down"), F.col("lift")
-    base = ~F.col("excluded") & (r > 0)
-    if options.use_shelf_life:
-        base = base & (months_left(F.col("expiry"), options.as_of_date) >= F.col("limit_months"))
-    if options.mode == MODE_SAME_SUPPLIER:
-        base = base & (F.col("earlier_supplier_id").isNull() | (F.col("earlier_supplier_id") == F.col("supplier_id")))
+    fresh = F.col("limit_months").isNull() | (months_left(F.col("expiry"), options.as_of_date) >= F.col("limit_months"))
+    same = F.col("earlier_supplier_id").isNull() | (F.col("earlier_supplier_id") == F.col("supplier_id"))
+    base = ~F.col("excluded") & (r > 0) & fresh & same
+    if options.use_dead_stock:
+        base = base & passes()
     c = c.join(matrix_supplier_sets(matrix_suppliers), ["branch_id", "matrix_id"], "left").withColumn(
         "listed", F.array_contains("listed_suppliers", F.col("supplier_id"))
     )

@@ -61,14 +61,15 @@ def supplier_weights(branches: DataFrame, parties: DataFrame) -> DataFrame:
     """Selected suppliers of each branch with the price weight.
 
     The weight is the coefficient rounded half away from zero to a whole number
-    (so 1.4 acts as 1), or 1 when unset.  A pair linked twice keeps its lowest
-    weight.
+    (so 1.4 acts as 1), or 1 when unset or where ``branches`` leaves weights
+    out.  A pair linked twice keeps its lowest weight.
     """
     suppliers = parties.where(F.col("kind") == "supplier").select(F.col("party_id").alias("supplier_id"))
-    links = branches.select("branch_id", F.explode("supplier_links").alias("l")).select(
-        "branch_id", "l.supplier_id", "l.coefficient", "l.selected"
+    links = branches.select("branch_id", "use_supplier_weights", F.explode("supplier_links").alias("l")).select(
+        "branch_id", "use_supplier_weights", "l.supplier_id", "l.coefficient", "l.selected"
     )
-    weight = F.coalesce(F.round("coefficient", 0), F.lit(1)).cast("decimal(18,0)")
+    own = F.when(F.col("use_supplier_weights"), F.round("coefficient", 0))
+    weight = F.coalesce(own, F.lit(1)).cast("decimal(18,0)")
     return (
         links.where(F.col("selected"))
         .join(suppliers, "supplier_id", "left_semi")
@@ -78,22 +79,31 @@ def supplier_weights(branches: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def shelf_life_limits(branches: DataFrame, profile: DataFrame, options: RunOptions) -> DataFrame:
-    """Months of shelf life required on purchases and days required on received lots."""
-    return branches.select("branch_id", "shelf_days").join(profile.select("branch_id", "shelf_months"), "branch_id", "left").select(
-        "branch_id",
-        F.coalesce("shelf_months", F.lit(options.default_shelf_months)).cast("int").alias("shelf_months"),
-        F.coalesce("shelf_days", F.lit(options.default_shelf_days)).cast("int").alias("shelf_days"),
-    )
-
-
-def branch_budget(branches: DataFrame, profile: DataFrame, options: RunOptions) -> DataFrame:
+    """Months of shelf life required on purchases and days required on transferred lots; null where ``branches`` leaves limits out."""
+    limited = F.col("use_shelf_life")
+    months = F.coalesce("shelf_months", F.lit(options.default_shelf_months)).cast("int")
+    days = F.coalesce("shelf_days", F.lit(options.default_shelf_days)).cast("int")
+    return branches.select("branch_id", "use_shelf_life", "shelf_days").join(
+        profile.select("branch_id", "shelf_months"), "branch_id", "left"
+    ).select("branch_id", F.when(limited, months).alias("shelf_months"), F.when(limited, days).alias("shelf_days"))
+
+
+def branch_budget(
+    branches: DataFrame, profile: DataFrame, options: RunOptions, order_days: DataFrame | None = None
+) -> DataFrame:
     """Budget of each branch for the run's day (the larger of two plans; 0 if none).
 
-    ``uses_budget`` needs the profile's ``use_budget`` and a positive budget.
+    A reorder has the budget of the earlier order: ``order_days`` (``branch_id,
+    order_day``) names its day.  ``uses_budget`` needs the profile's
+    ``use_budget`` and a positive budget.
     """
+    plans = branches.select("branch_id", F.explode("budgets").alias("b"))
+    if order_days is None:
+        plans = plans.withColumn("order_day", date_lit(options.as_of_date))
+    else:
+        plans = plans.join(order_days, "branch_id")
     plans = (
-        branches.select("branch_id", F.explode("budgets").alias("b"))
-        .where(F.col("b.plan_date") == date_lit(options.as_of_date))
+        plans.where(F.col("b.plan_date") == F.col("order_day"))
         .groupBy("branch_id")
         .agg(F.max("b.budget").alias("budget"))
     )
@@ -114,7 +124,7 @@ def current_runs(demand_runs: DataFrame, options: RunOptions) -> DataFrame:
     best = runs.groupBy("branch_id").agg(
         F.max(F.struct("created_at", "run_id", "price_list_id")).alias("r")
     )
-    return best.select("branch_id", F.col("r.run_id").alias("run_id"), F.col("r.price_list_id").alias("price_list_id"))
+    return best.select("branch_id", "r.run_id", "r.price_list_id", "r.created_at")
 
 
 __all__ = [

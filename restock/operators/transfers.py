@@ -7,10 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from restock.functions import date_lit, first_by, neg, not_true, ts_lit
+from restock.functions import date_lit, first_by, is_true, neg, not_true, ts_lit
 from restock.operators.demand import KEY
-from restock.operators.gate import apply_gate
-from restock.operators.groups import product_heads
+from restock.operators.gate import passes
 from restock.options import RunOptions
 
 # Lots with less than this quantity are treated as empty.
@@ -49,95 +48,96 @@ def expiring_lots(lots: DataFrame, options: RunOptions, horizon_days: int = 180)
     )
 
 
-def donor_links(branches: DataFrame, demand_runs: DataFrame, options: RunOptions) -> DataFrame:
+def donor_links(branches: DataFrame, donors: DataFrame, demand_runs: DataFrame, options: RunOptions) -> DataFrame:
     """Enabled donors of branches that take transfers, with the donor's newest fresh run.
 
     A run is fresh when created from the start of the previous day up to the
-    clock.
+    clock.  ``donors`` are all stored branches.  ``shelf_days`` is what the
+    donor requires of lots it sends, null where the receiving branch leaves
+    shelf life out.
     """
     links = (
-        branches.where(F.col("receives"))
-        .select("branch_id", F.explode("donor_links").alias("d"))
+        branches.where(F.col("receives") & F.col("use_transfers"))
+        .select("branch_id", "use_shelf_life", F.explode("donor_links").alias("d"))
         .where(not_true("d.disabled"))
-        .select("branch_id", F.col("d.donor_id").alias("donor_id"))
+        .select("branch_id", "use_shelf_life", F.col("d.donor_id").alias("donor_id"))
         .distinct()
     )
     start = dt.datetime.combine(options.as_of_date - dt.timedelta(days=1), dt.time())
     fresh = demand_runs.where((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") <= ts_lit(options.as_of)))
     fresh = fresh.groupBy(F.col("branch_id").alias("donor_id")).agg(F.max("run_id").alias("donor_run_id"))
-    donors = branches.select(F.col("branch_id").alias("donor_id"), F.coalesce("is_warehouse", F.lit(False)).alias("donor_is_warehouse"))
-    return links.join(fresh, "donor_id", "left").join(donors, "donor_id", "left").select(
-        "branch_id", "donor_id", "donor_run_id", F.coalesce("donor_is_warehouse", F.lit(False)).alias("donor_is_warehouse")
+    facts = donors.select(F.col("branch_id").alias("donor_id"), "is_warehouse", F.col("shelf_days").alias("days"))
+    days = F.coalesce("days", F.lit(options.default_shelf_days)).cast("int")
+    return links.join(fresh, "donor_id", "left").join(facts, "donor_id", "left").select(
+        "branch_id", "donor_id", "donor_run_id", is_true("is_warehouse").alias("donor_is_warehouse"),
+        F.when(F.col("use_shelf_life"), days).alias("shelf_days"),
     )
 
 
-def donor_lots(links: DataFrame, demand: DataFrame, lots: DataFrame, skus: DataFrame) -> DataFrame:
+def spare_stock(donors: DataFrame, demand: DataFrame) -> DataFrame:
+    """What a donor can spare of each product: the excess in its fresh run (lowest demand id if several)."""
+    runs = donors.where(F.col("donor_run_id").isNotNull()).select("donor_id", F.col("donor_run_id").alias("run_id"))
+    # Repeated rows are exact copies, so the lowest id needs no de-duplication.
+    rows = demand.where(F.col("excess") > 0).join(runs, "run_id")
+    return first_by(rows, ["donor_id", "drug_id", "form_id"], [F.col("demand_id")], ["excess"])
+
+
+def donor_lots(
+    links: DataFrame, demand: DataFrame, lots: DataFrame, skus: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
     """Lots each recipient may receive from its donors.
 
     A warehouse offers each lot whole (quantity truncated); a shop offers a
     lot only up to its product's excess in the donor's fresh run (lowest
     demand id).  Lots with nothing to give are dropped.  Donor stock is not
-    reserved: recipients may share a lot, so transfers are proposals.
+    reserved: recipients may share a lot, so transfers are proposals.  With
+    ``wanted`` (``branch_id, drug_id, form_id`` and any further columns),
+    recipients meet only the lots of those products.
     """
     held = usable_lots(lots).select(
         F.col("branch_id").alias("donor_id"), "lot_id", "sku_id", F.col("qty").alias("lot_qty"), "expiry"
-    )
-    rows = links.join(held, "donor_id").join(skus.select("sku_id", "drug_id", "form_id"), "sku_id")
-    # Only donors' fresh runs matter; repeated rows are exact copies, so the lowest id needs no de-duplication.
-    fresh = links.select(F.col("donor_run_id").alias("run_id")).where(F.col("run_id").isNotNull()).distinct()
-    excess = first_by(
-        demand.where(F.col("excess") > 0).join(fresh, "run_id", "left_semi"),
-        ["run_id", "drug_id", "form_id"],
-        [F.col("demand_id")],
-        ["excess"],
-    ).withColumnRenamed("run_id", "donor_run_id")
-    rows = rows.join(excess, ["donor_run_id", "drug_id", "form_id"], "left")
+    ).join(skus.select("sku_id", "drug_id", "form_id"), "sku_id")
+    if wanted is None:
+        rows = links.join(held, "donor_id")
+    else:
+        rows = links.join(wanted, "branch_id").join(held, ["donor_id", "drug_id", "form_id"])
+    excess = spare_stock(links.select("donor_id", "donor_run_id").distinct(), demand)
+    rows = rows.join(excess, ["donor_id", "drug_id", "form_id"], "left")
     cap = F.when(F.col("donor_is_warehouse"), F.col("lot_qty").cast("int")).otherwise(F.col("excess"))
-    return rows.withColumn("lot_cap", cap.cast("int")).where(F.col("lot_cap") > 0).select(
-        "branch_id", "donor_id", "lot_id", "sku_id", "drug_id", "form_id", "lot_qty", "lot_cap", "expiry"
-    )
+    return rows.withColumn("lot_cap", cap.cast("int")).where(F.col("lot_cap") > 0).drop("excess", "donor_run_id")
 
 
-def rank_lots(
-    groups: DataFrame,
-    lots: DataFrame,
-    branch_owners: DataFrame,
-    substitute_groups: DataFrame,
-    flags: DataFrame,
-    profile: DataFrame,
-    skus_of_matrices: DataFrame,
-    limits: DataFrame,
-    active_skus: DataFrame,
-    options: RunOptions,
-) -> DataFrame:
+def wanted_products(demand: DataFrame, groups: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each branch's demanded products of incomplete groups, with the group's need and the row's figures for the gate.
+
+    A product demanded twice in a branch has its lowest demand id.
+    """
+    figures = ["demand_id", *KEY[1:], "stock", "in_transit", "need_before", "idle_days"]
+    rows = first_by(demand, ["branch_id", "drug_id", "form_id"], [F.col("demand_id")], figures)
+    open_groups = groups.where(~F.col("complete")).select(*KEY, "group_need")
+    return rows.join(open_groups, KEY).join(profile.select("branch_id", "max_idle_days"), "branch_id", "left")
+
+
+def rank_lots(lots: DataFrame, sku_rules: DataFrame, active_skus: DataFrame, options: RunOptions) -> DataFrame:
     """Eligible donor lots of each incomplete group, ranked from 1.
 
-    ``groups`` carries ``branch_id, head_drug_id, head_form_id, group_demand_id,
-    group_need`` and the head row's figures for the gate.  A lot is eligible
-    when its SKU is active, passes the dead-stock gate, is not excluded by a
-    matrix and has at least the branch's required days left.  Order: expiry
-    ascending, capacity descending, quantity descending, lot id.
+    ``lots`` are the donor lots of ``wanted_products``.  A lot is eligible when
+    its SKU is active, passes the dead-stock gate for the branch's row of its
+    product, is not excluded by a matrix and has at least the days left that
+    its donor requires.  Order: expiry ascending, capacity descending, quantity
+    descending, lot id.
     """
-    heads = product_heads(substitute_groups)
-    cand = lots.join(active_skus.select("sku_id"), "sku_id", "left_semi").join(
-        branch_owners.select("branch_id", "owner_id"), "branch_id"
-    )
-    cand = cand.join(heads, ["owner_id", "drug_id", "form_id"], "left").select(
-        *[c for c in lots.columns],
-        F.coalesce("head_drug_id", "drug_id").alias("head_drug_id"),
-        F.coalesce("head_form_id", "form_id").alias("head_form_id"),
-    )
-    cand = cand.join(groups, KEY)
-    cand = apply_gate(cand, flags, profile).where(F.col("passes"))
-    excl = skus_of_matrices.where(F.col("excluded")).select("branch_id", "sku_id")
-    cand = cand.join(excl, ["branch_id", "sku_id"], "left_anti").join(limits.select("branch_id", "shelf_days"), "branch_id")
+    cand = lots.join(active_skus.select("sku_id"), "sku_id", "left_semi").join(sku_rules, ["branch_id", "sku_id"], "left")
     days_left = F.datediff("expiry", date_lit(options.as_of_date))
-    if options.use_shelf_life:
-        cand = cand.where(days_left >= F.col("shelf_days"))
+    fresh = F.col("shelf_days").isNull() | F.coalesce(days_left >= F.col("shelf_days"), F.lit(False))
+    cand = cand.where(passes() & ~is_true("excluded") & fresh)
     w = Window.partitionBy(*KEY).orderBy(
         F.col("expiry").asc(), F.col("lot_cap").desc(), F.col("lot_qty").desc(), F.col("lot_id").asc()
     )
-    return cand.withColumn("rank", F.row_number().over(w))
+    return cand.select(
+        *KEY, "demand_id", "donor_id", "lot_id", "sku_id", "drug_id", "form_id", "lot_qty", "lot_cap", "group_need",
+        F.row_number().over(w).alias("rank"),
+    )
 
 
 def single_lot(ranked: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def single_lot(ranked: DataFrame) -> DataFrame:
     Chosen by a ``min`` aggregate, so partial minima combine before the shuffle.
     """
     covering = ranked.where((F.col("group_need") > 0) & (F.col("lot_cap") >= F.col("group_need")))
-    best = first_by(covering, KEY, [F.col("rank")], ["lot_id", "donor_id", "sku_id", "drug_id", "form_id", "group_need"])
+    best = first_by(covering, KEY, [F.col("rank")], ["demand_id", "lot_id", "donor_id", "sku_id", "drug_id", "form_id", "group_need"])
     return best.withColumn("qty", F.col("group_need").cast("int")).drop("group_need")
 
 
@@ -163,7 +163,7 @@ def multi_lot(ranked: DataFrame, single: DataFrame, max_lots: int = 10) -> DataF
     left = F.col("group_need") - (F.col("running") - F.col("lot_cap"))
     qty = F.least(F.col("lot_cap"), left)
     return rest.withColumn("qty", qty.cast("int")).where(F.col("qty") > 0).select(
-        *KEY, "lot_id", "donor_id", "sku_id", "drug_id", "form_id", "qty"
+        *KEY, "demand_id", "lot_id", "donor_id", "sku_id", "drug_id", "form_id", "qty"
     )
 
 

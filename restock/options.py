@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-# Clock of the bundled example tables; production runs pass their own.
-EXAMPLE_AS_OF = dt.datetime(2024, 1, 15, 12, 0, 0)
-
 MODE_NEW = "new"
 MODE_SAME_SUPPLIER = "same_supplier"
 MODE_LOWEST_PRICE = "lowest_price"
 
+# Rules that an order can leave out, each switched by ``use_<rule>``.
+RULES = ("blocks", "substitutes", "supplier_weights", "transfers", "shelf_life", "matrices", "programmes")
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -23,7 +23,7 @@ class RunOptions:
     lowest weighted price.
     """
 
-    as_of: dt.datetime = EXAMPLE_AS_OF
+    as_of: dt.datetime
     mode: str = MODE_NEW
     use_blocks: bool = True
     use_substitutes: bool = True
@@ -33,6 +33,7 @@ class RunOptions:
     use_matrices: bool = True
     use_programmes: bool = True
     use_budget: bool = True
+    use_dead_stock: bool = True
     cover_days: int = 20
     max_transfer_lots: int = 10
     default_shelf_months: int = 6

@@ -13,34 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.operators import demand as dem
+from restock.operators import gate
 from restock.operators import groups as grp
 from restock.operators import matrices as mat
 from restock.operators import offers as off
 from restock.operators import programmes as prog
+from restock.operators import requests as req
 from restock.operators import settings as st
-from restock.options import RunOptions
+from restock.options import MODE_SAME_SUPPLIER, RULES, RunOptions
 from restock.sources.inbox import parse_inbox
 from restock.sources.price_list import load_price_list, load_price_lists, usable_offers
 from restock.session import cut_lineage
 from restock.sources.tables import Tables
 
 
-def _empty(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
-
-
 class Context:
-    """Stages of one run over ``tables`` with ``options``."""
+    """Stages of one run over ``tables`` with ``options``.
 
-    def __init__(self, tables: Tables, options: RunOptions | None = None, materialize: bool = False):
+    With ``requests``, the run places every requested order at once: each
+    request's branches are branches of their own (see ``operators.requests``),
+    and their switches replace those of ``options``.
+    """
+
+    def __init__(self, tables: Tables, options: RunOptions, materialize: bool = False, requests: req.Requests | None = None):
         self.tables = tables
-        self.options = options or RunOptions()
+        self.options = options
         self.materialize = materialize
+        self.requests = requests
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, folder: str, options: RunOptions | None = None, materialize: bool = False
-    ) -> "Context":
+    def open(cls, spark: SparkSession, folder: str, options: RunOptions, materialize: bool = False) -> "Context":
         return cls(Tables(spark, folder), options, materialize)
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -73,6 +75,16 @@ class Context:
     def active_skus(self) -> DataFrame:
         return self.tables.skus.where(F.col("active"))
 
+    @cached_property
+    def branches(self) -> DataFrame:
+        """Branches to order for, with the switch ``use_<rule>`` of each rule and ``home_id``, the stored branch."""
+        stored = self.tables.branches
+        if self.requests:
+            return req.requested_branches(stored, self.requests.places)
+        switches = {f"use_{rule}": F.lit(getattr(self.options, f"use_{rule}")) for rule in RULES}
+        keep = F.lit(self.options.mode == MODE_SAME_SUPPLIER)
+        return stored.withColumns({**switches, "keep_supplier": keep, "home_id": F.col("branch_id")})
+
     # Settings ------------------------------------------------------------
     @cached_property
     def owners(self) -> DataFrame:
@@ -80,48 +92,57 @@ class Context:
 
     @cached_property
     def branch_owners(self) -> DataFrame:
-        return st.branch_owners(self.tables.branches, self.tables.parties)
+        return st.branch_owners(self.branches, self.tables.parties)
 
     @cached_property
     def profile(self) -> DataFrame:
-        return st.branch_profile(self.tables.branches, self.tables.parties)
+        return st.branch_profile(self.branches, self.tables.parties)
 
     @cached_property
     def supplier_weights(self) -> DataFrame:
-        return st.supplier_weights(self.tables.branches, self.tables.parties)
+        if self.requests and self.requests.suppliers is not None:
+            return self.requests.suppliers
+        return st.supplier_weights(self.branches, self.tables.parties)
 
     @cached_property
     def shelf_limits(self) -> DataFrame:
-        return st.shelf_life_limits(self.tables.branches, self.profile, self.options)
+        return st.shelf_life_limits(self.branches, self.profile, self.options)
 
     @cached_property
     def budget(self) -> DataFrame:
-        return st.branch_budget(self.tables.branches, self.profile, self.options)
+        if self.requests and self.requests.limits is not None:
+            return self.requests.limits
+        days = None
+        if self.options.is_reorder:
+            days = self.runs.select("branch_id", F.to_date("created_at").alias("order_day"))
+        return st.branch_budget(self.branches, self.profile, self.options, days)
 
     @cached_property
     def runs(self) -> DataFrame:
+        if self.requests:
+            return self.requests.places.select(
+                F.struct("request_id", F.col("home_id").alias("branch_id")).alias("branch_id"), "run_id", "price_list_id"
+            )
         return st.current_runs(self.tables.demand_runs, self.options)
 
     @cached_property
     def groups(self) -> DataFrame:
-        g = grp.substitute_groups(self.tables.substitutes)
-        return g if self.options.use_substitutes else _empty(g)
-
-    @cached_property
-    def all_groups(self) -> DataFrame:
-        """Groups regardless of pooling; maker weights use them either way."""
+        """Every owner's groups; maker weights use them even where a branch doesn't pool substitutes."""
         return grp.substitute_groups(self.tables.substitutes)
 
     @cached_property
     def maker_weights(self) -> DataFrame:
-        return self._cut(grp.maker_weights(self.tables.maker_priorities, self.all_groups, self.tables.skus))
+        return self._cut(grp.maker_weights(self.tables.maker_priorities, self.groups, self.tables.skus))
 
     # Demand --------------------------------------------------------------
     @cached_property
     def selected(self) -> DataFrame:
-        return dem.demand_select(
-            self.tables.demand, self.runs, self.branch_owners, self.tables.branches, self.groups, self.options
+        rows = dem.demand_select(
+            self.tables.demand, self.runs, self.branch_owners, self.branches, self.groups, self.options
         )
+        if self.requests:
+            rows = rows.withColumn("demand_id", F.struct(F.col("branch_id.request_id").alias("request_id"), "demand_id"))
+        return rows
 
     @cached_property
     def inherited(self) -> DataFrame:
@@ -134,8 +155,9 @@ class Context:
     # Matrices ------------------------------------------------------------
     @cached_property
     def matrix_active(self) -> DataFrame:
-        a = mat.matrix_active(self.tables.matrices, self.tables.branches, self.options)
-        return a if self.options.use_matrices else _empty(a)
+        active = mat.matrix_active(self.tables.matrices, self.tables.branches, self.options)
+        users = self.branches.where("use_matrices").select("home_id", "branch_id")
+        return active.withColumnRenamed("branch_id", "home_id").join(users, "home_id").drop("home_id")
 
     @cached_property
     def matrix_items(self) -> DataFrame:
@@ -156,8 +178,8 @@ class Context:
     # Programmes ----------------------------------------------------------
     @cached_property
     def programme_a_items(self) -> DataFrame:
-        items = prog.programme_a_items(self.tables.campaigns, self.tables.branches, self.tables.skus, self.options)
-        return items if self.options.use_programmes else _empty(items)
+        users = self.branches.where("use_programmes")
+        return prog.programme_a_items(self.tables.campaigns, users, self.tables.skus, self.options)
 
     @cached_property
     def programme_a_products(self) -> DataFrame:
@@ -166,13 +188,13 @@ class Context:
     @cached_property
     def programme_a_suppliers(self) -> DataFrame:
         return prog.programme_a_suppliers(
-            self.programme_a_items, self.tables.campaigns, self.tables.branches, self.tables.parties
+            self.programme_a_items, self.tables.campaigns, self.branches, self.tables.parties
         )
 
     @cached_property
     def programme_b_items(self) -> DataFrame:
-        items = prog.programme_b_items(self.tables.campaigns, self.tables.branches, self.tables.skus, self.options)
-        return items if self.options.use_programmes else _empty(items)
+        users = self.branches.where("use_programmes")
+        return prog.programme_b_items(self.tables.campaigns, users, self.tables.skus, self.options)
 
     @cached_property
     def programme_b_products(self) -> DataFrame:
@@ -181,13 +203,24 @@ class Context:
     @cached_property
     def programme_b_suppliers(self) -> DataFrame:
         return prog.programme_b_suppliers(
-            self.programme_b_items, self.tables.campaigns, self.tables.branches, self.tables.parties, self.options
+            self.programme_b_items, self.tables.campaigns, self.branches, self.tables.parties, self.options
         )
 
     @cached_property
     def mandatory(self) -> DataFrame:
         return self._cut(mat.mandatory_sets(self.matrix_skus, self.programme_a_products, self.programme_b_products))
 
+    @cached_property
+    def set_flags(self) -> DataFrame:
+        """Each SKU's mandatory sets in a branch, with each set's own target."""
+        return self._cut(
+            gate.set_flags(self.mandatory, self.matrix_skus, self.programme_a_products, self.programme_b_products)
+        )
+
+    @cached_property
+    def sku_rules(self) -> DataFrame:
+        return gate.sku_rules(self.matrix_skus, self.set_flags)
+
     @cached_property
     def recommendations(self) -> DataFrame:
         return self._cut(
@@ -203,14 +236,16 @@ class Context:
 
     @cached_property
     def whole_pool(self) -> DataFrame:
-        """Every offer of each branch's price list, also from suppliers that it doesn't use."""
+        """Every offer of each branch's price list for products that any branch demands, also from suppliers it doesn't use."""
         return off.offer_pool(self.run_offers, self.runs, self.universe, self.matrix_skus)
 
     @cached_property
     def pool(self) -> DataFrame:
-        """Offers that a branch can buy: those of its own suppliers."""
-        suppliers = self.supplier_weights.select("branch_id", "supplier_id")
-        return self._cut(self.whole_pool.join(suppliers, ["branch_id", "supplier_id"], "left_semi"))
+        """Offers that a branch can buy: of its demanded products, from its own suppliers."""
+        return self._cut(off.branch_offers(
+            self.inherited, self.run_offers, self.active_skus, self.supplier_weights, self.branches, self.sku_rules,
+            self.maker_weights, self.tables.parties,
+        ))
 
     # Uplift --------------------------------------------------------------
     @cached_property

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions import first_by
@@ -19,6 +19,7 @@ from restock.operators import budget as bud
 from restock.operators import explain as exp
 from restock.operators import gate
 from restock.operators import purchasing as pur
+from restock.operators import requests as req
 from restock.operators import transfers as tr
 from restock.operators.demand import KEY
 from restock.plans.context import Context
@@ -30,6 +31,12 @@ LINE_COLUMNS = (
 )
 
 
+def _line_key(demand_id: str, source_id: str) -> Column:
+    """Names a line: a branch's demand row takes a lot or an offer at most once."""
+    kind = {"lot_id": "T", "offer_id": "P"}[source_id]
+    return F.concat(F.lit(kind), F.col(demand_id).cast("string"), F.lit("-"), F.col(source_id).cast("string"))
+
+
 class OrderRun:
     """One automatic order (or reorder) over a :class:`Context`."""
 
@@ -43,15 +50,10 @@ class OrderRun:
         return cut_lineage(df) if self._checkpoint else df
 
     # Shared inputs -------------------------------------------------------
-    @cached_property
-    def flags(self) -> DataFrame:
-        c = self.ctx
-        return self._cut(gate.set_flags(c.mandatory, c.matrix_skus, c.programme_a_products, c.programme_b_products))
-
     @cached_property
     def gate(self) -> DataFrame:
         c = self.ctx
-        return gate.dead_stock_gate(c.inherited, c.active_skus, self.flags, c.profile)
+        return gate.dead_stock_gate(c.inherited, c.active_skus, c.set_flags, c.profile)
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -67,28 +69,30 @@ class OrderRun:
         )
         return g.withColumnRenamed("demand_id", "group_demand_id")
 
+    @property
+    def groups(self) -> DataFrame:
+        """Each group's need after uplift, before anything is ordered."""
+        return self._groups(self.demand).select(*KEY, "group_need")
+
     # Transfers -----------------------------------------------------------
     @cached_property
     def donor_links(self) -> DataFrame:
-        return tr.donor_links(self.ctx.tables.branches, self.ctx.tables.demand_runs, self.options)
+        c = self.ctx
+        return tr.donor_links(c.branches, c.tables.branches, c.tables.demand_runs, self.options)
 
     @cached_property
     def donor_lots(self) -> DataFrame:
+        """Every lot that a branch's donors hold and can give, whether it's wanted or not."""
         t = self.ctx.tables
         return tr.donor_lots(self.donor_links, t.demand, t.lots, t.skus)
 
     @cached_property
     def ranked_lots(self) -> DataFrame:
-        c = self.ctx
-        groups = self._groups(self.demand)
-        open_groups = groups.where(~F.col("complete"))
-        open_groups = open_groups.select(*KEY, "group_demand_id", "group_need", "stock", "in_transit", "need_before", "idle_days")
-        lots = self.donor_lots.select("branch_id", "donor_id", "lot_id", "sku_id", "drug_id", "form_id", "lot_qty", "lot_cap", "expiry")
+        c, t = self.ctx, self.ctx.tables
+        wanted = tr.wanted_products(self.demand, self._groups(self.demand), c.profile)
+        lots = tr.donor_lots(self.donor_links, t.demand, t.lots, t.skus, wanted)
         # Single-lot and multi-lot picks both read the ranking; it is materialised once.
-        return self._cut(tr.rank_lots(
-            open_groups, lots, c.branch_owners, c.groups, self.flags, c.profile, c.matrix_skus, c.shelf_limits,
-            c.active_skus, self.options,
-        ))
+        return self._cut(tr.rank_lots(lots, c.sku_rules, c.active_skus, self.options))
 
     @cached_property
     def single_lots(self) -> DataFrame:
@@ -100,15 +104,9 @@ class OrderRun:
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        if not self.options.use_transfers:
-            return self._empty_lines()
         picks = self.single_lots.unionByName(self.multi_lots)
-        rows = first_by(self.demand, ["branch_id", "drug_id", "form_id"], [F.col("demand_id")], ["demand_id"])
-        groups = self._groups(self.demand).select(*KEY, "group_demand_id")
-        out = picks.join(rows, ["branch_id", "drug_id", "form_id"], "left").join(groups, KEY, "left")
-        out = out.withColumn("demand_id", F.coalesce("demand_id", "group_demand_id"))
-        return self._cut(out.select(
-            F.concat(F.lit("T"), F.col("lot_id").cast("string")).alias("line_key"),
+        return self._cut(picks.select(
+            _line_key("demand_id", "lot_id").alias("line_key"),
             F.lit("transfer").alias("kind"),
             "demand_id", "branch_id", "sku_id", "drug_id", "form_id", "head_drug_id", "head_form_id",
             F.col("qty").cast("int").alias("qty"),
@@ -121,14 +119,6 @@ class OrderRun:
             F.lit(None).cast("int").alias("tier"),
         ))
 
-    def _empty_lines(self) -> DataFrame:
-        schema = (
-            "line_key string, kind string, demand_id bigint, branch_id bigint, sku_id bigint, drug_id bigint, "
-            "form_id bigint, head_drug_id bigint, head_form_id bigint, qty int, cut_qty int, supplier_id bigint, "
-            "offer_id bigint, price decimal(15,2), maker_price decimal(15,2), donor_id bigint, lot_id bigint, tier int"
-        )
-        return self.ctx.spark.createDataFrame([], schema)
-
     @cached_property
     def after_transfers(self) -> DataFrame:
         netted = pur.net_demand(self.demand, self.transfer_lines, member_too=True)
@@ -140,8 +130,7 @@ class OrderRun:
         c = self.ctx
         ordered = self.transfer_lines.groupBy("branch_id", "drug_id", "form_id").agg(F.sum("qty").alias("ordered"))
         return pur.candidates(
-            self.after_transfers, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, self.options,
-            ordered=ordered, recommendations=c.recommendations,
+            self.after_transfers, c.pool, c.profile, c.shelf_limits, ordered=ordered, recommendations=c.recommendations
         )
 
     @cached_property
@@ -165,7 +154,7 @@ class OrderRun:
     def purchase_lines(self) -> DataFrame:
         p = self.purchases
         return p.select(
-            F.concat(F.lit("P"), F.col("offer_id").cast("string")).alias("line_key"),
+            _line_key("demand_id", "offer_id").alias("line_key"),
             F.lit("purchase").alias("kind"),
             "demand_id", "branch_id", "sku_id", "drug_id", "form_id", "head_drug_id", "head_form_id",
             F.col("qty").cast("int").alias("qty"),
@@ -203,11 +192,6 @@ class OrderRun:
         return self._cut(marked.withColumn("user_edited", F.lit(False)))
 
     # Explanations --------------------------------------------------------
-    @cached_property
-    def group_offers(self) -> DataFrame:
-        c = self.ctx
-        return exp.group_offers(c.pool, c.supplier_weights, c.branch_owners, c.groups, c.tables.parties)
-
     @cached_property
     def reasons(self) -> DataFrame:
         c = self.ctx
@@ -222,8 +206,8 @@ class OrderRun:
             .select(*KEY)
             .distinct()
         )
-        sets = exp.mandatory_groups(final, self.flags, c.tables.skus)
-        base = exp.reasons(heads, self.group_offers, self.lines, excluded, sets, c.shelf_limits, c.profile, self.options)
+        sets = exp.mandatory_groups(final, c.set_flags, c.tables.skus)
+        base = exp.reasons(heads, c.pool, self.lines, excluded, sets, c.shelf_limits, c.profile, self.options)
         return exp.budget_shadow(final, base, self.lines, c.budget)
 
     @cached_property
@@ -238,19 +222,20 @@ class OrderRun:
         out = final.join(self.reasons.select("demand_id", "reasons"), "demand_id", "left").join(cut, "demand_id", "left")
         out = out.join(bought, KEY, "left")
         missing = F.coalesce("need_to_buy", F.lit(0)) - F.coalesce("bought", F.lit(0))
-        return out.select(
+        # Snapshots read the status several times; it is materialised once.
+        return self._cut(out.select(
             "demand_id", "branch_id", "drug_id", "form_id", "head_drug_id", "head_form_id", "need", "need_orig",
             "group_need", "group_need_orig", F.greatest(missing, F.lit(0)).alias("missing_qty"), "complete", F.coalesce("cut", F.lit(False)).alias("cut"),
             F.coalesce("reasons", F.array().cast("array<int>")).alias("reasons"),
             exp.render_codes(F.coalesce("reasons", F.array().cast("array<int>"))).alias("reason_text"),
             "efficiency",
-        )
+        ))
 
     @cached_property
     def snapshots(self) -> DataFrame:
         c = self.ctx
         return exp.offer_snapshot(
-            self.demand_status, self.group_offers, c.recommendations, c.profile, c.matrix_suppliers, c.branch_owners, c.groups
+            self.demand_status, c.pool, c.recommendations, c.profile, c.matrix_suppliers
         )
 
     @cached_property
@@ -268,11 +253,23 @@ class OrderRun:
             c.budget, "branch_id", "left"
         )
 
-    def write(self, out_dir: str) -> None:
-        """Write lines, demand status, branch status and snapshots under ``out_dir``."""
+    def write(self, out_dir: str) -> dict[str, str]:
+        """Write lines, demand status, snapshots and branch status (of requested orders: budgets) under ``out_dir``.
+
+        The path of each table is returned.  Requested orders are partitioned
+        by request, others by branch.
+        """
         base = out_dir.rstrip("/")
-        # Rebalancing by branch before a write partitioned by branch keeps each
-        # branch in few files, and splits a busy branch across several tasks.
-        for df, name in ((self.lines, "order_lines"), (self.demand_status, "demand_status"), (self.snapshots, "snapshots")):
-            df.hint("rebalance", "branch_id").write.mode("errorifexists").partitionBy("branch_id").parquet(f"{base}/{name}")
-        self.branch_status.write.mode("errorifexists").parquet(f"{base}/branch_status")
+        tables = {"order_lines": self.lines, "demand_status": self.demand_status, "snapshots": self.snapshots}
+        whole = {"branch_status": self.branch_status} if not self.ctx.requests else {"branch_budgets": self.ctx.budget}
+        key = "request_id" if self.ctx.requests else "branch_id"
+        if self.ctx.requests:
+            own_row = F.transform("offers", lambda o: o.withField("offer_demand_id", o["offer_demand_id"]["demand_id"]))
+            tables["snapshots"] = self.snapshots.withColumn("offers", own_row)
+            tables, whole = ({n: req.stored_ids(df) for n, df in t.items()} for t in (tables, whole))
+        # Rebalancing by the partition column keeps each value in few files, and splits a busy one across several tasks.
+        for name, df in tables.items():
+            df.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(f"{base}/{name}")
+        for name, df in whole.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        return {name: f"{base}/{name}" for name in (*tables, *whole)}

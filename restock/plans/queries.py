@@ -15,17 +15,26 @@ from restock.operators import category_plans as cp
 from restock.operators import offers as off
 from restock.operators import priorities as pr
 from restock.operators import purchasing as pur
+from restock.operators import requests as req
+from restock.operators import reviews as rev
+from restock.operators import settings as st
 from restock.operators import transfers as tr
 from restock.options import MODE_LOWEST_PRICE, MODE_SAME_SUPPLIER, RunOptions
+from restock.plans import jobs
 from restock.plans.context import Context
 from restock.plans.ordering import OrderRun
+from restock.session import new_folder
 from restock.sources import inbox as ib
 from restock.sources.tables import Tables
 from restock.streaming import jobs as sj
 
 
+# The clock of every report: the time at which the tables were taken.
+AS_OF = dt.datetime(2024, 1, 15, 12)
+
+
 def _ctx(spark: SparkSession, folder: str) -> Context:
-    return Context.open(spark, folder)
+    return Context.open(spark, folder, RunOptions(AS_OF))
 
 
 # Sources ---------------------------------------------------------------------
@@ -169,27 +178,28 @@ def supplier_assortment_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Ordering pipeline -------------------------------------------------------------
-# Runs already planned in this process, by session, folder and options.  A run
-# checkpoints its stages once; every report of the same run reads them.
-_RUNS: dict[tuple[int, str, RunOptions], OrderRun] = {}
+# Stages of the latest orders planned in this process.  Reports on one order of
+# the same stored tables share them; changed tables are ordered for afresh.
+_RUNS: dict[tuple, OrderRun] = {}
 
 
 def _run(spark: SparkSession, folder: str, options: RunOptions | None = None) -> OrderRun:
-    opts = options or RunOptions()
-    key = (id(spark._jsparkSession), folder.rstrip("/"), opts)
-    if key not in _RUNS:
-        _RUNS[key] = OrderRun(Context.open(spark, folder, opts))
-    return _RUNS[key]
+    options = options or RunOptions(AS_OF)
+    tables = Tables(spark, folder)
+    state = (id(spark._jsparkSession), tables.folder, tables.state())
+    for key in [k for k in _RUNS if k[:-1] != state]:
+        del _RUNS[key]
+    return _RUNS.setdefault((*state, options), OrderRun(Context(tables, options)))
 
 
 def forget_runs() -> None:
-    """Drop the planned runs, so the next report plans and checkpoints afresh."""
+    """Drop the planned orders, so the next report plans and materialises afresh."""
     _RUNS.clear()
 
 
 def _slice_options() -> RunOptions:
     return RunOptions(
-        use_substitutes=False, use_matrices=False, use_transfers=False, use_blocks=False,
+        AS_OF, use_dead_stock=False, use_substitutes=False, use_matrices=False, use_transfers=False, use_blocks=False,
         use_programmes=False, use_shelf_life=False, use_budget=False,
     )
 
@@ -197,8 +207,8 @@ def _slice_options() -> RunOptions:
 def purchase_slice(spark: SparkSession, folder: str) -> DataFrame:
     """What each branch buys, from whom and at what cost, each product its own group.
 
-    No substitutes, matrices, transfers, blocks, programmes, shelf-life limits
-    or budget; supplier weights apply.
+    No substitutes, matrices, transfers, blocks, programmes, shelf-life limits,
+    dead-stock gate or budget; supplier weights apply.
     """
     run = _run(spark, folder, _slice_options())
     p = run.purchases
@@ -214,7 +224,7 @@ def dead_stock_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def donor_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).donor_links
+    return _run(spark, folder).donor_links.drop("shelf_days")
 
 
 def donor_lots(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +274,7 @@ def offer_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate ranks before any transfer, on demand as uplifted."""
     run = _run(spark, folder)
     c = run.ctx
-    cands = pur.candidates(run.demand, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, c.options)
+    cands = pur.candidates(run.demand, c.pool, c.profile, c.shelf_limits)
     return pur.offer_rank(cands).select("demand_id", "offer_id", F.col("rank").cast("int").alias("rank"))
 
 
@@ -323,12 +333,65 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REQUESTED_LINE = (
+    "request_id bigint", "kind string", "demand_id bigint", "branch_id bigint", "sku_id bigint", "offer_id bigint",
+    "lot_id bigint", "qty int", "cut_qty int", "price decimal(15,2)", "excludable boolean",
+)
+
+
+def _requested_lines(spark: SparkSession, path: str) -> DataFrame:
+    columns = [c.split() for c in REQUESTED_LINE]
+    return spark.read.parquet(path).select(*[F.col(name).cast(kind) for name, kind in columns])
+
+
+def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each requested new order: one customer's branches, chosen demand runs and one price list."""
+    paths = jobs.customer_order_job(spark, folder, new_folder(spark, "customer-orders"), AS_OF)
+    return _requested_lines(spark, paths["order_lines"])
+
+
+def customer_reorders(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each requested reorder, under the earlier order's own suppliers and limits."""
+    paths = jobs.customer_reorder_job(spark, folder, new_folder(spark, "customer-reorders"), AS_OF)
+    return _requested_lines(spark, paths["order_lines"])
+
+
+def transfer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lots promised by the new order's transfers, with what they are short of."""
+    run = _run(spark, folder)
+    return rev.transfer_conflicts(run.lines, run.ctx.tables.lots)
+
+
+def transfer_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """What each transfer of the new order really gets, so that no stock is promised twice."""
+    run = _run(spark, folder)
+    t = run.ctx.tables
+    shops = run.donor_links.where(~F.col("donor_is_warehouse")).select("donor_id", "donor_run_id").distinct()
+    return rev.transfer_dispatch(run.lines, run.demand, t.lots, tr.spare_stock(shops, t.demand))
+
+
+def assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Mandatory products of each branch that the new order leaves short, or that no demand row covers."""
+    run = _run(spark, folder)
+    c = run.ctx
+    return rev.assortment_gaps(c.mandatory, c.tables.skus, rev.current_rows(c.tables.demand, c.runs), run.lines)
+
+
+def rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each branch's new order comes to with every rule, and without each one; all eight orders run together."""
+    t = Tables(spark, folder)
+    options = RunOptions(AS_OF)
+    run = OrderRun(Context(t, options, requests=req.variants(st.current_runs(t.demand_runs, options))))
+    totals = rev.branch_totals(run.lines, run.groups, run.ctx.runs)
+    return req.stored_ids(totals).withColumnRenamed("request_id", "rule")
+
+
 def reorder_same_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, RunOptions(mode=MODE_SAME_SUPPLIER)).lines
+    return _run(spark, folder, RunOptions(AS_OF, mode=MODE_SAME_SUPPLIER)).lines
 
 
 def reorder_lowest_price(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, RunOptions(mode=MODE_LOWEST_PRICE)).lines
+    return _run(spark, folder, RunOptions(AS_OF, mode=MODE_LOWEST_PRICE)).lines
 
 
 def order_cost_by_supplier(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,18 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for one job's output in the shared folder; nothing exists there yet."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a stage reused by many later stages into the checkpoint folder.
+    """Materialise a stage reused by many later stages as a Parquet table in the checkpoint folder.
 
-    A reliable checkpoint survives the loss of executors and keeps later plans
-    small.
+    The table survives the loss of executors and keeps later plans small.
+    Unlike a checkpointed frame it has a known size and separate columns, so
+    small stages are broadcast and later stages read only what they use.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_folder(df.sparkSession, "stage")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -19,6 +19,7 @@ TABLE_NAMES = (
     "inbox",
     "snapshots",
     "placed_lines",
+    "order_requests",
 )
 
 
@@ -39,6 +40,16 @@ class Tables:
             self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._cache[name]
 
+    def state(self) -> tuple:
+        """Name, size and modification time of every file of the tables; it differs once any table changes."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return tuple(sorted(found))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.read(name)

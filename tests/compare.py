@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "restock" / "plans"
 
 TABLES = (
     "skus", "parties", "substitutes", "maker_priorities", "campaigns", "branches", "demand_runs", "demand",
-    "offers", "lots", "matrices", "inbox",
+    "offers", "lots", "matrices", "inbox", "snapshots", "placed_lines", "order_requests",
 )
 
 

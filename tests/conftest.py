@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the example table folders.
+"""Shared fixtures: one local Spark session and the test table folders.
 
 ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01``,
 ``sf0.1`` and ``odd`` (a small copy with nulls, repeated rows and keys).

@@ -1,4 +1,4 @@
-"""Properties every automatic order keeps, checked on a whole run over the largest example tables."""
+"""Properties every automatic order keeps, checked on a whole run over the largest test tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,19 @@ def test_at_most_one_purchase_and_ten_transfers_per_group(lines):
     assert lines.where("kind = 'purchase'").count() > 0
 
 
+def test_nothing_ordered_fails_the_dead_stock_gate_or_repeats_a_key(spark, folder, lines):
+    passed = queries.dead_stock_gate(spark, folder).where("passes").select("demand_id", "sku_id")
+    assert lines.join(passed, ["demand_id", "sku_id"], "left_anti").count() == 0
+    assert lines.select("line_key").distinct().count() == lines.count()
+
+
+def test_transferred_lots_keep_the_days_their_donor_requires(spark, folder, lines):
+    limits = queries.shelf_life_limits(spark, folder).select(F.col("branch_id").alias("donor_id"), "shelf_days")
+    lots = queries.lot_expiry_fallback(spark, folder)
+    sent = lines.where("kind = 'transfer'").join(lots, "lot_id").join(limits, "donor_id")
+    assert sent.count() > 0 and sent.where("datediff(expiry, date'2024-01-15') < shelf_days").count() == 0
+
+
 def test_purchase_never_exceeds_offer_stock(spark, folder, lines):
     offers = queries.price_list_load(spark, folder).select("offer_id", "offer_stock")
     bought = lines.where("kind = 'purchase'").join(offers, "offer_id")
@@ -82,7 +95,7 @@ def test_recommendations_on_demand_rows_or_at_the_pick_choose_alike(spark, folde
     from restock.plans.ordering import OrderRun
     from restock.options import RunOptions
 
-    opts = RunOptions()
+    opts = RunOptions(queries.AS_OF)
     run = OrderRun(Context.open(spark, folder, opts))
     c = run.ctx
     product = ["branch_id", "drug_id", "form_id"]
@@ -93,7 +106,7 @@ def test_recommendations_on_demand_rows_or_at_the_pick_choose_alike(spark, folde
         .select(*product, F.col("top.supplier_id").alias("supplier_id"))
     )
     ordered = run.transfer_lines.groupBy(*product).agg(F.sum("qty").alias("ordered"))
-    args = (run.after_transfers, c.pool, c.supplier_weights, c.profile, c.maker_weights, c.tables.parties, opts)
+    args = (run.after_transfers, c.pool, c.profile, c.shelf_limits)
     early = pur.choose_supplier(
         pur.size_offers(pur.candidates(*args, ordered=ordered, recommendations=recs), c.matrix_suppliers, opts)
     )
