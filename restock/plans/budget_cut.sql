@@ -274,15 +274,18 @@ shelf AS (
 open_groups AS (
     SELECT d.* FROM udemand d WHERE d.demand_id = d.group_demand_id AND NOT d.complete
 ),
+product_rows AS (
+    SELECT * FROM udemand QUALIFY row_number() OVER (PARTITION BY branch_id, drug_id, form_id ORDER BY demand_id) = 1
+),
 lot_cands AS (
     SELECT g.branch_id, g.head_drug_id, g.head_form_id, g.demand_id AS head_demand_id, g.group_need,
-           g.stock, g.in_transit, g.need_before, g.idle_days, l.lot_id, l.donor_id, l.sku_id, l.drug_id AS lot_drug_id,
+           r.stock, r.in_transit, r.need_before, r.idle_days, l.lot_id, l.donor_id, l.sku_id, l.drug_id AS lot_drug_id,
            l.form_id AS lot_form_id, l.lot_qty, l.lot_cap, l.expiry
     FROM open_groups g
     JOIN donor_lots l ON l.branch_id = g.branch_id AND l.lot_cap > 0
     JOIN skus k ON k.sku_id = l.sku_id AND k.active IS TRUE
-    LEFT JOIN heads h ON h.owner_id = g.owner_id AND h.drug_id = l.drug_id AND h.form_id = l.form_id
-    WHERE coalesce(h.head_drug_id, l.drug_id) = g.head_drug_id AND coalesce(h.head_form_id, l.form_id) = g.head_form_id
+    JOIN product_rows r ON r.branch_id = g.branch_id AND r.drug_id = l.drug_id AND r.form_id = l.form_id
+                       AND r.head_drug_id = g.head_drug_id AND r.head_form_id = g.head_form_id
 ),
 lot_gate AS (
     SELECT c.*, p.max_idle_days,
@@ -296,7 +299,7 @@ lot_gate AS (
     LEFT JOIN matrix_skus mk ON mk.branch_id = c.branch_id AND mk.sku_id = c.sku_id
 ),
 eligible AS (
-    SELECT g.* FROM lot_gate g JOIN shelf s ON s.branch_id = g.branch_id
+    SELECT g.* FROM lot_gate g JOIN shelf s ON s.branch_id = g.donor_id
     WHERE NOT g.excluded AND date_diff('day', DATE '2024-01-15', g.expiry) >= s.shelf_days
       AND coalesce(
         (NOT in_m AND NOT in_a AND NOT in_b AND coalesce(coalesce(idle_days, 0) < max_idle_days, false))
@@ -435,7 +438,7 @@ netted AS (
 ),
 pcands AS (
     SELECT d.demand_id, d.branch_id, d.owner_id, d.drug_id, d.form_id, d.head_drug_id, d.head_form_id,
-           d.need, d.group_need, d.cover_cap, d.stock, d.in_transit, d.uplifted, d.efficiency, o.matrix_id, o.target_stock,
+           d.need, d.group_need, d.cover_cap, d.stock, d.in_transit, d.idle_days, d.need_before, d.uplifted, d.efficiency, o.matrix_id, o.target_stock,
            o.order_floor, o.excluded, o.offer_id, o.sku_id, o.supplier_id, o.price, o.offer_stock, o.min_qty, o.pack, o.expiry,
            coalesce(d.group_need >= o.min_qty AND d.need % o.pack = 0, false) AS fit,
            o.price * w.weight * coalesce(mw.weight, 1) AS weighted,
@@ -530,8 +533,15 @@ base AS (
            (c.matrix_id IS NOT NULL) AS is_matrix,
            (EXISTS (SELECT 1 FROM ticked t WHERE t.matrix_id = c.matrix_id AND t.supplier_id = c.supplier_id)
             OR NOT EXISTS (SELECT 1 FROM ticked t WHERE t.matrix_id = c.matrix_id)) AS allowed,
-           12 * (year(c.expiry) - 2024) + month(c.expiry) - 1 >= l.limit_months AS months_ok
+           12 * (year(c.expiry) - 2024) + month(c.expiry) - 1 >= l.limit_months AS months_ok,
+           p.max_idle_days, coalesce(ms.in_matrix, false) AS in_m, coalesce(ms.in_a, false) AS in_a,
+           coalesce(ms.in_b, false) AS in_b, pa.target AS t_a, pb.target AS t_b, mk.target_stock AS t_m
     FROM p_ranked c
+    LEFT JOIN profile p ON p.branch_id = c.branch_id
+    LEFT JOIN mandatory ms ON ms.branch_id = c.branch_id AND ms.sku_id = c.sku_id
+    LEFT JOIN prog_a pa ON pa.branch_id = c.branch_id AND pa.sku_id = c.sku_id
+    LEFT JOIN prog_b pb ON pb.branch_id = c.branch_id AND pb.sku_id = c.sku_id
+    LEFT JOIN matrix_skus mk ON mk.branch_id = c.branch_id AND mk.sku_id = c.sku_id
     LEFT JOIN ordered o ON o.branch_id = c.branch_id AND o.drug_id = c.drug_id AND o.form_id = c.form_id
     LEFT JOIN limits l ON l.branch_id = c.branch_id
 ),
@@ -543,6 +553,12 @@ eligible_offers AS (
     WHERE coalesce(NOT excluded AND r > 0 AND months_ok AND CASE WHEN is_matrix THEN
               allowed AND (gap0 >= m OR m + r - m % r <= hh OR cover_cap = 0) AND gap % r = 0
           ELSE (n >= m OR lift <= hh) AND (n % r = 0 OR up <= hh OR (n > r AND down >= hh)) END, false)
+      AND coalesce(
+        (NOT in_m AND NOT in_a AND NOT in_b AND coalesce(coalesce(idle_days, 0) < max_idle_days, false))
+        OR (in_a AND (NOT ((stock + in_transit >= coalesce(t_a, 0) AND need_before < coalesce(t_a, 0))
+                           AND coalesce(idle_days, 0) >= max_idle_days)) IS NOT FALSE)
+        OR (in_b AND (stock + in_transit >= t_b AND need_before < t_b) IS NOT TRUE)
+        OR (in_m AND (stock + in_transit >= t_m AND need_before < t_m) IS NOT TRUE), false)
 ),
 sized AS (
     SELECT *, CAST(trunc(CASE
