@@ -10,7 +10,7 @@ order already buys that demand row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions import first_by, is_true
@@ -27,6 +27,17 @@ ADDED_LINE_COLUMNS = (
 )
 
 
+def stored_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The snapshots table, with each offer's own demand row under the name that an order stores it by."""
+    offers = F.transform("offers", lambda o: o.withField("offer_demand_id", o["demand_id"]))
+    return snapshots.select("demand_id", offers.alias("offers"), "recommended")
+
+
+def purchases(placed: DataFrame) -> DataFrame:
+    """Order and demand row of every line bought from a supplier, cut ones included."""
+    return placed.where(F.col("donor_id").isNull()).select("order_id", "demand_id")
+
+
 def request_offers(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every stored offer of every request's listed demand rows.
 
@@ -136,3 +147,51 @@ def manual_order_apply(picks: DataFrame, requests: DataFrame, order_lines: DataF
         .distinct()
     )
     return added, cleared
+
+
+def manual_order_results(requests: DataFrame, snapshots: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """What became of each request: ``added``, ``already_bought`` or ``rejected`` with the reasons.
+
+    Only an added line has a demand row, an offer and an amount.  A rejected
+    request may have no reason: each rule is met by some offer, but never all by
+    one.
+    """
+    picks = manual_order_pick(requests, snapshots)
+    added, _ = manual_order_apply(picks, requests, order_lines)
+    reasons = manual_order_rejections(requests, snapshots).groupBy("msg_id").agg(
+        F.array_sort(F.collect_list(F.struct("code", F.col("limit").cast("int").alias("limit")))).alias("rejections")
+    )
+    out = requests.select("msg_id", "order_id", "qty").join(picks.select("msg_id", F.lit(True).alias("picked")), "msg_id", "left")
+    out = out.join(added.select("msg_id", "demand_id", "offer_id", F.col("cost").alias("amount")), "msg_id", "left")
+    out = out.join(reasons, "msg_id", "left")
+    outcome = F.when(F.col("picked").isNull(), "rejected").when(F.col("offer_id").isNull(), "already_bought").otherwise("added")
+    none = F.array().cast("array<struct<code:int,limit:int>>")
+    return out.select(
+        "msg_id", "order_id", F.col("qty").cast("bigint").alias("qty"), outcome.alias("outcome"), "demand_id", "offer_id", "amount",
+        F.when(F.col("picked").isNull(), F.coalesce("rejections", none)).alias("rejections"),
+    )
+
+
+def added_lines(added: DataFrame) -> DataFrame:
+    """Added lines as they are placed: a message adds at most one, so its negative id names the line."""
+    return added.select(
+        (-F.col("msg_id")).alias("line_id"), "order_id", "demand_id", "sku_id", F.lit(None).cast("bigint").alias("donor_id"),
+        "supplier_id", "qty", "price", "excludable", "user_edited",
+    )
+
+
+def snapshot_json(snapshots: DataFrame) -> DataFrame:
+    """Each demand row's stored offers and recommended suppliers as one JSON text, ``demand_id, body``.
+
+    Elements are distinct and in order (offers by price first), null fields are
+    left out and a missing list is empty, so equal snapshots give equal texts
+    and a text read back with the stored types gives the same elements.
+    """
+    def elements(name: str, *first: str) -> Column:
+        kind = snapshots.schema[name].dataType
+        whole = F.array_distinct(F.array_compact(F.coalesce(name, F.array().cast(kind))))
+        keyed = F.array_sort(F.transform(whole, lambda e: F.struct(*[e[c].alias(f"by_{c}") for c in first], e.alias("e"))))
+        return F.transform(keyed, lambda k: k["e"])
+
+    body = F.to_json(F.struct(elements("offers", "price").alias("offers"), elements("recommended").alias("recommended_suppliers")))
+    return snapshots.dropDuplicates(["demand_id"]).select("demand_id", body.alias("body"))

@@ -9,24 +9,23 @@ from restock.functions import date_lit, first_by, neg, not_true
 from restock.options import RunOptions
 
 
-def matrix_active(matrices: DataFrame, branches: DataFrame, options: RunOptions) -> DataFrame:
-    """Enabled ordering matrices of each branch's customer that are valid on the run's day."""
-    day = date_lit(options.as_of_date)
-    valid = matrices.where(
-        not_true("disabled")
-        & F.col("for_orders")
-        & (F.col("valid_from") <= day)
-        & (F.col("valid_to").isNull() | (day <= F.col("valid_to")))
-    )
-    links = valid.select(
-        "matrix_id", "customer_id", "is_exclusion", "priority", "created_at", F.explode("branch_links").alias("l")
-    ).where(not_true("l.disabled"))
-    links = links.select("matrix_id", "customer_id", "is_exclusion", "priority", "created_at", F.col("l.branch_id").alias("branch_id"))
+def matrix_links(matrices: DataFrame, branches: DataFrame) -> DataFrame:
+    """Enabled ordering matrices of each branch's customer, once each, with the days on which they are valid."""
+    columns = ("matrix_id", "customer_id", "is_exclusion", "priority", "created_at", "valid_from", "valid_to")
+    links = matrices.where(not_true("disabled") & F.col("for_orders")).select(*columns, F.explode("branch_links").alias("l"))
+    links = links.where(not_true("l.disabled")).select(*columns, F.col("l.branch_id").alias("branch_id"))
     return links.join(branches.select("branch_id", "customer_id"), ["branch_id", "customer_id"]).dropDuplicates(
         ["branch_id", "matrix_id"]
     ).drop("customer_id")
 
 
+def matrix_active(matrices: DataFrame, branches: DataFrame, options: RunOptions) -> DataFrame:
+    """Enabled ordering matrices of each branch's customer that are valid on the run's day."""
+    day = date_lit(options.as_of_date)
+    valid = matrices.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day <= F.col("valid_to"))))
+    return matrix_links(valid, branches).drop("valid_from", "valid_to")
+
+
 def matrix_items(active: DataFrame, matrices: DataFrame, skus: DataFrame) -> DataFrame:
     """Enabled items of active matrices resolved to products through an active SKU.
 

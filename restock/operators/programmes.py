@@ -21,13 +21,14 @@ def _running(campaigns: DataFrame, programme: str, options: RunOptions) -> DataF
     now = ts_lit(options.as_of)
     return campaigns.where(
         (F.col("programme") == programme)
-        & not_true("disabled")
         & (F.col("starts_at") <= now)
         & (F.col("ends_at").isNull() | (now <= F.col("ends_at")))
     )
 
 
-def _enrolled(actions: DataFrame, branches: DataFrame) -> DataFrame:
+def enrolled_actions(actions: DataFrame, branches: DataFrame) -> DataFrame:
+    """Actions that aren't disabled, for each branch enrolled in them that takes part in their type."""
+    actions = actions.where(not_true("disabled"))
     enrol = branches.select("branch_id", "opted_in", F.explode("campaigns").alias("c")).where(not_true("c.disabled"))
     enrol = enrol.select("branch_id", "opted_in", F.col("c.campaign_id").alias("campaign_id"))
     return enrol.join(actions, "campaign_id").where(F.array_contains("opted_in", F.col("action_type"))).drop("opted_in")
@@ -53,7 +54,7 @@ def _products(enrolled: DataFrame, skus: DataFrame) -> DataFrame:
 def programme_a_items(campaigns: DataFrame, branches: DataFrame, skus: DataFrame, options: RunOptions) -> DataFrame:
     """Item rows behind programme A: enrolled, opted-in, running actions in state 0."""
     actions = _running(campaigns, "A", options).where(F.col("state") == 0)
-    return _products(_enrolled(actions, branches), skus)
+    return _products(enrolled_actions(actions, branches), skus)
 
 
 def programme_a_products(items: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def programme_b_items(campaigns: DataFrame, branches: DataFrame, skus: DataFrame
     bound it.  Type 9 needs a quantity in the lower or upper band, and the
     upper band makes the SKU mandatory.
     """
-    rows = _products(_enrolled(_running(campaigns, "B", options), branches), skus)
+    rows = _products(enrolled_actions(_running(campaigns, "B", options), branches), skus)
     rows = rows.where(F.month("period") == options.as_of.month)
     q = F.col("quantity")
     lower = q.between(*PROGRAMME_B_LOWER_BAND)

@@ -11,13 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.operators import assortment as asm
 from restock.operators import category_plans as cp
+from restock.operators import manual as mo
 from restock.operators import offers as off
 from restock.operators import priorities as pr
 from restock.operators import purchasing as pur
 from restock.operators import requests as req
 from restock.operators import reviews as rev
 from restock.operators import settings as st
+from restock.operators import stock_checks as sc
 from restock.operators import transfers as tr
 from restock.options import MODE_LOWEST_PRICE, MODE_SAME_SUPPLIER, RunOptions
 from restock.plans import jobs
@@ -456,6 +459,69 @@ def shortfall_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Manual orders ------------------------------------------------------------------
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return ib.manual_orders(_parsed(spark, folder))
+
+
+def manual_order_pick(spark: SparkSession, folder: str) -> DataFrame:
+    """The offer picked for each manual request from the stored snapshots of its demand rows."""
+    picks = mo.manual_order_pick(_requests(spark, folder), mo.stored_snapshots(Tables(spark, folder).snapshots))
+    return picks.select("msg_id", "order_id", "qty", "demand_id", "offer_id", "supplier_id", "price", "recommended")
+
+
+def manual_order_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    return mo.manual_order_rejections(_requests(spark, folder), mo.stored_snapshots(Tables(spark, folder).snapshots))
+
+
+def manual_order_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that manual requests add to the placed orders."""
+    t, requests = Tables(spark, folder), _requests(spark, folder)
+    picks = mo.manual_order_pick(requests, mo.stored_snapshots(t.snapshots))
+    return mo.manual_order_apply(picks, requests, mo.purchases(t.placed_lines))[0]
+
+
+def manual_order_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each manual request; the job appends the added lines and names the rows whose reasons are cleared."""
+    paths = jobs.manual_order_job(spark, folder, new_folder(spark, "manual-orders"))
+    return spark.read.parquet(paths["results"])
+
+
+def manual_order(spark: SparkSession, folder: str) -> DataFrame:
+    return manual_order_results(spark, folder)
+
+
+def stream_manual_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    snapshots, bought = mo.stored_snapshots(t.snapshots), mo.purchases(t.placed_lines)
+    return sj.stream_manual_orders(spark, f"{t.folder}/inbox.parquet", snapshots, bought, sj.job_folder(spark, "manual-orders"))
+
+
+def snapshot_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored snapshots as the JSON text kept for each demand row."""
+    return mo.snapshot_json(Tables(spark, folder).snapshots)
+
+
+# Stock and assortment over time ---------------------------------------------------
+def write_off_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What of each stock lot will be unsold when it expires."""
+    c = _ctx(spark, folder)
+    t = c.tables
+    return sc.write_off_forecast(t.lots, t.skus, rev.current_rows(t.demand, c.runs), c.options)
+
+
+def placed_transfer_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether donors could spare the transfers of earlier orders at the time."""
+    t = Tables(spark, folder)
+    return sc.placed_transfer_check(t.placed_lines, t.demand_runs, t.demand, t.skus, t.branches)
+
+
+def assortment_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrices and marketing actions in force for each branch on each day of the quarter."""
+    t = Tables(spark, folder)
+    return asm.assortment_calendar(t.matrices, t.campaigns, t.branches, dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+
+
 # Manufacturer priorities ---------------------------------------------------------
 # The product screen's default search: every source, names containing "ka".
 SEARCH_NAME = "ka"

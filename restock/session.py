@@ -50,6 +50,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has written to ``folder`` before."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a stage reused by many later stages as a Parquet table in the checkpoint folder.
 
