@@ -23,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.llm import text as tx
@@ -116,27 +116,77 @@ def _content(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return tx.mixed(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
 
 
+def _sorted_out(marks: np.ndarray, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which signatures have to look for a partner elsewhere, and which have one among these.
+
+    Of a signature that different sets here share, two sets go on, so that sets
+    elsewhere find a partner.  A very large group thus sends few rows from each
+    task.  Equal sets count once.
+    """
+    order = np.lexsort((contents, marks))
+    m, c = marks[order], contents[order]
+    run = np.ones(len(m), bool)
+    run[1:] = m[1:] != m[:-1]
+    first = run.copy()
+    first[1:] |= c[1:] != c[:-1]
+    number, begins = np.cumsum(first), np.flatnonzero(run)
+    place = number - np.repeat(number[begins], np.diff(np.append(begins, len(m))))
+    held = np.repeat(np.add.reduceat(first.astype(np.int64), begins) > 1, np.diff(np.append(begins, len(m)))) if len(m) else first
+    out = np.zeros((2, len(m)), bool)
+    out[0, order], out[1, order] = first & (place < 2), first & held
+    return out[0], out[1]
+
+
 def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, content`` (a hash of the whole set) and ``signatures`` of every document."""
+    """``doc_id, n_shingles, content`` (a hash of the whole set) and ``known`` of every document.
+
+    ``known`` are the signatures that a different set near by shares.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.passes(batch.column("text")):
                 elements, offsets = tx.shingles(tx.words(part), words)
                 marks, owner = signatures(elements, offsets, percent)
+                content = _content(elements, offsets)
+                known = _sorted_out(marks, content[owner])[1]
+                lists = _lists(marks[known], np.searchsorted(owner[known], np.arange(part.documents + 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id")[part.first : part.last],
-                        pa.array(np.diff(offsets)),
-                        pa.array(_content(elements, offsets).view(np.int64)),
-                        _lists(marks, np.searchsorted(owner, np.arange(part.documents + 1))),
-                    ],
-                    ["doc_id", "n_shingles", "content", "signatures"],
+                    [batch.column("doc_id")[part.first : part.last], pa.array(np.diff(offsets)), pa.array(content.view(np.int64)), lists],
+                    ["doc_id", "n_shingles", "content", "known"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, content bigint, signatures array<bigint>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, content bigint, known array<bigint>")
+
+
+def searching_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``mark, content``: the signatures that have to look for a partner elsewhere."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.passes(batch.column("text")):
+                elements, offsets = tx.shingles(tx.words(part), words)
+                marks, owner = signatures(elements, offsets, percent)
+                contents = _content(elements, offsets)[owner]
+                sent = _sorted_out(marks, contents)[0]
+                rows = pa.array(marks[sent].view(np.int64)), pa.array(contents[sent].view(np.int64))
+                yield pa.RecordBatch.from_arrays([*rows], ["mark", "content"])
+
+    return docs.select("text").mapInArrow(run, "mark bigint, content bigint")
+
+
+def shared_signatures(found: DataFrame, searching: DataFrame) -> DataFrame:
+    """``mark, content`` wherever different sets share a signature.
+
+    Most signatures have no partner and there are very many, so they are never
+    stored and move only once: sorted by set, a signature has a partner if
+    another set stands next to it.
+    """
+    order = Window.partitionBy("mark").orderBy("content")
+    once = searching.withColumn("before", F.lag("content").over(order)).where("before is null or before != content")
+    beside = F.coalesce(F.lag("content").over(order), F.lead("content").over(order))
+    shared = once.withColumn("beside", beside).where("beside is not null").select("mark", "content")
+    return shared.union(found.select(F.explode("known").alias("mark"), "content")).distinct()
 
 
 def element_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -162,6 +212,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     linked sets of the node's size can differ.  Elements of the node alone come
     first, as few other sets have them.
     """
+    # Stored, the pairs have a known size, and few pairs are sent to the sets instead of moving these.
+    pairs = stored(pairs, "pairs")
     for role in ("node", "pivot"):
         side = sets.select(F.col("content").alias(f"{role}_content"), F.col("elements").alias(f"{role}_set"))
         pairs = pairs.join(side, F.col(f"{role}.content") == F.col(f"{role}_content")).drop(f"{role}_content")
@@ -212,21 +264,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     like copies.  An empty table gives an empty result.
     """
     found = stored(sketches(docs, words, percent), "sketches")
-    marked = found.where("n_shingles > 0").select("content", F.explode("signatures").alias("mark"))
-    shared = (
-        marked.groupBy("mark")
-        .agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("n"))
-        .where("low != high")
-        .select("mark", "n")
-    )
-    members = stored(marked.join(shared, "mark").distinct(), "members")
+    members = stored(shared_signatures(found, searching_signatures(docs, words, percent)), "members")
     # The set that shares most signatures is nearest to the centre of its group, so it makes the best pivot.
-    nodes = members.groupBy("content").agg((-F.sum("n")).alias("rank"))
+    sizes = members.groupBy("mark").agg(F.count("*").alias("n"))
+    nodes = members.join(sizes, "mark").groupBy("content").agg((-F.sum("n")).alias("rank"))
     nodes = stored(nodes.select("content", F.struct("rank", "content").alias("node")), "nodes")
     holders = found.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(
-        element_sets(docs.join(holders.join(nodes, "content", "left_semi").select("doc_id"), "doc_id", "left_semi"), words), "sets"
-    )
+    # Stored, the list of documents has a known size, and a short one is sent to the texts instead of moving them.
+    wanted = stored(holders.join(nodes, "content", "left_semi").select("doc_id"), "wanted")
+    sets = stored(element_sets(docs.join(wanted, "doc_id", "left_semi"), words), "sets")
     roots = linked_sets(members.join(nodes, "content").select("mark", "node"), sets, percent)
     roots = roots.select(F.col("node.content").alias("content"), F.col("root.content").alias("root"))
     rooted = holders.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
