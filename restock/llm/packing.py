@@ -9,7 +9,6 @@ the least room that still holds it.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from restock.llm import text as tx
 from restock.llm.storage import documents, stored
 
 WINDOW = 4096
@@ -29,8 +29,13 @@ END_ID = 2
 GROUP_PIECES = 50_000
 # Distinct words whose ids a worker remembers.
 CACHED_WORDS = 600_000
-# A full stop or comma that ends a word; the tokenizer parts it from a letter or digit before it.
-_CLOSING = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
+# Text that is split at once: less than elsewhere, as the tokenizer and its words already take much of a worker's memory.
+PASS_BYTES = 1 << 18
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+# The tokenizer parts a full stop or comma from a small letter or digit before it.
+_CLOSES = np.isin(np.arange(256), list(b".,"))
+_PLAIN = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
 
 
 class WordIds:
@@ -72,26 +77,43 @@ class WordIds:
         self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)]) if ids else self.ids
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
 
-    @staticmethod
-    def folded(text: bytes) -> bytes:
-        """Lower-case A-Z where that can't change the ids: not beside combining marks, nor in the names of special tokens."""
-        return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text's ids begin (one more entry than texts)."""
+    def encode(self, part: tx.Pass) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a pass in a row, and where each text's ids begin (one more entry than texts)."""
         if len(self.places) > CACHED_WORDS:
             self.forget()
-        split = [_CLOSING.sub(rb" \1", self.folded(t)).split() for t in texts]
-        counts = np.cumsum([0, *map(len, split)])
-        found = list(chain.from_iterable(split))
-        new = set(found).difference(self.places)
+        data = folded(part)
+        inside = ~tx.SPACE[data]
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        # A closing full stop or comma stands alone, so that fewer distinct words are left.
+        starts[1:-1] |= _CLOSES[data[1:-1]] & _PLAIN[data[:-2]] & ~inside[2:]
+        edges = part.offsets[1:-1]
+        edges = edges[edges < len(data)]
+        starts[edges] = inside[edges]
+        begins = np.flatnonzero(starts)
+        bounds = np.append(np.cumsum(inside)[begins] - 1, inside.sum()).astype(np.int64)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]
+        found = pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).dictionary_encode()
+        spelled = found.dictionary.to_pylist()
+        new = set(spelled).difference(self.places)
         if new:
             self.learn(sorted(new))
-        places = np.fromiter(map(self.places.__getitem__, found), np.int64, len(found))
+        places = np.fromiter(map(self.places.__getitem__, spelled), np.int64, len(spelled))[found.indices.to_numpy()]
         lengths = self.first[places + 1] - self.first[places]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.first[places] - (ends - lengths), lengths)]
-        return ids, np.concatenate([[0], ends])[counts]
+        return ids, np.concatenate([[0], ends])[np.searchsorted(begins, part.offsets)]
+
+
+def folded(part: tx.Pass) -> np.ndarray:
+    """The bytes with A-Z in lower case where that can't change the ids: not beside combining marks, nor in the names of special tokens."""
+    data = _LOWER[part.data]
+    kept = (part.data == 0xCC) | (part.data == 0xCD)
+    kept[:-1] |= (part.data[:-1] == ord("<")) & (part.data[1:] == ord("|"))
+    for doc in np.unique(np.searchsorted(part.offsets, np.flatnonzero(kept), "right")) - 1:
+        own = slice(part.offsets[doc], part.offsets[doc + 1])
+        data[own] = part.data[own]
+    return data
 
 
 _loaded: dict[str, WordIds] = {}
@@ -110,14 +132,16 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
         if tokenizer not in _loaded:
             _loaded[tokenizer] = WordIds(tokenizer)
         for batch in batches:
-            texts, doc_ids = batch.column("text").cast(pa.large_binary()).fill_null(b""), batch.column("doc_id")
-            for i in range(0, len(texts), 256):
-                some = texts[i : i + 256].to_pylist()
-                ids, first = _loaded[tokenizer].encode(some)
+            doc_ids = batch.column("doc_id")
+            for part in tx.passes(batch.column("text"), PASS_BYTES):
+                ids, first = _loaded[tokenizer].encode(part)
                 rows: list[tuple[int, int, int, int, bytes]] = []
-                for k in range(len(some)):
+                for k in range(part.documents):
                     own = np.append(ids[first[k] : first[k + 1]], np.uint32(END_ID)).astype("<u4")
-                    rows += [(i + k, s, min(window, len(own) - s), len(own), own[s : s + window].tobytes()) for s in range(0, len(own), window)]
+                    rows += [
+                        (part.first + k, s, min(window, len(own) - s), len(own), own[s : s + window].tobytes())
+                        for s in range(0, len(own), window)
+                    ]
                 place, start, length, total, data = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids.take(pa.array(place)), *(pa.array(x, pa.int64()) for x in (start, length, total)), pa.array(data, pa.binary())],
