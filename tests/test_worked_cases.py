@@ -51,8 +51,8 @@ def test_supplier_tiers_prefer_recommended_part_over_cheaper_other(spark):
 
 def _ranked(spark, need, caps):
     return spark.createDataFrame(
-        [(1, 5, 5, need, i + 1, cap, 100 + i, 9, 50, 5, 5) for i, cap in enumerate(caps)],
-        "branch_id long, head_drug_id long, head_form_id long, group_need int, rank int, lot_cap int, lot_id long, "
+        [(1, 5, 5, 70, need, i + 1, cap, 100 + i, 9, 50, 5, 5) for i, cap in enumerate(caps)],
+        "branch_id long, head_drug_id long, head_form_id long, demand_id long, group_need int, rank int, lot_cap int, lot_id long, "
         "donor_id long, sku_id long, drug_id long, form_id long",
     )
 
