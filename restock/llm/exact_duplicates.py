@@ -8,6 +8,8 @@ index, and those it lacks are appended.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,31 @@ from restock.llm.storage import documents, new_folder, stored
 class DigestIndex:
     """Digests of every text admitted so far, with the document that holds each.
 
-    ``folder`` keeps the index between runs and must be given the same number
-    of buckets each time; by default that is the session's number of shuffle
-    partitions.  Admitting the same rows again changes nothing, so a load that
-    was interrupted can simply be repeated.
+    ``folder`` keeps the index between runs, with the number of buckets that it
+    was made with: ``buckets``, or else the session's number of shuffle
+    partitions at that time.  Admitting the same rows again changes nothing, so
+    a load that was interrupted can simply be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.table = "digests_" + folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        self.spark, folder = spark, folder.rstrip("/")
+        self.buckets = self._layout(folder, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.table = f"digests_{sha256(folder.encode()).hexdigest()[:32]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{self.table}` (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{folder}/digests'"
         )
+        spark.catalog.refreshTable(self.table)
+
+    def _layout(self, folder: str, buckets: int) -> int:
+        """The number of buckets stored with the index; a new index stores the given one."""
+        path, number = f"{folder}/layout", self.spark.range(1).select(F.lit(buckets).alias("buckets"))
+        number.write.mode("ignore").parquet(path)
+        layout = self.spark.read.schema("buckets int").parquet(path)
+        if layout.isEmpty():  # The first write was interrupted.
+            number.write.mode("append").parquet(path)
+            layout = self.spark.read.schema("buckets int").parquet(path)
+        return layout.first()[0]
 
     def admit(self, docs: DataFrame) -> DataFrame:
         """``doc_id, digest, keep_id, group_size, kept`` for every row of ``docs`` (``doc_id, text``), after adding its new texts.
