@@ -32,6 +32,11 @@ def rotating_weights(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> D
     )
 
 
+def identity(docs: DataFrame) -> Column:
+    """Tells rows apart that repeat a doc_id; rows alike in all columns are interchangeable."""
+    return F.xxhash64(*[docs[c] for c in docs.columns])
+
+
 def targets(sources: DataFrame, epochs: int) -> DataFrame:
     """Add ``target`` and the virtual time ``cut`` at which the budget is spent to ``lane, weight, source_size``.
 
@@ -54,7 +59,7 @@ def targets(sources: DataFrame, epochs: int) -> DataFrame:
 
 
 def queued(docs: DataFrame, weights: DataFrame, epochs: int = 3, seed: int = 1) -> DataFrame:
-    """Every copy of every document: ``doc_id, size, source_size, target, epoch, finish, taken``.
+    """Every copy of every document: ``doc_id, row, size, source_size, target, epoch, finish, taken``.
 
     ``docs`` needs ``doc_id, text, source``; other columns are ignored, and
     rows that repeat a document are documents of their own.  A size is a number
@@ -65,7 +70,7 @@ def queued(docs: DataFrame, weights: DataFrame, epochs: int = 3, seed: int = 1)
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / F.lit(float(2**53))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sizes = stored(docs.select("doc_id", lane().alias("lane"), words.alias("size"), draw.alias("draw")), "sizes")
+    sizes = stored(docs.select("doc_id", lane().alias("lane"), words.alias("size"), draw.alias("draw"), identity(docs).alias("row")), "sizes")
     sources = sizes.groupBy("lane").agg(
         F.sum("size").alias("source_size"), F.ceil(F.sum(F.col("size") + 1) / SLICE_WORDS).alias("slices")
     )
@@ -76,21 +81,22 @@ def queued(docs: DataFrame, weights: DataFrame, epochs: int = 3, seed: int = 1)
     starts = sliced.groupBy("lane", "slice").agg(F.sum("size").alias("sum")).select(
         "lane", "slice", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("sent")
     )
-    inside = Window.partitionBy("lane", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("lane", "slice").orderBy("draw", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     running = sliced.withColumn("inside", F.sum("size").over(inside)).join(starts, ["lane", "slice"])
     copies = running.join(sources.drop("slices"), "lane").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     sent = F.col("epoch") * F.col("source_size") + F.col("sent") + F.col("inside")
     return copies.select(
-        "doc_id", "size", "source_size", "target", "epoch", (sent / F.col("weight")).alias("finish"),
+        "doc_id", "row", "size", "source_size", "target", "epoch", (sent / F.col("weight")).alias("finish"),
         ((sent - F.col("size") / 2) <= F.col("cut") * F.col("weight")).alias("taken"),
     )
 
 
 def mixed(docs: DataFrame, weights: DataFrame, epochs: int = 3) -> DataFrame:
     """The mix itself: documents with their own columns, repeated as often as taken, in order of virtual finish time."""
-    order = queued(docs, weights, epochs).where("taken").select(F.col("doc_id").alias("mix_id"), "epoch", F.col("finish").alias("mix_finish"))
-    picks = order.distinct()
-    return docs.join(picks, F.col("doc_id") == F.col("mix_id")).orderBy("mix_finish", "mix_id").select(*[docs[c] for c in docs.columns])
+    picks = queued(docs, weights, epochs).where("taken").select("doc_id", "row", "finish")
+    # Equal rows are queued one by one, so each of their picks needs just one of them.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"], identity(docs).alias("row"))
+    return whole.dropDuplicates(["doc_id", "row"]).join(picks, ["doc_id", "row"]).orderBy("finish", "doc_id", "row").select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
