@@ -12,11 +12,11 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, longest: int = 100_000) -> tuple[list[bytes], np.ndarray]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[bytes], np.ndarray]:
     """At most ``per_class`` texts of each class with their labels, chosen by a hash of doc_id.
 
-    ``labels`` has ``doc_id`` and ``label``.  Only texts of up to ``longest``
-    characters are used for training, which bounds what the driver receives.
+    ``labels`` has ``doc_id`` and ``label``.  The driver receives these texts
+    whole, however long they are; a null text counts as empty.
     """
     rows = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("truth"))
     chosen = None
@@ -26,8 +26,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     found = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-        .where(F.length("text") <= longest)
-        .select("doc_id", "text", "truth")
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "truth")
         .collect()
     )
     found.sort(key=lambda r: (r.doc_id, r.text))

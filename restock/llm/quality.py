@@ -23,8 +23,8 @@ from restock.llm.storage import documents
 
 TRAINING_DOCUMENTS = 1500
 FILTERS, WIDTH, CHUNK = 16, 4, 256
-# Chunks of one document that a training step looks at, spread over the whole text.
-TRAINING_CHUNKS = 8
+# Chunks that one numpy step of training covers.
+TRAINING_CHUNKS = 512
 # Byte positions that one numpy step covers.
 BLOCK = 1 << 15
 
@@ -69,11 +69,10 @@ class QualityModel:
 
 
 def _training_chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks spread over each text, the number of valid positions in each, and each chunk's text."""
+    """All chunks of each text, the number of valid positions in each, and each chunk's text."""
     rows, valid, owner = [], [], []
     for i, text in enumerate(texts):
-        n = -(-max(len(text), 1) // CHUNK)
-        for j in sorted({int(x) for x in np.linspace(0, n - 1, min(n, TRAINING_CHUNKS))}):
+        for j in range(-(-max(len(text), 1) // CHUNK)):
             piece = text[j * CHUNK : (j + 1) * CHUNK + WIDTH - 1]
             rows.append(np.frombuffer(piece.ljust(CHUNK + WIDTH - 1, b"\0"), np.uint8))
             valid.append(max(1, min(CHUNK, len(text) - j * CHUNK)))
@@ -81,8 +80,20 @@ def _training_chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.array(rows), np.array(valid), np.array(owner)
 
 
+def _strongest(tables: np.ndarray, data: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk: where it is, and how strong."""
+    found = []
+    for a in range(0, len(data), TRAINING_CHUNKS):
+        some = data[a : a + TRAINING_CHUNKS]
+        response = sum(tables[k][some[:, k : k + CHUNK]] for k in range(WIDTH))
+        response[np.arange(CHUNK) >= valid[a : a + TRAINING_CHUNKS][:, None]] = -1e9
+        place = response.argmax(1)
+        found.append((place, np.take_along_axis(response, place[:, None], 1)[:, 0]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def train(texts: list[bytes], truth: np.ndarray, rounds: int = 8, batch: int = 64, rate: float = 0.02) -> QualityModel:
-    """Fit the network with Adam; classes weigh the same.  Without both classes every text gets a constant score."""
+    """Fit the network with Adam; classes weigh the same.  Without both classes every text gets a constant score: 1 if there are no texts at all, as nothing is known to be bad."""
     rng = np.random.default_rng(5)
     model = QualityModel(
         rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
@@ -90,7 +101,7 @@ def train(texts: list[bytes], truth: np.ndarray, rounds: int = 8, batch: int = 6
     )
     if len(set(truth.tolist())) < 2:
         share = (truth.sum() + 1) / (len(truth) + 2)
-        model.out[:], model.shift = 0, float(np.log(share / (1 - share)))
+        model.out[:], model.shift = 0, float(np.log(share / (1 - share))) if len(truth) else 30.0
         return model
     weight = np.where(truth == 1, 0.5 / truth.mean(), 0.5 / (1 - truth.mean()))
     rows, valid, owner = _training_chunks(texts)
@@ -104,10 +115,8 @@ def train(texts: list[bytes], truth: np.ndarray, rounds: int = 8, batch: int = 6
             counts = starts[some + 1] - starts[some]
             doc = np.repeat(np.arange(len(some)), counts)
             data = rows[which]
-            response = sum(model.tables[k][data[:, k : k + CHUNK]] for k in range(WIDTH))
-            response[np.arange(CHUNK) >= valid[which][:, None]] = -1e9
-            place = response.argmax(1)
-            top = np.take_along_axis(response, place[:, None], 1)[:, 0] + model.bias
+            place, top = _strongest(model.tables, data, valid[which])
+            top = top + model.bias
             means = np.zeros((len(some), FILTERS))
             np.add.at(means, doc, np.maximum(top, 0) / counts[doc][:, None])
             error = (sigmoid(means @ model.out + values[3][0]) - truth[some]) * weight[some] / len(some)

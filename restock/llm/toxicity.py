@@ -115,7 +115,8 @@ def train(texts: list[bytes], truth: np.ndarray) -> ToxicityModel:
     """Train dictionaries and thresholds on texts with label 1 (toxic) or 0.
 
     The ordinary dictionary is trained in rounds: words of ordinary documents
-    that still compress better with the toxic one are added to it.
+    that still compress better with the toxic one are added to it.  Without
+    texts nothing is known to be toxic, and every score is next to 0.
     """
     seen = Counter(), Counter()
     for text, label in zip(texts, truth):
@@ -134,8 +135,10 @@ def train(texts: list[bytes], truth: np.ndarray) -> ToxicityModel:
         if not missed:
             break
         common = list(dict.fromkeys(missed[: ORDINARY_WORDS // 3] + common))[:ORDINARY_WORDS]
-    features = np.array([model.features(t) for t in texts]).reshape(len(texts), -1)
-    model.weights = logistic_fit(features if len(texts) else np.zeros((0, 2 * len(GAINS))), truth, 0.1)
+    if texts:
+        model.weights = logistic_fit(np.array([model.features(t) for t in texts]), truth, 0.1)
+    else:
+        model.weights[-1] = -30
     return model
 
 
