@@ -38,6 +38,16 @@ def test_later_load_keeps_earlier_documents(spark):
         assert sorted(r.doc_id for r in exact_duplicates.without_copies(second, index).collect()) == [5]
 
 
+def test_index_keeps_its_layout_between_sessions(spark):
+    folder, rows = new_folder(spark, "index"), [(i, f"text {i}") for i in range(200)]
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    assert exact_duplicates.without_copies(frame(spark, rows), exact_duplicates.DigestIndex(spark, folder)).count() == 200
+    spark.sql(f"DROP TABLE {exact_duplicates.DigestIndex(spark, folder).table}")
+    later = exact_duplicates.DigestIndex(other, folder)
+    assert exact_duplicates.without_copies(frame(other, [(i + 1000, t) for i, t in rows]), later).count() == 0
+
+
 def test_mix_follows_weights(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, rng.randrange(1, 40)), ("a", "b", "c", None)[min(i % 8, 3)]) for i in range(2000)]
@@ -146,6 +156,12 @@ def test_classifiers_tell_held_out_texts_apart(spark, docs, module):
     assert all(0 <= r.score <= 1 for r in module.scored(docs, model).collect())
 
 
+def test_classifiers_without_labelled_texts(spark, docs):
+    nothing = np.zeros(0)
+    assert {round(r.score, 6) for r in toxicity.scored(docs, toxicity.train([], nothing)).collect()} == {0}
+    assert {round(r.score, 6) for r in quality.scored(docs, quality.train([], nothing)).collect()} == {1}
+
+
 def test_toxic_words_count_with_symbols_around_them(spark):
     rng = random.Random(6)
     marked = [f"{sentence(rng, 30)} nasty vile {sentence(rng, 30)} nasty" for _ in range(100)]
