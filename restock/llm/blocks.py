@@ -23,6 +23,8 @@ from restock.llm import text as tx
 from restock.llm.storage import new_folder, stored
 
 BLOCK_BYTES = 8 << 20
+# Bytes of text that one numpy pass works on: small enough for a processor's cache.
+PASS_BYTES = 1 << 18
 ENTRIES = "share int, block long, topic int, keys binary, first binary, second binary"
 TOTALS = -1
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -190,5 +192,5 @@ def block_passes(docs: pa.Table) -> Iterable[tuple[tx.Pass, np.ndarray]]:
     """Passes over a block's texts with the ids of their documents."""
     for batch in docs.to_batches():
         ids = np.asarray(batch.column("doc_id"))
-        for part in tx.passes(batch.column("text")):
+        for part in tx.passes(batch.column("text"), PASS_BYTES):
             yield part, ids[part.first : part.last]

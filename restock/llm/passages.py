@@ -47,26 +47,28 @@ class Stretches:
 
 def stretches(part: tx.Pass) -> Stretches:
     n, sums = len(part.data), tx.byte_sums(part.data)
-    none = np.zeros(0, np.int64)
     if n < LENGTH:
+        none = np.zeros(0, np.int64)
         return Stretches(none, none, none.view(np.uint64), none, sums)
-    begins = np.arange(n - ANCHOR + 1)
-    grams = tx.window_hashes(sums, begins, begins + ANCHOR)
+    grams = tx.every_window(sums, ANCHOR)
     low = np.uint64((1 << 40) - 1)
-    ranks = (grams & ~low) | begins.astype(np.uint64)
+    ranks = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= SPREAD:
         ranks = np.minimum(ranks[:-width], ranks[width:])
         width *= 2
     ranks = np.minimum(ranks[: n - LENGTH + 1], ranks[SPREAD - width :][: n - LENGTH + 1])
-    place = (ranks & low).astype(np.int64)
-    doc = np.repeat(np.arange(part.documents), np.diff(part.offsets))[: n - LENGTH + 1]
-    start = np.flatnonzero(np.arange(n - LENGTH + 1) + LENGTH <= part.offsets[1:][doc])
-    if not len(start):
-        return Stretches(none, none, none.view(np.uint64), none, sums)
-    edge = np.flatnonzero((place[start][1:] != place[start][:-1]) | (doc[start][1:] != doc[start][:-1]))
-    first, last = start[np.append(0, edge + 1)], start[np.append(edge, len(start) - 1)]
-    return Stretches(first, last, grams[place[first]], doc[first], sums)
+    # A rank names its place, so a stretch ends where the rank changes, and also where windows begin to leave their document.
+    new = np.ones(len(ranks), bool)
+    np.not_equal(ranks[1:], ranks[:-1], out=new[1:])
+    edges = np.concatenate([part.offsets, part.offsets[1:] - LENGTH + 1])
+    new[edges[(edges >= 0) & (edges < len(new))]] = True
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(ranks)) - 1
+    doc = np.searchsorted(part.offsets, first, "right") - 1
+    inside = first + LENGTH <= part.offsets[doc + 1]
+    first, last, doc = first[inside], last[inside], doc[inside]
+    return Stretches(first, last, grams[(ranks[first] & low).astype(np.int64)], doc, sums)
 
 
 def _undecided(found: Stretches, ids: np.ndarray, answers: Answers) -> tuple[np.ndarray, np.ndarray]:

@@ -44,7 +44,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits (a 64-bit finaliser)."""
     h = h ^ (h >> np.uint64(33))
-    h = h * np.uint64(0xFF51AFD7ED558CCD)
+    h *= np.uint64(0xFF51AFD7ED558CCD)
     h ^= h >> np.uint64(33)
     h *= np.uint64(0xC4CEB9FE1A85EC53)
     h ^= h >> np.uint64(33)
@@ -124,6 +124,11 @@ def window_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
+def every_window(sums: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every stretch of ``length`` bytes, as ``window_hashes`` gives it."""
+    return mixed((sums[length:] - sums[:-length]) * powers(len(sums))[1][: len(sums) - length])
+
+
 def document_of(offsets: np.ndarray) -> np.ndarray:
     """For items counted by ``offsets``, the number of the document that holds each."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
