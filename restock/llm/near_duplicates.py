@@ -36,6 +36,8 @@ BAND_RATIO = 1.5
 # under SELECTIVE elements.  Beyond SOME, a third of all parts are free of differences, and parts without elements are
 # left out: that all free parts of a linked pair are empty is less likely than one in a million.
 FEW, SOME, SELECTIVE = 3, 20, 5
+# Sets compared with one pivot whose differences are looked through in one task.
+GROUP_SETS = 5_000
 
 
 def differing(percent: int, total: int) -> int:
@@ -234,24 +236,42 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
 
 
+def _differences(placed: DataFrame) -> DataFrame:
+    """``pivot, element, content, root, distance, bound`` wherever sets of different components share a difference from their pivot.
+
+    ``placed`` has compared sets with their components.  A pivot's sets meet in
+    one task as whole lists of elements, which are taken apart only there; the
+    lists of a large group are dealt out by element instead.
+    """
+    groups = placed.groupBy("pivot").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sets"))
+    mixed = stored(groups.where("low != high").select("pivot", "sets"), "mixed")
+    whole, single = F.array("apart"), F.transform("apart", lambda e: F.array(e))
+    lists = placed.join(mixed, "pivot").withColumn("elements", F.explode(F.when(F.col("sets") <= GROUP_SETS, whole).otherwise(single)))
+    part = F.when(F.col("sets") > GROUP_SETS, F.element_at("elements", 1)).otherwise(0)
+    dealt = lists.select("pivot", part.alias("part"), "elements", "content", "root", "distance", "bound").repartition("pivot", "part")
+    same = Window.partitionBy("pivot", "part", "element")
+    apart = dealt.withColumn("element", F.explode("elements")).drop("elements")
+    return apart.withColumn("low", F.min("root").over(same)).withColumn("high", F.max("root").over(same)).where("low != high").drop("part", "low", "high")
+
+
 def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node, root``: components of the sets that link, given groups (``mark, node``) in which every link has a common one."""
+    """``content, root``: components of the sets that link, given groups (``mark, node``) in which every link has a common one."""
     pivots = members.groupBy("mark").agg(F.min("node").alias("pivot"))
     pairs = members.join(pivots, "mark").where("node != pivot").select("pivot", "node").distinct()
     compared = stored(_compared(pairs, sets, percent), "compared")
-    roots = stored(connected_components(_links(compared)), "roots")
-    placed = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("pivot").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = placed.join(mixed, "pivot", "left_semi").select(
-        F.explode("apart").alias("element"), "pivot", "node", "root", "distance", "bound"
-    ).select(F.xxhash64("pivot", "element").alias("mark"), "node", "root", "distance", "bound")
-    shared = apart.groupBy("mark").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    apart = stored(apart.join(shared, "mark", "left_semi"), "apart")
+    roots = connected_components(_links(compared)).select(F.col("node.content").alias("content"), F.col("root.content").alias("root"))
+    roots = stored(roots, "roots")
+    found = compared.select(F.col("pivot.content").alias("pivot"), F.col("node.content").alias("content"), "distance", "bound", "apart")
+    placed = found.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
+    apart = stored(_differences(placed), "apart")
     near = F.abs(F.col("x.distance") - F.col("y.distance")) <= F.least("x.bound", "y.bound")
-    pairs = apart.alias("x").join(apart.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.root") < F.col("y.root")) & near)
-    pairs = pairs.select(F.col("x.node").alias("pivot"), F.col("y.node").alias("node")).distinct()
-    more = stored(_links(_compared(pairs, sets, percent)), "links")
-    return roots if more.isEmpty() else stored(connected_components(more.union(roots.select("node", "root"))), "roots")
+    same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.element") == F.col("y.element"))
+    pairs = apart.alias("x").join(apart.alias("y"), same & (F.col("x.root") < F.col("y.root")) & near)
+    pairs = pairs.select(F.struct(F.col("x.content")).alias("pivot"), F.struct(F.col("y.content")).alias("node")).distinct()
+    more = stored(_links(_compared(pairs, sets, percent)).select(F.col("a.content").alias("a"), F.col("b.content").alias("b")), "links")
+    if more.isEmpty():
+        return roots
+    return connected_components(more.union(roots)).select(F.col("node").alias("content"), "root")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -274,7 +294,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = stored(holders.join(nodes, "content", "left_semi").select("doc_id"), "wanted")
     sets = stored(element_sets(docs.join(wanted, "doc_id", "left_semi"), words), "sets")
     roots = linked_sets(members.join(nodes, "content").select("mark", "node"), sets, percent)
-    roots = roots.select(F.col("node.content").alias("content"), F.col("root.content").alias("root"))
     rooted = holders.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = stored(rooted.join(smallest, "root").select("content", "component_id"), "classes")
