@@ -399,14 +399,18 @@ def priority_cleanup(maker_priorities: DataFrame, orphans: DataFrame) -> DataFra
     return maker_priorities.join(drop, ROW_KEY, "left_anti")
 
 
-def orphan_makers_over_history(changes: DataFrame, substitutes: DataFrame, skus: DataFrame) -> DataFrame:
+def orphan_makers_over_history(
+    changes: DataFrame, substitutes: DataFrame, skus: DataFrame, disabled: DataFrame | None = None
+) -> DataFrame:
     """Orphan makers of each disabling change, judging other members as they stood then.
 
     A remaining member's state is its latest change image before the message,
     else its stored row, so a member disabled by an earlier message no longer
-    keeps its makers in the group.
+    keeps its makers in the group.  ``disabled`` names the disabling changes to
+    judge if it isn't all of them.
     """
-    disabled = substitutes_disabled(changes)
+    if disabled is None:
+        disabled = substitutes_disabled(changes)
     active = skus.where(F.col("active")).select("drug_id", "form_id", "maker_id").distinct()
     members = substitutes.select(
         F.col("member_id").alias("r_member_id"), "owner_id", "default_id",
@@ -436,6 +440,6 @@ def orphan_makers_over_history(changes: DataFrame, substitutes: DataFrame, skus:
     )
     kept = state.where(not_true("r_disabled")).join(active, ["drug_id", "form_id"]).select("msg_id", "maker_id").distinct()
     leaving = disabled.join(active, ["drug_id", "form_id"]).select(
-        "msg_id", "owner_id", "head_drug_id", "head_form_id", "maker_id"
+        "msg_id", "owner_id", "default_id", "head_drug_id", "head_form_id", "maker_id"
     )
     return leaving.join(kept, ["msg_id", "maker_id"], "left_anti").distinct()

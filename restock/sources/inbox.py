@@ -135,8 +135,12 @@ def parse_inbox(inbox: DataFrame) -> DataFrame:
     known kind whose required fields are present, non-null and numeric where
     numbers are expected; quoted numbers count as numbers.
     """
-    msgs = inbox.dropDuplicates(["msg_id"])
-    parsed = msgs.withColumn(
+    return parse_bodies(inbox.dropDuplicates(["msg_id"]))
+
+
+def parse_bodies(messages: DataFrame) -> DataFrame:
+    """``parse_inbox`` for messages as they come, repeated deliveries included."""
+    parsed = messages.withColumn(
         "j", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     )
     # The JSON reader stops after the first value; as the only element of an array, trailing text is an error.
@@ -231,9 +235,11 @@ def _image(side: str) -> Column:
     return F.struct(*fields).alias(side)
 
 
-def substitute_changes(parsed: DataFrame) -> DataFrame:
-    """Typed change images of substitute-group members: ``msg_id, before, after``."""
-    return _valid(parsed, "substitute_update").select("msg_id", "sent_at", "user_name", _image("before"), _image("after"))
+def substitute_changes(parsed: DataFrame, *more: str) -> DataFrame:
+    """Typed change images of substitute-group members: ``msg_id, before, after``, and ``more`` columns of the messages."""
+    return _valid(parsed, "substitute_update").select(
+        "msg_id", "sent_at", "user_name", *more, _image("before"), _image("after")
+    )
 
 
 def write_inbox_split(parsed: DataFrame, out_dir: str) -> None:

@@ -1,10 +1,10 @@
 """Streaming jobs: plan edits, maker-priority edits, priority cleanup and manual orders.
 
 Every job's result after a batch is a pure function of the stored tables and
-the messages seen so far, written as the batch's snapshot.  That makes each
-batch idempotent (a re-run writes an identical snapshot beside the first) and
-the final result independent of how messages were split into batches or in
-which order files arrived.
+the messages seen so far.  Batches write new folders only, so a batch that
+runs again writes the same rows beside the first attempt, and the final result
+depends neither on how messages were split into batches nor on the order in
+which files arrived.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from restock.operators import manual as mo
 from restock.operators import priorities as pr
 from restock.session import work_dir
 from restock.sources import inbox as ib
+from restock.streaming.histories import MESSAGE_COLUMNS, newest_rows, run_by_group, write_groups
 from restock.streaming.snapshots import batch_of, inbox_stream, latest_snapshot, read_latest, run_available, write_snapshot
 
 PLAN_STATE_SCHEMA = (
@@ -26,6 +27,8 @@ PLAN_STATE_SCHEMA = (
     "amount decimal(15,2), pieces int"
 )
 FLAG_SCHEMA = "matrix_id bigint, branch_id bigint, category_id bigint, clear_amount boolean, clear_pieces boolean"
+GROUP = ["owner_id", "default_id"]
+ORPHAN_SCHEMA = "msg_id bigint, owner_id bigint, default_id bigint, head_drug_id bigint, head_form_id bigint, maker_id bigint"
 LINE_STATE_SCHEMA = (
     "msg_id bigint, order_id bigint, demand_id bigint, offer_id bigint, sku_id bigint, supplier_id bigint, qty int, "
     "price decimal(15,2), cost decimal(25,2), excludable boolean, user_edited boolean"
@@ -138,30 +141,43 @@ def cleanup_over_history(
     return pr.priority_cleanup(maker_priorities, pr.orphan_makers_over_history(changes, substitutes, skus))
 
 
+def by_substitute_group(parsed: DataFrame, substitutes: DataFrame) -> DataFrame:
+    """Valid substitute changes, once for each group where the member is stored and for the one it was in before."""
+    homes = substitutes.groupBy("owner_id", "member_id").agg(F.collect_set("default_id").alias("homes"))
+    changes = ib.substitute_changes(parsed, "kind", "body").withColumns(
+        {"owner_id": F.col("after.owner_id"), "member_id": F.col("after.member_id")}
+    )
+    stored = F.coalesce("homes", F.array().cast("array<bigint>"))
+    groups = F.explode(F.array_union(stored, F.array("before.default_id"))).alias("default_id")
+    return changes.where(F.col("owner_id").isNotNull()).join(homes, ["owner_id", "member_id"], "left").select(
+        *MESSAGE_COLUMNS, "owner_id", groups
+    )
+
+
 def stream_priority_cleanup(
     spark: SparkSession, source: str, maker_priorities: DataFrame, substitutes: DataFrame, skus: DataFrame, out_dir: str
 ) -> DataFrame:
     """On substitute change events, remove head-product priorities of makers that left a group.
 
-    Removals only accumulate, and each is decided from the changes with lower
-    message ids, so the final table equals the batch result over all changes.
+    A change is judged by the earlier changes of its group's members, so the
+    stream keeps these by group.  A batch judges the groups it touches again
+    and writes the makers that left them; late messages may take a removal
+    back.  The result equals the batch result over all changes.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        parsed = ib.parse_inbox(batch)
-        valid = parsed.where(F.col("valid")).select(*[c for c in batch.columns])
-        seen = _append_messages(s, f"{out_dir}/messages", valid, batch_id, ib.INBOX_COLUMNS)
-        changes = ib.substitute_changes(ib.parse_inbox(seen))
-        write_snapshot(cleanup_over_history(maker_priorities, changes, substitutes, skus), f"{out_dir}/priorities", batch_id)
-
-    run_available(inbox_stream(spark, source, ("substitute_update",)), handle, f"{out_dir}/_checkpoint")
-    # The last batch's snapshot already holds the result over every change seen.
-    left_path = latest_snapshot(spark, f"{out_dir}/priorities")
-    if left_path is not None:
-        return spark.read.parquet(left_path)
-    seen = read_latest(spark, f"{out_dir}/messages", ib.INBOX_COLUMNS)
-    return cleanup_over_history(maker_priorities, ib.substitute_changes(ib.parse_inbox(seen)), substitutes, skus)
+    base = f"{out_dir}/orphans"
+    changes = by_substitute_group(ib.parse_bodies(inbox_stream(spark, source, ("substitute_update",))), substitutes)
+
+    def handle(histories: DataFrame, batch_id: int) -> None:
+        seen = ib.substitute_changes(ib.parse_inbox(histories.select(*MESSAGE_COLUMNS)))
+        touched = histories.select(*GROUP).distinct()
+        # A change tells the state of a member in all of its groups, but disables it in one; that group judges it.
+        disabled = pr.substitutes_disabled(seen).alias("d")
+        own = (F.col("d.owner_id") == F.col("t.owner_id")) & F.col("d.default_id").eqNullSafe(F.col("t.default_id"))
+        disabled = disabled.join(touched.alias("t"), own, "left_semi")
+        write_groups(pr.orphan_makers_over_history(seen, substitutes, skus, disabled), touched, GROUP, base, batch_id)
+
+    run_by_group(changes, GROUP, handle, out_dir)
+    return pr.priority_cleanup(maker_priorities, newest_rows(spark, ORPHAN_SCHEMA, GROUP, base))
 
 
 # Manual orders --------------------------------------------------------------------

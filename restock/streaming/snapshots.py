@@ -37,25 +37,31 @@ def batch_of(path: str) -> int:
     return int(path.rstrip("/").rsplit("/", 1)[1].split("=", 1)[1].split(".", 1)[0])
 
 
-def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> str | None:
-    """The newest complete snapshot under ``base`` with a batch id below ``before``."""
+def _snapshots(spark: SparkSession, base: str) -> dict[int, str]:
+    """A complete snapshot of each batch under ``base``."""
     fs, p = _fs(spark, base)
+    found: dict[int, str] = {}
     if not fs.exists(p):
-        return None
-    best = None
+        return found
     for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("batch=")):
-            continue
-        batch = int(name.split("=", 1)[1].split(".", 1)[0])
-        if before is not None and batch >= before:
+        path = st.getPath().toString()
+        if not (st.isDirectory() and st.getPath().getName().startswith("batch=")):
             continue
-        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        candidate = (batch, st.getPath().toString())
-        if best is None or candidate > best:
-            best = candidate
-    return best[1] if best else None
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found[batch_of(path)] = max(path, found.get(batch_of(path), ""))
+    return found
+
+
+def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot under ``base`` with a batch id below ``before``."""
+    found = {b: path for b, path in _snapshots(spark, base).items() if before is None or b < before}
+    return found[max(found)] if found else None
+
+
+def all_snapshots(spark: SparkSession, base: str, empty_schema: str) -> DataFrame:
+    """The rows of all batches under ``base``, each batch once, or an empty frame of ``empty_schema``."""
+    paths = list(_snapshots(spark, base).values())
+    return spark.read.parquet(*paths) if paths else spark.createDataFrame([], empty_schema)
 
 
 def read_latest(spark: SparkSession, base: str, empty_schema: str, before: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -14,6 +16,7 @@ from restock.operators import priorities as pr
 from restock.sources import inbox as ib
 from restock.sources.tables import Tables
 from restock.streaming import jobs as sj
+from restock.streaming.snapshots import INBOX_SCHEMA
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -133,3 +136,27 @@ def test_stream_manual_orders_equals_batch_after_restart(spark):
     batch, _ = mo.manual_order_apply(mo.manual_order_pick(requests, snaps), requests, none)
     assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
     assert batch.count() > 0
+
+
+def test_late_substitute_change_takes_a_removal_back(spark):
+    """Made-up messages: 20 takes the only enabled maker out of its group, and 10, which arrives later, had enabled another."""
+    source = tempfile.mkdtemp(prefix="inbox-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="cleanup-", dir="/tmp")
+    entry = {"owner_id": 1, "default_id": 5, "form_id": 1, "default_drug_id": 100, "default_form_id": 1}
+
+    def change(msg_id, member, drug, before, after):
+        images = {"before": {**entry, "member_id": member, "drug_id": drug, "disabled": before},
+                  "after": {**entry, "member_id": member, "drug_id": drug, "disabled": after}}
+        row = (msg_id, "substitute_update", dt.datetime(2024, 1, 1), "ann", json.dumps(images))
+        spark.createDataFrame([row], INBOX_SCHEMA).write.mode("append").parquet(source)
+
+    skus = spark.createDataFrame([(100, 1, 7, True), (200, 1, 7, True)], "drug_id long, form_id long, maker_id long, active boolean")
+    members = spark.createDataFrame(
+        [(1, 1, 5, 100, 1, False), (2, 1, 5, 200, 1, True)],
+        "member_id long, owner_id long, default_id long, drug_id long, form_id long, disabled boolean",
+    )
+    stored = spark.createDataFrame([(1, 100, 1, 7, 1)], "owner_id long, drug_id long, form_id long, maker_id long, priority int")
+    change(20, 1, 100, False, True)
+    assert sj.stream_priority_cleanup(spark, source, stored, members, skus, out).count() == 0
+    change(10, 2, 200, True, False)
+    assert sj.stream_priority_cleanup(spark, source, stored, members, skus, out).count() == 1
