@@ -224,6 +224,13 @@ def maker_use_edits(parsed: DataFrame) -> DataFrame:
     )
 
 
+def edited_products(parsed: DataFrame) -> DataFrame:
+    """Valid priority and use-flag messages as they came, with the owner and product that they edit."""
+    mine = parsed.where(F.col("valid") & F.col("kind").isin("priority", "maker_use"))
+    ids = [_num(c).alias(c) for c in ("owner_id", "drug_id", "form_id")]
+    return mine.select("msg_id", "kind", "sent_at", "user_name", "body", *ids)
+
+
 def _image(side: str) -> Column:
     img = F.col("j")[side]
     fields = []

@@ -82,12 +82,16 @@ def write_groups(rows: DataFrame, touched: DataFrame, keys: list[str], base: str
     write_snapshot(touched.select(*keys, version).distinct(), f"{base}/groups", batch_id)
 
 
-def newest_rows(spark: SparkSession, schema: str, keys: list[str], base: str) -> DataFrame:
-    """The rows of every group written so far, in its newest version."""
+def newest_groups(spark: SparkSession, keys: list[str], base: str) -> DataFrame:
+    """Every group written so far with the version that holds its rows."""
     ids = ", ".join(f"{k} bigint" for k in keys)
-    groups = all_snapshots(spark, f"{base}/groups", f"{ids}, version bigint")
-    groups = groups.groupBy(*keys).agg(F.max("version").alias("version")).alias("g")
-    rows = all_snapshots(spark, f"{base}/rows", f"{schema}, version bigint").alias("r")
+    return all_snapshots(spark, f"{base}/groups", f"{ids}, version bigint").groupBy(*keys).agg(F.max("version").alias("version"))
+
+
+def newest_rows(spark: SparkSession, empty_schema: str, keys: list[str], base: str) -> DataFrame:
+    """The rows of every group written so far, in its newest version."""
+    groups = newest_groups(spark, keys, base).alias("g")
+    rows = all_snapshots(spark, f"{base}/rows", f"{empty_schema}, version bigint").alias("r")
     same = F.col("r.version") == F.col("g.version")
     for k in keys:
         same &= F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}"))

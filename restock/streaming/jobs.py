@@ -14,22 +14,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.functions import first_by
 from restock.operators import category_plans as cp
 from restock.operators import manual as mo
 from restock.operators import priorities as pr
 from restock.session import work_dir
 from restock.sources import inbox as ib
-from restock.streaming.histories import MESSAGE_COLUMNS, newest_rows, run_by_group, write_groups
-from restock.streaming.snapshots import batch_of, inbox_stream, latest_snapshot, read_latest, run_available, write_snapshot
+from restock.streaming.histories import MESSAGE_COLUMNS, newest_groups, newest_rows, run_by_group, write_groups
+from restock.streaming.snapshots import all_snapshots, inbox_stream, run_available, write_snapshot
 
-PLAN_STATE_SCHEMA = (
+PLAN_EDIT_SCHEMA = (
     "msg_id bigint, matrix_id bigint, branch_id bigint, category_id bigint, category_type string, "
     "amount decimal(15,2), pieces int"
 )
 FLAG_SCHEMA = "matrix_id bigint, branch_id bigint, category_id bigint, clear_amount boolean, clear_pieces boolean"
+PRIORITY_SCHEMA = (
+    "owner_id bigint, drug_id bigint, form_id bigint, maker_id bigint, priority int, in_use boolean, "
+    "changed_at timestamp_ntz, changed_by string"
+)
 GROUP = ["owner_id", "default_id"]
 ORPHAN_SCHEMA = "msg_id bigint, owner_id bigint, default_id bigint, head_drug_id bigint, head_form_id bigint, maker_id bigint"
-LINE_STATE_SCHEMA = (
+LINE_SCHEMA = (
     "msg_id bigint, order_id bigint, demand_id bigint, offer_id bigint, sku_id bigint, supplier_id bigint, qty int, "
     "price decimal(15,2), cost decimal(25,2), excludable boolean, user_edited boolean"
 )
@@ -40,46 +45,26 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _append_messages(spark: SparkSession, base: str, batch: DataFrame, batch_id: int, schema: str) -> DataFrame:
-    """Messages seen so far: the previous batch's set plus this batch's, each msg_id once."""
-    seen = read_latest(spark, base, schema, before=batch_id)
-    merged = seen.unionByName(batch.select(*seen.columns)).dropDuplicates(["msg_id"])
-    path = write_snapshot(merged, base, batch_id)
-    return spark.read.parquet(path)
-
-
 # Plan edits ------------------------------------------------------------------
 def stream_plan_edits(spark: SparkSession, source: str, matrices: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Apply plan-edit messages as they arrive; return the final (category plans, staff plans).
 
-    State is the winning edit per plan key and the clear flags per (matrix,
-    branch, category); both merge commutatively, so a message arriving after
-    one with a higher id for the same key does not overwrite it.
+    A batch writes the winning edit of each plan it touches and the clear
+    flags it sets, and leaves everything else alone.  Both merge in any order,
+    so the plans are the stored ones with the edits of all batches on top.
     """
-    plans = cp.category_plans(matrices)
-    staff = cp.staff_plans(matrices)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         parsed = ib.parse_inbox(batch)
-        write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
         edits = ib.plan_edits(parsed)
-        state = read_latest(s, f"{out_dir}/state", PLAN_STATE_SCHEMA, before=batch_id)
-        state = s.read.parquet(write_snapshot(cp.merge_winners(state, edits), f"{out_dir}/state", batch_id))
-        flags = read_latest(s, f"{out_dir}/flags", FLAG_SCHEMA, before=batch_id).unionByName(
-            edits.select("matrix_id", "branch_id", "category_id", "clear_amount", "clear_pieces")
-        ).groupBy("matrix_id", "branch_id", "category_id").agg(
-            F.bool_or(F.coalesce("clear_amount", F.lit(False))).alias("clear_amount"),
-            F.bool_or(F.coalesce("clear_pieces", F.lit(False))).alias("clear_pieces"),
-        )
-        flags = s.read.parquet(write_snapshot(flags, f"{out_dir}/flags", batch_id))
-        write_snapshot(cp.plan_upsert(plans, state), f"{out_dir}/category_plans", batch_id)
-        write_snapshot(cp.plan_clear_staff(staff, flags), f"{out_dir}/staff_plans", batch_id)
+        write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
+        write_snapshot(cp.latest_edits(edits), f"{out_dir}/edits", batch_id)
+        write_snapshot(cp.clear_flags(edits), f"{out_dir}/flags", batch_id)
 
     run_available(inbox_stream(spark, source, ("plan_edit",)), handle, f"{out_dir}/_checkpoint")
-    state = read_latest(spark, f"{out_dir}/state", PLAN_STATE_SCHEMA)
-    flags = read_latest(spark, f"{out_dir}/flags", FLAG_SCHEMA)
-    return cp.plan_upsert(plans, state), cp.plan_clear_staff(staff, flags)
+    edits = all_snapshots(spark, f"{out_dir}/edits", PLAN_EDIT_SCHEMA)
+    flags = all_snapshots(spark, f"{out_dir}/flags", FLAG_SCHEMA)
+    return cp.plan_upsert(cp.category_plans(matrices), edits), cp.plan_clear_staff(cp.staff_plans(matrices), flags)
 
 
 # Maker-priority edits -----------------------------------------------------------
@@ -88,49 +73,32 @@ def stream_priority_edits(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply priority and use-flag messages as they arrive; return the final (priorities, change log).
 
-    The state is every valid edit seen so far.  Products are independent, so
-    each batch re-derives, in message order, only the products its own
-    messages touch, from the stored rows and every edit of those products
-    seen so far; the other products keep the previous batch's priorities and
-    log rows.  Arrival order and duplicates therefore do not change the
-    result, and a batch's fold grows with the products it touches rather
-    than with the whole history.
+    Products are independent of each other.  A batch adds its messages to the
+    stored ones, applies all edits of the products that it touches in message
+    order, and writes these products' priorities and log as their newest
+    version; other products stay as they are.  Neither arrival order nor
+    repeated messages change the result.
     """
+    rows, log_rows = f"{out_dir}/priorities", f"{out_dir}/change_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         parsed = ib.parse_inbox(batch)
         write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
-        valid = parsed.where(F.col("valid")).select(*[c for c in batch.columns])
-        seen = _append_messages(s, f"{out_dir}/messages", valid, batch_id, ib.INBOX_COLUMNS)
-        mine = ib.parse_inbox(valid)
-        touched = (
-            ib.priority_edits(mine).select(*pr.PRODUCT).unionByName(ib.maker_use_edits(mine).select(*pr.PRODUCT)).distinct()
+        mine = s.read.parquet(write_snapshot(ib.edited_products(parsed), f"{out_dir}/messages", batch_id))
+        touched = mine.select(*pr.PRODUCT).distinct()
+        seen = all_snapshots(s, f"{out_dir}/messages", ib.INBOX_COLUMNS).join(touched, pr.PRODUCT, "left_semi")
+        again = ib.parse_inbox(seen.select(*MESSAGE_COLUMNS))
+        priorities, log = pr.apply_priority_edits(
+            maker_priorities.join(touched, pr.PRODUCT, "left_semi"), ib.priority_edits(again), ib.maker_use_edits(again)
         )
-        touched = s.read.parquet(write_snapshot(touched, f"{out_dir}/touched", batch_id))
-        again = ib.parse_inbox(seen)
-        fresh, fresh_log = pr.apply_priority_edits(
-            maker_priorities.join(touched, pr.PRODUCT, "left_semi"),
-            ib.priority_edits(again).join(touched, pr.PRODUCT, "left_semi"),
-            ib.maker_use_edits(again).join(touched, pr.PRODUCT, "left_semi"),
-        )
-        before = latest_snapshot(s, f"{out_dir}/priorities", before=batch_id)
-        kept = (s.read.parquet(before) if before else maker_priorities).select(*fresh.columns)
-        kept_log = read_latest(s, f"{out_dir}/change_log", pr.LOG_SCHEMA, before=batch_id)
-        priorities = kept.join(touched, pr.PRODUCT, "left_anti").unionByName(fresh)
-        log = kept_log.join(touched, pr.PRODUCT, "left_anti").unionByName(fresh_log.select(*kept_log.columns))
-        write_snapshot(priorities, f"{out_dir}/priorities", batch_id)
-        write_snapshot(log, f"{out_dir}/change_log", batch_id)
+        write_groups(log, touched, pr.PRODUCT, log_rows, batch_id)
+        write_groups(priorities, touched, pr.PRODUCT, rows, batch_id)
 
     run_available(inbox_stream(spark, source, ("priority", "maker_use")), handle, f"{out_dir}/_checkpoint")
-    # The last batch's snapshots already hold the result over every message seen.
-    prio_path = latest_snapshot(spark, f"{out_dir}/priorities")
-    log_path = latest_snapshot(spark, f"{out_dir}/change_log")
-    if prio_path is not None and log_path is not None and batch_of(prio_path) == batch_of(log_path):
-        return spark.read.parquet(prio_path), spark.read.parquet(log_path)
-    seen = read_latest(spark, f"{out_dir}/messages", ib.INBOX_COLUMNS)
-    parsed = ib.parse_inbox(seen)
-    return pr.apply_priority_edits(maker_priorities, ib.priority_edits(parsed), ib.maker_use_edits(parsed))
+    fresh = newest_rows(spark, PRIORITY_SCHEMA, pr.PRODUCT, rows)
+    kept = maker_priorities.join(newest_groups(spark, pr.PRODUCT, rows), pr.PRODUCT, "left_anti")
+    return kept.select(*fresh.columns).unionByName(fresh), newest_rows(spark, pr.LOG_SCHEMA, pr.PRODUCT, log_rows)
 
 
 # Priority cleanup ----------------------------------------------------------------
@@ -186,25 +154,22 @@ def stream_manual_orders(
 ) -> DataFrame:
     """Serve manual-order messages as they arrive; return every line the requests add.
 
-    The state is every valid request seen so far.  Each batch picks offers
-    from the stored snapshots for all of them and writes the added lines, the
-    rejections and the rows whose reasons are cleared as that batch's
-    snapshots; of several requests for one order and demand row, the lowest
-    message id adds the line, whatever the arrival order.
+    A batch picks offers from the stored snapshots for its own requests only
+    and writes the lines they would add, the rejections and the rows whose
+    reasons are cleared.  Of several requests for one order and demand row,
+    the lowest message id adds the line, whatever the arrival order.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         parsed = ib.parse_inbox(batch)
+        requests = ib.manual_orders(parsed)
+        added, cleared = mo.manual_order_apply(mo.manual_order_pick(requests, snapshots), requests, order_lines)
         write_snapshot(ib.quarantine(parsed), f"{out_dir}/quarantine", batch_id)
-        valid = parsed.where(F.col("valid")).select(*[c for c in batch.columns])
-        seen = _append_messages(s, f"{out_dir}/messages", valid, batch_id, ib.INBOX_COLUMNS)
-        requests = ib.manual_orders(ib.parse_inbox(seen))
-        picks = mo.manual_order_pick(requests, snapshots)
-        added, cleared = mo.manual_order_apply(picks, requests, order_lines)
         write_snapshot(mo.manual_order_rejections(requests, snapshots), f"{out_dir}/rejections", batch_id)
         write_snapshot(cleared, f"{out_dir}/cleared", batch_id)
         write_snapshot(added, f"{out_dir}/lines", batch_id)
 
     run_available(inbox_stream(spark, source, ("manual_order",)), handle, f"{out_dir}/_checkpoint")
-    return read_latest(spark, f"{out_dir}/lines", LINE_STATE_SCHEMA)
+    lines = all_snapshots(spark, f"{out_dir}/lines", LINE_SCHEMA)
+    rest = [c for c in lines.columns if c not in ("order_id", "demand_id")]
+    return first_by(lines, ["order_id", "demand_id"], [F.col("msg_id")], rest).select(*lines.columns)

@@ -26,8 +26,8 @@ def snapshot_path(base: str, batch_id: int) -> str:
     """A new folder for one attempt at the snapshot of ``batch_id``.
 
     A batch that runs again after a failure writes a new attempt beside the
-    old one instead of replacing it; readers take any complete attempt of the
-    newest batch, and all complete attempts of one batch hold the same rows.
+    old one instead of replacing it; readers take one complete attempt of
+    each batch, and all complete attempts of one batch hold the same rows.
     """
     return f"{base.rstrip('/')}/batch={batch_id:012d}.{uuid.uuid4().hex}"
 
@@ -52,26 +52,12 @@ def _snapshots(spark: SparkSession, base: str) -> dict[int, str]:
     return found
 
 
-def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> str | None:
-    """The newest complete snapshot under ``base`` with a batch id below ``before``."""
-    found = {b: path for b, path in _snapshots(spark, base).items() if before is None or b < before}
-    return found[max(found)] if found else None
-
-
 def all_snapshots(spark: SparkSession, base: str, empty_schema: str) -> DataFrame:
     """The rows of all batches under ``base``, each batch once, or an empty frame of ``empty_schema``."""
     paths = list(_snapshots(spark, base).values())
     return spark.read.parquet(*paths) if paths else spark.createDataFrame([], empty_schema)
 
 
-def read_latest(spark: SparkSession, base: str, empty_schema: str, before: int | None = None) -> DataFrame:
-    """The newest snapshot below ``before``, or an empty frame of ``empty_schema``."""
-    path = latest_snapshot(spark, base, before)
-    if path is None:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path)
-
-
 def write_snapshot(df: DataFrame, base: str, batch_id: int) -> str:
     """Write the snapshot of ``batch_id`` into a new folder and return its path."""
     path = snapshot_path(base, batch_id)
