@@ -64,7 +64,8 @@ def product_makers(skus: DataFrame, maker_priorities: DataFrame, parties: DataFr
     )
 
 
-def _contains_ci(c: str, text: str):
+def contains_ci(c: str, text: str):
+    """Whether column ``c`` contains the text, ignoring case."""
     return F.lower(F.col(c)).contains(text.lower())
 
 
@@ -91,9 +92,9 @@ def product_search(
     rows = skus
     if drug_id is not None:
         rows = rows.where(F.col("drug_id") == F.lit(drug_id))
-    checks = [F.bool_or(_contains_ci("drug_name", t)).alias(f"t{i}") for i, t in enumerate(tokens)]
+    checks = [F.bool_or(contains_ci("drug_name", t)).alias(f"t{i}") for i, t in enumerate(tokens)]
     if maker:
-        checks.append(F.bool_or(F.coalesce(_contains_ci("maker_name", maker), F.lit(False))).alias("m"))
+        checks.append(F.bool_or(F.coalesce(contains_ci("maker_name", maker), F.lit(False))).alias("m"))
     products = rows.groupBy("drug_id", "form_id").agg(
         F.min(F.trim("drug_name")).alias("drug_name"), *checks, F.lit(True).alias("_any")
     )
@@ -108,7 +109,11 @@ def product_search(
         products = products.join(held.select("drug_id", "form_id"), ["drug_id", "form_id"], "left_semi")
     elif source != SOURCE_ALL:
         raise ValueError(f"unknown source {source!r}")
-    matches = products.select("drug_id", "form_id", "drug_name")
+    return result_page(products.select("drug_id", "form_id", "drug_name"), page, page_size)
+
+
+def result_page(matches: DataFrame, page: int, page_size: int) -> DataFrame:
+    """One page of matching products, sorted by name, with the number of all matches."""
     total = matches.agg(F.count(F.lit(1)).alias("total"))
     shown = matches.orderBy("drug_name", "drug_id", "form_id").offset(page * page_size).limit(page_size)
     return shown.crossJoin(F.broadcast(total)).select("drug_id", "form_id", "drug_name", "total")

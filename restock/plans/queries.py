@@ -22,6 +22,7 @@ from restock.operators import reviews as rev
 from restock.operators import settings as st
 from restock.operators import stock_checks as sc
 from restock.operators import transfers as tr
+from restock.operators.name_index import search_names, write_name_index
 from restock.options import MODE_LOWEST_PRICE, MODE_SAME_SUPPLIER, RunOptions
 from restock.plans import jobs
 from restock.plans.context import Context
@@ -541,6 +542,12 @@ def product_search(spark: SparkSession, folder: str) -> DataFrame:
     return pr.product_search(t.skus, t.offers, t.lots, source=pr.SOURCE_ALL, name=SEARCH_NAME, maker="", page=0)
 
 
+def indexed_product_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page of ``product_search``, read from a name index that is stored first."""
+    index = write_name_index(Tables(spark, folder).skus, new_folder(spark, "name-index"))
+    return search_names(spark.read.parquet(index), SEARCH_NAME)
+
+
 def product_makers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return pr.product_makers(t.skus, t.maker_priorities, t.parties)
