@@ -9,7 +9,10 @@ from restock.operators import purchasing as pur
 from restock.operators import reviews as rev
 from restock.operators import transfers as tr
 from restock.options import RunOptions
+from restock.plans.context import Context
+from restock.plans.ordering import OrderRun
 from restock.plans.queries import AS_OF
+from tests.conftest import data_dir
 
 LINES = "kind string, demand_id long, lot_id long, branch_id long, donor_id long, sku_id long, drug_id long, form_id long, qty int"
 
@@ -103,3 +106,11 @@ def test_netting_closes_groups_met_in_full(spark):
     lines = spark.createDataFrame([(2, 1, 5, 1, 10), (3, 1, 6, 1, 3)], "demand_id long, branch_id long, head_drug_id long, head_form_id long, qty int")
     got = {r.demand_id: (r.need, r.group_need, r.complete) for r in pur.net_demand(rows, lines, member_too=True).collect()}
     assert got == {1: (0, 0, True), 2: (0, 0, True), 3: (5, 5, False)}
+
+
+def test_an_empty_pool_is_told_without_pairing_branches_with_offers(spark):
+    run = OrderRun(Context.open(spark, str(data_dir() / "sf0.001"), RunOptions(AS_OF)), checkpoint=False)
+    assert run.warnings.count() > 0
+    assert "whole_pool" not in vars(run.ctx)
+    pooled = run.ctx.pooled_offers.select("offer_id")
+    assert sorted(pooled.collect()) == sorted(run.ctx.whole_pool.select("offer_id").distinct().collect())
