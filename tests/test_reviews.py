@@ -114,3 +114,11 @@ def test_an_empty_pool_is_told_without_pairing_branches_with_offers(spark):
     assert "whole_pool" not in vars(run.ctx)
     pooled = run.ctx.pooled_offers.select("offer_id")
     assert sorted(pooled.collect()) == sorted(run.ctx.whole_pool.select("offer_id").distinct().collect())
+
+
+def test_without_pooled_offers_and_lots_every_branch_is_warned(spark):
+    run = OrderRun(Context.open(spark, str(data_dir() / "sf0.001"), RunOptions(AS_OF)), checkpoint=False)
+    run.ctx.pooled_offers = run.ctx.run_offers.where("false")
+    run.donor_lots = spark.createDataFrame([], "lot_id long")
+    warned = [r.warnings for r in run.warnings.collect()]
+    assert warned and all(w[-1] == "empty_pool" for w in warned)
