@@ -18,12 +18,13 @@ different components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.llm import text as tx
@@ -38,6 +39,8 @@ BAND_RATIO = 1.5
 FEW, SOME, SELECTIVE = 3, 20, 5
 # Sets compared with one pivot whose differences are looked through in one task.
 GROUP_SETS = 5_000
+# Rounds in which pairs are compared.  Whole sets move in each, and only one round's sets are on disk at a time.
+ROUNDS = 4
 
 
 def differing(percent: int, total: int) -> int:
@@ -206,8 +209,10 @@ def element_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "content bigint, elements array<bigint>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each ``pivot, node``: whether they link, in how many elements they differ, and the first of these.
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``kept`` makes of the compared pairs, stored.
+
+    These have, for each ``pivot, node``: whether they link, in how many elements they differ, and the first of these.
 
     Two sets that link with each other but not with the pivot share one of the
     first k + 1 such elements, where k (``bound``) is the most in which two
@@ -216,7 +221,20 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     # Stored, the pairs have a known size, and few pairs are sent to the sets instead of moving these.
     pairs = stored(pairs, "pairs")
-    for role in ("node", "pivot"):
+    pivots = stored(pairs.select(F.col("pivot.content").alias("content")).distinct(), "pivots")
+    sides = {"node": sets, "pivot": sets.join(pivots, "content", "left_semi")}
+    rounds = [_compared_round(pairs, sides, percent, number) for number in range(ROUNDS)]
+    return reduce(DataFrame.union, [stored(kept(found), "compared") for found in rounds])
+
+
+def _compared_round(pairs: DataFrame, sides: dict[str, DataFrame], percent: int, number: int) -> DataFrame:
+    """The pairs of one round, dealt by node; ``sides`` has the sets of nodes and of pivots."""
+
+    def dealt(content: str) -> Column:
+        return F.pmod(F.xxhash64(content), F.lit(ROUNDS)) == number
+
+    pairs, sides = pairs.where(dealt("node.content")), sides | {"node": sides["node"].where(dealt("content"))}
+    for role, sets in sides.items():
         side = sets.select(F.col("content").alias(f"{role}_content"), F.col("elements").alias(f"{role}_set"))
         pairs = pairs.join(side, F.col(f"{role}.content") == F.col(f"{role}_content")).drop(f"{role}_content")
     size, common = F.size("node_set").cast("bigint"), F.size(F.array_intersect("node_set", "pivot_set"))
@@ -258,7 +276,7 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``content, root``: components of the sets that link, given groups (``mark, node``) in which every link has a common one."""
     pivots = members.groupBy("mark").agg(F.min("node").alias("pivot"))
     pairs = members.join(pivots, "mark").where("node != pivot").select("pivot", "node").distinct()
-    compared = stored(_compared(pairs, sets, percent), "compared")
+    compared = _compared(pairs, sets, percent, lambda found: found)
     roots = connected_components(_links(compared)).select(F.col("node.content").alias("content"), F.col("root.content").alias("root"))
     roots = stored(roots, "roots")
     found = compared.select(F.col("pivot.content").alias("pivot"), F.col("node.content").alias("content"), "distance", "bound", "apart")
@@ -268,7 +286,7 @@ def linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.element") == F.col("y.element"))
     pairs = apart.alias("x").join(apart.alias("y"), same & (F.col("x.root") < F.col("y.root")) & near)
     pairs = pairs.select(F.struct(F.col("x.content")).alias("pivot"), F.struct(F.col("y.content")).alias("node")).distinct()
-    more = stored(_links(_compared(pairs, sets, percent)).select(F.col("a.content").alias("a"), F.col("b.content").alias("b")), "links")
+    more = _compared(pairs, sets, percent, _links).select(F.col("a.content").alias("a"), F.col("b.content").alias("b"))
     if more.isEmpty():
         return roots
     return connected_components(more.union(roots)).select(F.col("node").alias("content"), "root")
