@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,15 +27,27 @@ WINDOW = 4096
 END_ID = 2
 # Pieces that one task packs together; enough that the last, part-filled windows hardly count.
 GROUP_PIECES = 50_000
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+# Distinct words whose ids a worker remembers, and how many of them stay when there are more.
+CACHED_WORDS = 300_000
+KEPT_WORDS = 100_000
 # Text that is split at once: less than elsewhere, as the tokenizer and its words already take much of a worker's memory.
-PASS_BYTES = 1 << 18
+PASS_BYTES = 1 << 19
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # The tokenizer parts a full stop or comma from a small letter or digit before it.
 _CLOSES = np.isin(np.arange(256), list(b".,"))
 _PLAIN = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
+# The letter that stands for each byte in the tokenizer's model: itself if it's visible, else one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
+def lower_letters(word: bytes) -> bool:
+    """Whether a word has only small Latin letters, accented ones included, which the tokenizer neither alters nor parts."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    text = word.decode()
+    return text.isalpha() and max(text) < "\u0250" and text.lower() == text
 
 
 class WordIds:
@@ -49,24 +61,33 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.forget()
-
-    def forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.first, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def forget(self, kept: int) -> None:
+        """Drop all but the ``kept`` words that the most passes used: most others never come again."""
+        stay = np.sort(np.argsort(-self.uses, kind="stable")[:kept])
+        words = list(self.places)
+        self.places = {words[i]: place for place, i in enumerate(stay.tolist())}
+        lengths = np.diff(self.first)
+        self.ids = self.ids[np.repeat(np.isin(np.arange(len(lengths)), stay), lengths)]
+        self.first = np.concatenate([[0], np.cumsum(lengths[stay])])
+        self.uses = self.uses[stay]
 
     def learn(self, new: list[bytes]) -> None:
         """Find the ids of new words.
 
         Most are lower-case letters only, which the tokenizer hands to its
-        model as they are, so the model is asked directly.  All others go
-        through the whole tokenizer.
+        model byte by byte as they are, so the model is asked directly.  All
+        others go through the whole tokenizer.
         """
-        plain = [w for w in new if w.isalpha() and w.islower()]
-        odd = [w for w in new if not (w.isalpha() and w.islower())]
+        plain, odd = [], []
+        for word in new:
+            (plain if lower_letters(word) else odd).append(word)
         ids, lengths, model = array("I"), [], self.model
         for word in plain:
-            found = [t.id for t in model.tokenize(word.decode())]
+            letters = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
+            found = [t.id for t in model.tokenize(letters)]
             ids.extend(found)
             lengths.append(len(found))
         for i in range(0, len(odd), 5000):
@@ -76,11 +97,12 @@ class WordIds:
         self.places.update(zip(chain(plain, odd), range(len(self.places), len(self.places) + len(new))))
         self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint32)]) if ids else self.ids
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def encode(self, part: tx.Pass) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a pass in a row, and where each text's ids begin (one more entry than texts)."""
         if len(self.places) > CACHED_WORDS:
-            self.forget()
+            self.forget(KEPT_WORDS)
         data = folded(part)
         inside = ~tx.SPACE[data]
         starts = inside.copy()
@@ -94,11 +116,15 @@ class WordIds:
         bounds = np.append(np.cumsum(inside)[begins] - 1, inside.sum()).astype(np.int64)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]
         found = pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).dictionary_encode()
-        spelled = found.dictionary.to_pylist()
-        new = set(spelled).difference(self.places)
-        if new:
-            self.learn(sorted(new))
-        places = np.fromiter(map(self.places.__getitem__, spelled), np.int64, len(spelled))[found.indices.to_numpy()]
+        spelled = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = np.fromiter(map(self.places.get, spelled, repeat(-1)), np.int64, len(spelled))
+        unknown = np.flatnonzero(distinct < 0)
+        if len(unknown):
+            new = [spelled[i] for i in unknown.tolist()]
+            self.learn(new)
+            distinct[unknown] = np.fromiter(map(self.places.__getitem__, new), np.int64, len(new))
+        self.uses[distinct] += 1
+        places = distinct[found.indices.to_numpy()]
         lengths = self.first[places + 1] - self.first[places]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.first[places] - (ends - lengths), lengths)]
@@ -130,6 +156,8 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _loaded:
+            # Other tasks use the other cores; threads of the tokenizer's own would mostly hold memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             _loaded[tokenizer] = WordIds(tokenizer)
         for batch in batches:
             doc_ids = batch.column("doc_id")

@@ -8,10 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from restock.llm import exact_duplicates, language_model, mixing, neighbours, packing, passages, personal_data, quality, toxicity
+from restock.llm import text as tx
 from restock.llm.storage import new_folder
 from tests.llm.rows import clashing, frame, odd_rows, sentence
 
@@ -79,6 +81,22 @@ def test_packing_is_a_round_trip(spark, docs):
     assert whole == expected
 
 
+def test_packing_remembers_frequent_words_only(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 40)
+    monkeypatch.setattr(packing, "KEPT_WORDS", 10)
+    words, rng = packing.WordIds(packing.tokenizer_file()), random.Random(5)
+    for _ in range(12):
+        rare = ["".join(rng.choices("abcßéñøœǆŉİΣж", k=6)) for _ in range(15)]
+        texts = [f"The {' '.join(rare)} déjà, été*** of", None, "it's THE end"]
+        for part in tx.passes(pa.array(texts)):
+            ids, first = words.encode(part)
+        expected = [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected
+        assert b"the" in words.places and len(words.places) < 40 + 25
+    words.forget(10)
+    assert b"the" in words.places and len(words.places) == 10
+
+
 def test_repeated_passages(spark, docs):
     rng = random.Random(3)
     shared = sentence(rng, 12)
